@@ -1,0 +1,34 @@
+"""Joins whose strategy depends on a measured size, not a guess."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.session import ensure_checkpoint_dir
+
+# Largest row count of a side that may be copied to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def join_small_side(
+    large: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``large`` with a side that is usually small, broadcasting it only when it is.
+
+    The small side is materialised once with a reliable checkpoint in the shared checkpoint
+    folder, counted, and broadcast when it has at most ``max_broadcast_rows`` rows; above
+    that the join shuffles both sides on the keys. Either way the small side is computed
+    only once.
+    """
+    ensure_checkpoint_dir(large.sparkSession)
+    small = small.checkpoint(eager=True)
+    if small.count() <= max_broadcast_rows:
+        small = F.broadcast(small)
+    return large.join(small, list(on), how)
