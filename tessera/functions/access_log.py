@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ColumnOrName, _col
 
-# The log grammar, anchored at both ends. \z is the absolute end of the line: unlike $, it
-# does not let a trailing carriage return or newline through. Nine groups: host, date, time,
-# offset, method, optional path, protocol, status, size.
-ACCESS_LOG_PATTERN = (
-    r'^(\S+) - - \[(\d{2}/\w{3}/\d{4}):(\d{2}:\d{2}:\d{2}) ([+\-]\d{4})\] '
-    r'"([^ ]*) (/\S*)? (\w{4}/\d\.\d)" (\d{3}) (\d+|-)\z'
+# The log grammar: host, "- -", [date:time offset], "method path protocol", status, size.
+# Nine groups: host, date, time, offset, method, optional path, protocol, status, size.
+ACCESS_LOG_GRAMMAR = (
+    r'(\S+) - - \[(\d{2}/\w{3}/\d{4}):(\d{2}:\d{2}:\d{2}) ([+\-]\d{4})\] '
+    r'"([^ ]*) (/\S*)? (\w{4}/\d\.\d)" (\d{3}) (\d+|-)'
 )
+# The grammar over the whole line. \z is the absolute end of the line: unlike $, it does not
+# let a trailing carriage return or newline through.
+ACCESS_LOG_PATTERN = "^" + ACCESS_LOG_GRAMMAR + r"\z"
 
 # Output names of the nine groups, in group order.
 ACCESS_LOG_FIELDS = ("host", "log_date", "log_time", "tz", "method", "path", "protocol", "status_code", "size")
@@ -26,22 +28,20 @@ ACCESS_LOG_FIELDS = ("host", "log_date", "log_time", "tz", "method", "path", "pr
 # English month abbreviations as they appear in log dates, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# None of the nine groups can contain a space, so one regex pass can rewrite a matching line
-# into its fields joined by single spaces; a line that does not match comes back unchanged,
-# and is always longer than its rewrite when it does match.
+# None of the nine groups can contain a space, so one regex pass can rewrite a line into its
+# fields joined by single spaces. The second alternative takes any other line whole; its
+# rewrite is eight spaces, which split into nine empty fields.
+_WHOLE_LINE = r"^(?:" + ACCESS_LOG_GRAMMAR + r"|[\s\S]*)\z"
 _REWRITE = " ".join(f"${i}" for i in range(1, len(ACCESS_LOG_FIELDS) + 1))
 
 
 def access_log_fields(value: ColumnOrName) -> Column:
-    """Array of the nine text fields of a log line, or nine ``''`` when it does not match.
+    """Array of the nine text fields of a log line, nine ``''`` when it does not match.
 
-    One regular-expression pass per line, where extracting each group separately would take
-    nine.
+    One regular-expression pass per line, where extracting each group separately takes nine.
     """
-    line = _col(value)
-    rewritten = F.regexp_replace(line, ACCESS_LOG_PATTERN, _REWRITE)
-    blank = F.array(*[F.lit("") for _ in ACCESS_LOG_FIELDS])
-    return F.when(rewritten != line, F.split(rewritten, " ", -1)).otherwise(blank)
+    line = F.coalesce(_col(value), F.lit(""))
+    return F.split(F.regexp_replace(line, _WHOLE_LINE, _REWRITE), " ", -1)
 
 
 def access_log_field(value: ColumnOrName, name: str) -> Column:

@@ -12,7 +12,7 @@ from tessera.operators.aggregate import (
     top_k_per_group,
 )
 from tessera.operators.joins import join_small_side
-from tessera.operators.layout import cached, cluster_by, partition_spread
+from tessera.operators.layout import cached, cluster_by, partition_spread, spread_for_cpu
 from tessera.operators.quality import first_problem, split_by_problem
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 
@@ -32,6 +32,7 @@ __all__ = [
     "pivot_sum",
     "rank_within",
     "split_by_problem",
+    "spread_for_cpu",
     "sum_or_zero",
     "top_k",
     "top_k_per_group",

@@ -21,6 +21,20 @@ def cluster_by(df: DataFrame, keys: Sequence[str], partitions: int | None = None
     return df.repartition(partitions, *keys)
 
 
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks before CPU-heavy row work.
+
+    A large input already arrives in many splits and is returned as it is. An input that
+    Spark reads as a few splits (one big row group, say) would leave most cores idle during
+    parsing, so it is hash-partitioned on all its columns: deterministic under retries,
+    without the sort a round-robin shuffle needs, and identical rows stay together.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in df.columns])
+
+
 def partition_spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: its row count and the number of distinct partitions holding its rows."""
     tagged = df.select(*keys, F.spark_partition_id().alias("_partition"))

@@ -23,6 +23,7 @@ from tessera.functions.access_log import (
 )
 from tessera.functions.text import digits_only, to_long
 from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top_k, top_k_per_group
+from tessera.operators.layout import spread_for_cpu
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 from tessera.session import table_path
 from tessera.sources.files import read_parquet, read_table, write_parquet, write_partitioned
@@ -38,16 +39,23 @@ def parse_access_log(lines: DataFrame, fields: Sequence[str] = ACCESS_LOG_FIELDS
     """Turn a ``value`` column of raw lines into the requested text fields, plus ``keep`` columns.
 
     One output row per input row; a line that does not follow the grammar gives ``''`` in
-    every field. A single field is extracted directly; several fields come from one pass that
-    splits the whole line at once.
+    every field. Up to two fields are extracted directly; more come from one pass that splits
+    the whole line at once.
+
+    The fields leave through a one-row ``inline``, which the optimizer does not look through:
+    filters and derived columns downstream then read the parsed values instead of repeating
+    the regular expression once per reference.
     """
     fields = list(fields)
-    if len(fields) == 1:
-        return lines.select(access_log_field("value", fields[0]).alias(fields[0]), *keep)
-    staged = lines.select(access_log_fields("value").alias("_fields"), *keep)
-    return staged.select(
-        *[F.col("_fields")[ACCESS_LOG_FIELDS.index(name)].alias(name) for name in fields], *keep
-    )
+    lines = spread_for_cpu(lines)
+    if len(fields) <= 2:
+        staged = lines.select(*[access_log_field("value", name).alias(name) for name in fields], *keep)
+        parsed = [F.col(name) for name in fields]
+    else:
+        staged = lines.select(access_log_fields("value").alias("_fields"), *keep)
+        parsed = [F.col("_fields")[ACCESS_LOG_FIELDS.index(name)].alias(name) for name in fields]
+    row = F.struct(*parsed, *[F.col(k) for k in keep])
+    return staged.select(F.inline(F.array(row)))
 
 
 def parsed_only(parsed: DataFrame) -> DataFrame:
@@ -442,12 +450,12 @@ def split_and_store(lines: DataFrame, path: str) -> dict[str, DataFrame]:
     ``received_at``, a bad line unchanged. Returns both tables read back, plus ``counts``
     with the row count of each outcome.
     """
-    staged = lines.select("value", "received_at", access_log_fields("value").alias("_fields"))
-    good = F.col("_fields")[0] != ""
+    staged = parse_access_log(lines, keep=["value", "received_at"])
+    good = F.col("host") != ""
     out = staged.select(
         F.when(~good, F.col("value")).alias("value"),
         "received_at",
-        *[F.when(good, F.col("_fields")[i]).alias(name) for i, name in enumerate(ACCESS_LOG_FIELDS)],
+        *[F.when(good, F.col(name)).alias(name) for name in ACCESS_LOG_FIELDS],
         F.when(good, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     write_partitioned(out, path, ["outcome"])
