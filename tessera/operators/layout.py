@@ -29,6 +29,8 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     parsing, so it is hash-partitioned on all its columns: deterministic under retries,
     without the sort a round-robin shuffle needs, and identical rows stay together.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

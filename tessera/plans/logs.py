@@ -24,6 +24,7 @@ from tessera.functions.access_log import (
 from tessera.functions.text import digits_only, to_long
 from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top_k, top_k_per_group
 from tessera.operators.layout import spread_for_cpu
+from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 from tessera.session import table_path
 from tessera.sources.files import read_parquet, read_table, write_parquet, write_partitioned
@@ -136,6 +137,16 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
     )
 
 
+def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per host, bursts of requests separated by ``gap_minutes`` or more of silence.
+
+    Works on the rows of ``with_event_time``; rows without a request time are left out.
+    """
+    timed = events.where(F.col("event_time").isNotNull())
+    sessions = sessionize(timed, "host", "event_time", {"bytes": F.coalesce(to_long("size"), F.lit(0))}, gap_minutes)
+    return sessions.withColumn("bytes", F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint"))
+
+
 def daily_summary(parsed: DataFrame) -> DataFrame:
     """Per log day: requests, distinct hosts, bytes, not-found and server-error responses."""
     return (
@@ -351,6 +362,11 @@ def event_time_job(spark: SparkSession, folder: str) -> DataFrame:
     return with_event_time(parsed_log(spark, folder, keep=["received_at"]))
 
 
+def sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit sessions per host with a thirty-minute idle gap."""
+    return visit_sessions(event_time_job(spark, folder), 30)
+
+
 def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic figures per log day."""
     return daily_summary(parsed_log(spark, folder, ["host", "log_date", "status_code", "size"]))

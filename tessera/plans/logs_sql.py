@@ -178,3 +178,35 @@ LOG_BY_DAY_TABLE = (
     + f"""SELECT {", ".join(ACCESS_LOG_FIELDS)}, log_day FROM (SELECT *, {_LOG_DAY} AS log_day FROM ok)
 WHERE log_day IS NOT NULL"""
 )
+
+PARSED_LINES_WITH_ARRIVAL = _WITH_PARSED + "SELECT * FROM parsed"
+
+DISTINCT_RAW_ROWS = "SELECT DISTINCT value, received_at FROM access_lines"
+
+HOURLY_WINDOWS_IN_TIME = (
+    "WITH events AS ("
+    + EVENT_TIMES
+    + """)
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+    substr(status_code, 1, 1) || 'xx' AS status_class, count(*) AS requests
+FROM events
+WHERE event_time IS NOT NULL AND received_at <= date_trunc('hour', event_time) + INTERVAL 7 HOUR
+GROUP BY ALL"""
+)
+
+VISIT_SESSIONS = (
+    "WITH events AS ("
+    + EVENT_TIMES
+    + f"""),
+flagged AS (
+    SELECT host, event_time, {_DIGITS_SIZE} AS bytes,
+        CASE WHEN event_time - lag(event_time) OVER (PARTITION BY host ORDER BY event_time) < INTERVAL 30 MINUTE
+             THEN 0 ELSE 1 END AS starts
+    FROM events WHERE event_time IS NOT NULL),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+    FROM flagged)
+SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+    CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM numbered GROUP BY host, session"""
+)
