@@ -8,7 +8,7 @@ detail rows broadcasts the per-neighbourhood totals only after counting them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -219,6 +219,28 @@ def foreign_share_ranking(clean: DataFrame) -> DataFrame:
     return rank_within(shared, ["district"], [F.col("foreign_share").desc_nulls_last()], "rank_in_district")
 
 
+def median_age_by_hood(clean: DataFrame) -> DataFrame:
+    """Exact median age of the residents of each district and neighbourhood.
+
+    The median is the youngest age at which the running count of residents, from age 0 up,
+    reaches half of the pair's residents; NULL for a pair without residents. Rows are first
+    reduced to one per pair and age, so the window sees at most a few hundred rows per pair.
+    """
+    per_age = clean.groupBy("district", "hood", "age").agg(F.sum(_added(*COUNT_COLUMNS)).alias("n"))
+    pair = Window.partitionBy("district", "hood")
+    running = per_age.select(
+        "district",
+        "hood",
+        "age",
+        F.sum("n").over(pair.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("below"),
+        F.sum("n").over(pair).alias("total"),
+    )
+    reached = (F.col("total") > 0) & (F.col("below") * 2 >= F.col("total"))
+    return running.groupBy("district", "hood").agg(
+        F.max("total").alias("residents"), F.min(F.when(reached, F.col("age"))).alias("median_age")
+    )
+
+
 def layout_report(detail: DataFrame) -> DataFrame:
     """Redistribute rows by district and neighbourhood, cache them, and report the spread.
 
@@ -303,6 +325,11 @@ def age_bands_job(spark: SparkSession, folder: str) -> DataFrame:
     return age_bands(clean_census(read_census(spark, folder)))
 
 
+def median_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Median resident age per district and neighbourhood."""
+    return median_age_by_hood(clean_census(read_census(spark, folder)))
+
+
 def foreign_share_job(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign share per neighbourhood, ranked within its district."""
     return foreign_share_ranking(clean_census(read_census(spark, folder)))

@@ -134,3 +134,17 @@ shared AS (SELECT *, "foreign" / nullif(residents, 0) AS foreign_share FROM tota
 SELECT *, CAST(rank() OVER (PARTITION BY district ORDER BY foreign_share DESC NULLS LAST) AS INTEGER) AS rank_in_district
 FROM shared"""
 )
+
+MEDIAN_AGE_BY_HOOD = (
+    _WITH_CLEAN
+    + """, per_age AS (
+    SELECT district, hood, age, sum(national_men + national_women + foreign_men + foreign_women) AS n
+    FROM clean GROUP BY district, hood, age),
+running AS (
+    SELECT *, sum(n) OVER (PARTITION BY district, hood ORDER BY age ROWS UNBOUNDED PRECEDING) AS below,
+        sum(n) OVER (PARTITION BY district, hood) AS total
+    FROM per_age)
+SELECT district, hood, CAST(max(total) AS BIGINT) AS residents,
+    min(age) FILTER (WHERE total > 0 AND below * 2 >= total) AS median_age
+FROM running GROUP BY district, hood"""
+)

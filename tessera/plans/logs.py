@@ -9,6 +9,7 @@ over the stored Parquet table or over lines parsed on the fly.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ from tessera.session import table_path
 from tessera.sources.files import read_parquet, read_table, write_parquet, write_partitioned
 
 ACCESS_LINES = "access_lines"
+log = logging.getLogger(__name__)
 PARSED_SCHEMA = ", ".join(f"{name} string" for name in ACCESS_LOG_FIELDS)
 
 
@@ -247,6 +249,27 @@ def daily_anomalies(parsed: DataFrame, threshold: float = 2.0) -> DataFrame:
     return scored.where(F.abs("z") > threshold).select("log_day", "requests", "z")
 
 
+def status_trend(parsed: DataFrame) -> DataFrame:
+    """Per calendar day and status class: requests, share of the day, and the change in share
+    against the same weekday a week earlier (NULL when that day has no such requests).
+
+    Works on one row per day and class, so the windows stay small whatever the log volume.
+    """
+    per_class = (
+        _dated(parsed)
+        .groupBy("log_day", F.concat(F.substring("status_code", 1, 1), F.lit("xx")).alias("status_class"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    day = Window.partitionBy("log_day")
+    shared = per_class.withColumn("share", F.col("requests") / F.sum("requests").over(day))
+    week_before = (
+        Window.partitionBy("status_class")
+        .orderBy(F.unix_date("log_day"))
+        .rangeBetween(-7, -7)
+    )
+    return shared.withColumn("share_change", F.col("share") - F.first("share").over(week_before))
+
+
 def new_hosts_per_day(parsed: DataFrame) -> DataFrame:
     """Number of hosts whose first calendar day in the log is each day."""
     first = _dated(parsed).groupBy("host").agg(F.min("log_day").alias("log_day"))
@@ -407,6 +430,11 @@ def anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_anomalies(parsed_log(spark, folder, ["host", "log_date"]))
 
 
+def status_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily status-class shares and their week-on-week change."""
+    return status_trend(parsed_log(spark, folder, ["host", "log_date", "status_code"]))
+
+
 def new_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts seen for the first time per day."""
     return new_hosts_per_day(parsed_log(spark, folder, ["host", "log_date"]))
@@ -456,6 +484,8 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw log into parsed and quarantined lines; return the quarantine."""
     tables = split_and_store(read_access_lines(spark, folder, ["value", "received_at"]), table_path(spark, folder, "access_log_split"))
+    for row in tables["counts"].collect():
+        log.info("access log %s rows: %d", row["outcome"], row["rows"])
     return tables["quarantine"]
 
 

@@ -210,3 +210,13 @@ SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, c
     CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM numbered GROUP BY host, session"""
 )
+
+STATUS_TREND = (
+    _WITH_PARSED
+    + f""", per_class AS (
+    SELECT log_day, substr(status_code, 1, 1) || 'xx' AS status_class, count(*) AS requests
+    FROM (SELECT *, {_LOG_DAY} AS log_day FROM ok) WHERE log_day IS NOT NULL GROUP BY ALL),
+shared AS (SELECT *, requests / sum(requests) OVER (PARTITION BY log_day) AS share FROM per_class)
+SELECT s.*, s.share - w.share AS share_change
+FROM shared s LEFT JOIN shared w ON w.status_class = s.status_class AND w.log_day = s.log_day - 7"""
+)

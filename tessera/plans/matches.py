@@ -145,6 +145,28 @@ def season_outcomes(valid: DataFrame) -> DataFrame:
     ).orderBy("season")
 
 
+def head_to_head(valid: DataFrame) -> DataFrame:
+    """Per season and pair of teams (in name order): matches, wins of each side, draws and goals."""
+    hg = F.col("home_goals").try_cast("bigint")
+    ag = F.col("away_goals").try_cast("bigint")
+    first_is_home = F.col("home_team") <= F.col("away_team")
+    paired = valid.select(
+        "season",
+        F.least("home_team", "away_team").alias("team_a"),
+        F.greatest("home_team", "away_team").alias("team_b"),
+        F.when(first_is_home, hg).otherwise(ag).alias("goals_a"),
+        F.when(first_is_home, ag).otherwise(hg).alias("goals_b"),
+    )
+    return paired.groupBy("season", "team_a", "team_b").agg(
+        F.count(F.lit(1)).alias("matches"),
+        count_where(F.col("goals_a") > F.col("goals_b")).alias("wins_a"),
+        count_where(F.col("goals_a") < F.col("goals_b")).alias("wins_b"),
+        count_where(F.col("goals_a") == F.col("goals_b")).alias("draws"),
+        F.sum("goals_a").alias("goals_a"),
+        F.sum("goals_b").alias("goals_b"),
+    )
+
+
 # ---------------------------------------------------------------------------- jobs
 
 
@@ -180,6 +202,11 @@ def outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     return season_outcomes(valid_matches(load_matches(read_match_lines(spark, folder))))
 
 
+def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Head-to-head records per season."""
+    return head_to_head(valid_matches(load_matches(read_match_lines(spark, folder))))
+
+
 def bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of lines that cannot give a valid match, written as a table and read back."""
     path = table_path(spark, folder, "match_quarantine")

@@ -76,3 +76,19 @@ SELECT value, problem FROM (
     FROM match_lines)
 WHERE problem IS NOT NULL
 """
+
+HEAD_TO_HEAD = (
+    _WITH_LOADED
+    + ", "
+    + _VALID
+    + """,
+paired AS (
+    SELECT season, least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b,
+        CASE WHEN home_team <= away_team THEN CAST(home_goals AS BIGINT) ELSE CAST(away_goals AS BIGINT) END AS goals_a,
+        CASE WHEN home_team <= away_team THEN CAST(away_goals AS BIGINT) ELSE CAST(home_goals AS BIGINT) END AS goals_b
+    FROM valid)
+SELECT season, team_a, team_b, count(*) AS matches, count(*) FILTER (WHERE goals_a > goals_b) AS wins_a,
+    count(*) FILTER (WHERE goals_a < goals_b) AS wins_b, count(*) FILTER (WHERE goals_a = goals_b) AS draws,
+    CAST(sum(goals_a) AS BIGINT) AS goals_a, CAST(sum(goals_b) AS BIGINT) AS goals_b
+FROM paired GROUP BY season, team_a, team_b"""
+)
