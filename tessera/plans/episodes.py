@@ -13,7 +13,7 @@ EPISODES = "episodes"
 # Mean rating per integer season, in SQL over a registered view of the episodes.
 SEASON_MEAN_QUERY = """
 SELECT CAST(season AS INT) AS season, MEAN(imdb_rating) AS mean_rating
-FROM {view}
+FROM IDENTIFIER(:view)
 GROUP BY CAST(season AS INT)
 ORDER BY season ASC
 """
@@ -40,7 +40,7 @@ def season_means(episodes: DataFrame, view: str = "episodes") -> DataFrame:
     A NaN rating makes its season's mean NaN, as a plain mean does.
     """
     episodes.createOrReplaceTempView(view)
-    return episodes.sparkSession.sql(SEASON_MEAN_QUERY.format(view=view))
+    return episodes.sparkSession.sql(SEASON_MEAN_QUERY, args={"view": view})
 
 
 def chart_series(means: DataFrame) -> DataFrame:

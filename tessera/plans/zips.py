@@ -11,7 +11,7 @@ from tessera.sources.files import read_json_lines, read_table
 ZIP_CODES = "zip_codes"
 
 # Postal codes above a population, in SQL over a registered view.
-POPULOUS_QUERY = "SELECT * FROM {view} WHERE pop > {above}"
+POPULOUS_QUERY = "SELECT * FROM IDENTIFIER(:view) WHERE pop > :above"
 
 
 def read_zip_file(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +32,7 @@ def populous(zips: DataFrame, above: int = 10_000) -> DataFrame:
 def populous_sql(zips: DataFrame, above: int = 10_000, view: str = "zips") -> DataFrame:
     """The same rows as ``populous``, asked in SQL over a session view of the codes."""
     zips.createOrReplaceTempView(view)
-    return zips.sparkSession.sql(POPULOUS_QUERY.format(view=view, above=int(above)))
+    return zips.sparkSession.sql(POPULOUS_QUERY, args={"view": view, "above": int(above)})
 
 
 def large_cities(zips: DataFrame, above: int = 100) -> DataFrame:

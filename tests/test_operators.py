@@ -122,3 +122,28 @@ def test_spread_for_cpu_keeps_rows(spark):
     assert sorted(r[0] for r in spread.collect()) == list(range(100))
     wide = spark.range(100).repartition(8)
     assert spread_for_cpu(wide, 4) is wide
+
+
+def test_python_hook_matches_the_built_in_zero_fill(spark):
+    from pyspark.sql.types import IntegerType
+
+    from tessera.operators import apply_python
+
+    def empty_to_zero(value):
+        return int(value) if value else 0
+
+    rows = [(None, 5, None), (3, None, 0)]
+    df = spark.createDataFrame(rows, "a int, b int, c int")
+    by_python = apply_python(df, empty_to_zero, ["a", "b", "c"], IntegerType()).collect()
+    by_spark = df.select(*[F.coalesce(c, F.lit(0)).alias(c) for c in ["a", "b", "c"]]).collect()
+    assert by_python == by_spark
+
+
+def test_bernoulli_sample_is_a_repeatable_subset(spark):
+    from tessera.operators import bernoulli_sample
+
+    df = spark.range(20000).repartition(4, "id")
+    first = {r.id for r in bernoulli_sample(df, 0.1, 123).collect()}
+    again = {r.id for r in bernoulli_sample(df, 0.1, 123).collect()}
+    assert first == again and first <= set(range(20000))
+    assert 1600 < len(first) < 2400
