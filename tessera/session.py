@@ -58,3 +58,12 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """
     source = os.path.basename(os.path.normpath(folder)) or "input"
     return f"{checkpoint_root(spark)}/tessera/{source}/{name}"
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Modification time and size of ``path``, to tell one version of an input from the next."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hadoop_path)
+    return f"{status.getModificationTime()}-{status.getLen()}"

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.access_log import ACCESS_LOG_FIELDS, event_time_utc, status_class
 from tessera.plans.logs import ACCESS_LINES, parse_access_log, parsed_only
-from tessera.session import table_path
+from tessera.session import file_signature, table_path
 
 RAW_SCHEMA = "value string, received_at timestamp_ntz"
 
@@ -202,9 +202,15 @@ def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_file_stream(spark, table_files(folder, ACCESS_LINES))
 
 
+def _state_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Output and checkpoint folder of a job over ``folder``'s log file, one per version of the file."""
+    version = file_signature(spark, f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet")
+    return table_path(spark, folder, f"stream/{name}/{version}")
+
+
 def store_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw log into the parsed table and return the table after catching up."""
-    base = table_path(spark, folder, "stream_parsed_log")
+    base = _state_folder(spark, folder, "stream_parsed_log")
     run_available(start_parsed_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
     schema = ", ".join(f"{name} string" for name in ACCESS_LOG_FIELDS) + ", received_at timestamp_ntz"
     return spark.read.schema(schema).parquet(f"{base}/table")
@@ -212,14 +218,14 @@ def store_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running request counts per status code after catching up with the stream."""
-    base = table_path(spark, folder, "stream_status_counts")
+    base = _state_folder(spark, folder, "stream_status_counts")
     run_available(start_status_counts(_raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
     return latest_rows(spark, f"{base}/changes", ["status_code"], ["requests"])
 
 
 def hourly_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request windows per status class after catching up with the stream."""
-    base = table_path(spark, folder, "stream_hourly_windows")
+    base = _state_folder(spark, folder, "stream_hourly_windows")
     run_available(start_hourly_windows(_raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
     return latest_rows(
         spark, f"{base}/changes", ["window_start", "status_class"], ["window_end", "requests"]
@@ -228,6 +234,6 @@ def hourly_windows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated raw log after catching up with the stream."""
-    base = table_path(spark, folder, "stream_dedup_log")
+    base = _state_folder(spark, folder, "stream_dedup_log")
     run_available(start_dedup_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.schema(RAW_SCHEMA).parquet(f"{base}/table")
