@@ -504,7 +504,8 @@ def split_and_store(lines: DataFrame, path: str) -> dict[str, DataFrame]:
         *[F.when(good, F.col(name)).alias(name) for name in ACCESS_LOG_FIELDS],
         F.when(good, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    write_partitioned(out, path, ["outcome"])
+    # Two outcomes only: each task writes its share of both, so no redistribution is needed.
+    write_partitioned(out, path, ["outcome"], rebalance=False)
     spark = lines.sparkSession
     stored = spark.read.schema(f"value string, received_at timestamp_ntz, {PARSED_SCHEMA}, outcome string").parquet(path)
     return {

@@ -105,12 +105,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], rebalance: bool = True) -> None:
     """Write a table partitioned by ``by``, replacing only the partitions present in ``df``.
 
     Dynamic overwrite stages new files and swaps each touched partition on commit, so a job
     stopped half way leaves the earlier partitions untouched and a rerun gives the same rows.
+    With ``rebalance`` the rows are first redistributed by the partition columns, and adaptive
+    execution merges small pieces and splits a partition value holding many rows, so each
+    output partition gets a few files of reasonable size rather than one per input task.
     """
+    if rebalance:
+        df = df.hint("rebalance", *by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
