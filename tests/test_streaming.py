@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tessera.streaming.logs import (
     RAW_SCHEMA,
     latest_rows,
@@ -72,8 +74,14 @@ def test_dedup_drops_copies_that_arrive_after_a_restart(spark, tmp_path):
     assert rows == expected
 
 
-def test_hourly_windows_drop_late_rows(spark, tmp_path):
-    out = _run_twice(spark, tmp_path, start_hourly_windows)
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_hourly_windows_drop_late_rows(spark, tmp_path, zone):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        out = _run_twice(spark, tmp_path, start_hourly_windows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
     got = latest_rows(spark, out, ["window_start", "status_class"], ["requests"]).collect()
     got = sorted((r.window_start, r.status_class, r.requests) for r in got)
     two_pm, three_pm = dt.datetime(2025, 7, 13, 14), dt.datetime(2025, 7, 13, 15)
