@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.access_log import ACCESS_LOG_FIELDS, event_time_utc, status_class
+from tessera.functions.text import to_long
 from tessera.plans.logs import ACCESS_LINES, parse_access_log, parsed_only
 from tessera.session import file_signature, table_path
 
@@ -195,6 +196,46 @@ def start_dedup_store(
     return writer.start(table)
 
 
+def start_closed_sessions(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    gap_minutes: int = 30,
+    lateness_hours: int = 6,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append each host's visit session to a Parquet table once it can no longer change.
+
+    Sessions are Spark session windows over the request time: a request ``gap_minutes`` or
+    more after the previous one of its host opens a new session. A session is final, and
+    written exactly once, when the event-time watermark (latest request time seen minus
+    ``lateness_hours``) passes its end; requests later than that are dropped. Sessions still
+    open when the input pauses are written when later requests move the watermark on.
+    """
+    parsed = parsed_only(parse_access_log(lines))
+    events = parsed.select(
+        "host",
+        to_instant(event_time_utc("log_date", "log_time", "tz")).alias("_t"),
+        F.coalesce(to_long("size"), F.lit(0)).alias("_bytes"),
+    ).where(F.col("_t").isNotNull())
+    sessions = (
+        events.withWatermark("_t", f"{lateness_hours} hours")
+        .groupBy("host", F.session_window("_t", f"{gap_minutes} minutes").alias("_s"))
+        .agg(
+            F.min("_t").alias("_first"),
+            F.max("_t").alias("_last"),
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("_bytes").alias("bytes"),
+        )
+    )
+    out = sessions.select(
+        "host", to_wall("_first").alias("session_start"), to_wall("_last").alias("session_end"), "requests", "bytes"
+    )
+    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(table)
+
+
 # ---------------------------------------------------------------------------- jobs
 
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators.sessions import sessionize
+from tessera.plans.logs import parse_access_log, with_event_time
 from tessera.streaming.logs import (
     RAW_SCHEMA,
     latest_rows,
     read_file_stream,
     run_available,
+    start_closed_sessions,
     start_dedup_store,
     start_hourly_windows,
     start_parsed_store,
@@ -87,3 +91,25 @@ def test_hourly_windows_drop_late_rows(spark, tmp_path, zone):
     two_pm, three_pm = dt.datetime(2025, 7, 13, 14), dt.datetime(2025, 7, 13, 15)
     # Line d arrives 8 hours after its window opened (window end + 7 h) and is dropped.
     assert got == [(two_pm, "2xx", 2), (two_pm, "4xx", 1), (three_pm, "2xx", 1), (three_pm, "5xx", 1)]
+
+
+def test_closed_sessions_are_written_once_and_match_the_batch_sessions(spark, tmp_path):
+    base = dt.datetime(2025, 7, 13, 10, 0, 0)
+
+    def line(host, t):
+        return f'{host} - - [{t:%d}/Jul/2025:{t:%H:%M:%S} +0000] "GET /p HTTP/1.0" 200 10'
+
+    # Made-up requests: two hosts with gaps below and above thirty minutes.
+    early = [(line(h, base + dt.timedelta(minutes=m)), base) for h, ms in [("a", [0, 10, 39, 80]), ("b", [5, 50])] for m in ms]
+    late = [(line("c", base + dt.timedelta(hours=12)), base + dt.timedelta(hours=12))]
+    incoming, out, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    spark.createDataFrame(early, RAW_SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch=0")
+    run_available(start_closed_sessions(read_file_stream(spark, incoming), out, checkpoint))
+    spark.createDataFrame(late, RAW_SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch=1")
+    run_available(start_closed_sessions(read_file_stream(spark, incoming), out, checkpoint))
+    run_available(start_closed_sessions(read_file_stream(spark, incoming), out, checkpoint))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out).where("host <> 'c'").collect())
+    events = with_event_time(parse_access_log(spark.createDataFrame(early, RAW_SCHEMA), keep=["received_at"]))
+    batch = sessionize(events, "host", "event_time", {"bytes": F.col("size").cast("bigint")})
+    assert streamed == sorted(tuple(r) for r in batch.collect())
+    assert len(streamed) == 4
