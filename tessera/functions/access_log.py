@@ -69,6 +69,8 @@ def _local_timestamp(log_date: Column, log_time: Column | None) -> Column:
         hour = F.substring(log_time, 1, 2).try_cast("int")
         minute = F.substring(log_time, 4, 2).try_cast("int")
         second = F.substring(log_time, 7, 2).try_cast("int")
+        # A leap second would roll over into the next minute; it is not a clock time here.
+        second = F.when(second < 60, second)
     stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(log_date.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}\z"), stamp)
 

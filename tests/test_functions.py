@@ -60,6 +60,8 @@ def test_log_day_and_event_time(spark):
         ("31/Feb/2025", "10:00:00", "-0400", None, None),
         ("13/JUL/2025", "10:00:00", "-0400", None, None),
         ("13/jul/2025", "10:00:00", "-0400", None, None),
+        ("13/Jul/2025", "10:00:60", "-0400", dt.date(2025, 7, 13), None),
+        ("13/Jul/2025", "24:00:00", "+0000", dt.date(2025, 7, 13), None),
         ("", "", "", None, None),
     ]
     df = spark.createDataFrame([r[:3] for r in rows], "d string, t string, z string")
