@@ -34,9 +34,14 @@ def sessionize(
     measures: dict[str, Column],
     gap_minutes: int = 30,
     bucket_minutes: int = 5,
+    first_last: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per session of each ``key``: start, end, row count and summed ``measures``.
 
+    ``first_last`` maps a column to report to its name; the session then also carries
+    ``first_<name>`` and ``last_<name>``, the column's value on its earliest and latest event
+    (ties broken by the value itself, smallest first and largest last).
+
     Events of a key are ordered by ``time`` (a ``timestamp_ntz``); a session starts at the
     first event and at every event ``gap_minutes`` or more after the previous one.
 
@@ -46,15 +51,31 @@ def sessionize(
     """
     gap = gap_minutes * 60 * 1_000_000
     width = bucket_minutes * 60 * 1_000_000
+    first_last = first_last or {}
     timed = events.select(
-        key, _micros(time).alias("_t"), F.floor(_micros(time) / width).alias("_bucket"), *[m.alias(n) for n, m in measures.items()]
+        key,
+        _micros(time).alias("_t"),
+        F.floor(_micros(time) / width).alias("_bucket"),
+        *[m.alias(n) for n, m in measures.items()],
+        *[F.col(c).alias(f"_v_{n}") for c, n in first_last.items()],
     ).withColumn("_t_end", F.col("_t"))
+    # Earliest and latest (time, value) pairs; structs compare field by field, so these merge
+    # across pieces exactly like the times do.
+    ends = [
+        agg
+        for n in first_last.values()
+        for agg in (
+            F.min(F.struct("_t", f"_v_{n}")).alias(f"_first_{n}"),
+            F.max(F.struct("_t", f"_v_{n}")).alias(f"_last_{n}"),
+        )
+    ]
     pieces = _split_by_gap(timed, [key, "_bucket"], "_t", "_t_end", gap, "_piece")
     pieces = pieces.groupBy(key, "_bucket", "_piece").agg(
         F.min("_t").alias("_start"),
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("requests"),
         *[F.sum(n).alias(n) for n in measures],
+        *ends,
     )
     joined = _split_by_gap(pieces, [key], "_start", "_end", gap, "_session")
     sessions = joined.groupBy(key, "_session").agg(
@@ -62,6 +83,8 @@ def sessionize(
         F.max("_end").alias("_end"),
         F.sum("requests").alias("requests"),
         *[F.sum(n).alias(n) for n in measures],
+        *[F.min(f"_first_{n}").alias(f"_first_{n}") for n in first_last.values()],
+        *[F.max(f"_last_{n}").alias(f"_last_{n}") for n in first_last.values()],
     )
     return sessions.select(
         key,
@@ -69,4 +92,12 @@ def sessionize(
         _wall(F.col("_end")).alias("session_end"),
         "requests",
         *measures,
+        *[
+            col
+            for n in first_last.values()
+            for col in (
+                F.col(f"_first_{n}").getField(f"_v_{n}").alias(f"first_{n}"),
+                F.col(f"_last_{n}").getField(f"_v_{n}").alias(f"last_{n}"),
+            )
+        ],
     )

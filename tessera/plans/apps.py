@@ -20,7 +20,7 @@ from tessera.functions.catalog_values import (
     valid_rating,
 )
 from tessera.functions.text import flag, hash_fraction_below, to_double, to_long
-from tessera.operators.aggregate import count_where, sum_or_zero
+from tessera.operators.aggregate import count_where, sum_or_zero, top_k_per_group
 from tessera.session import table_path
 from tessera.sources.files import read_csv_text, read_parquet, read_table, write_parquet
 
@@ -149,6 +149,21 @@ def approx_median_rating(clean: DataFrame, rank_error: float = 0.001) -> DataFra
     )
 
 
+def category_leaders(clean: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best apps of each category: by best valid rating, then most reviews, then name.
+
+    Apps listed several times count once, with their best rating and largest review count;
+    apps without a valid rating are left out.
+    """
+    per_app = clean.groupBy("category", "app").agg(
+        F.max(valid_rating("rating")).alias("rating"), F.max(to_long("reviews")).alias("reviews")
+    )
+    rated = per_app.where(F.col("rating").isNotNull())
+    order = [F.col("rating").desc(), F.col("reviews").desc_nulls_last(), F.col("app").asc()]
+    ranked = top_k_per_group(rated, ["category"], order, k)
+    return ranked.select("category", "rank", "app", "rating", "reviews")
+
+
 # ---------------------------------------------------------------------------- jobs
 
 
@@ -204,6 +219,11 @@ def price_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return paid_price_stats(clean_job(spark, folder))
 
 
+def category_leaders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best apps per category."""
+    return category_leaders(clean_job(spark, folder), 5)
+
+
 def median_rating_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median rating per category."""
     return approx_median_rating(clean_job(spark, folder))

@@ -65,3 +65,15 @@ PAID_PRICE_STATS = (
     + """SELECT category, count(*) AS paid_rows, avg(price) AS mean_price, max(price) AS max_price
 FROM clean WHERE price > 0 GROUP BY category"""
 )
+
+CATEGORY_LEADERS = (
+    _WITH_CLEAN
+    + """, per_app AS (
+    SELECT category, app, max({rating}) AS rating,
+        max(CASE WHEN regexp_full_match(reviews, '[0-9]+') THEN TRY_CAST(reviews AS BIGINT) END) AS reviews
+    FROM clean GROUP BY category, app)
+SELECT category, CAST(rank AS INTEGER) AS rank, app, rating, reviews FROM (
+    SELECT *, row_number() OVER (PARTITION BY category ORDER BY rating DESC, reviews DESC NULLS LAST, app) AS rank
+    FROM per_app WHERE rating IS NOT NULL)
+WHERE rank <= 5""".format(rating=_VALID_RATING)
+)

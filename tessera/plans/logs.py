@@ -149,6 +149,21 @@ def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions.withColumn("bytes", F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint"))
 
 
+def entry_and_exit_pages(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per path: visit sessions that start on it and sessions that end on it.
+
+    A session's entry page is the path of its earliest request and its exit page that of its
+    latest (ties at the same second go to the smallest and the largest path).
+    """
+    timed = events.where(F.col("event_time").isNotNull())
+    sessions = sessionize(timed, "host", "event_time", {}, gap_minutes, first_last={"path": "path"})
+    entries = sessions.groupBy(F.col("first_path").alias("path")).agg(F.count(F.lit(1)).alias("entries"))
+    exits = sessions.groupBy(F.col("last_path").alias("path")).agg(F.count(F.lit(1)).alias("exits"))
+    return entries.join(exits, "path", "full").select(
+        "path", F.coalesce("entries", F.lit(0)).alias("entries"), F.coalesce("exits", F.lit(0)).alias("exits")
+    )
+
+
 def daily_summary(parsed: DataFrame) -> DataFrame:
     """Per log day: requests, distinct hosts, bytes, not-found and server-error responses."""
     return (
@@ -390,6 +405,11 @@ def sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     return visit_sessions(event_time_job(spark, folder), 30)
 
 
+def entry_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each path opens and closes a visit session."""
+    return entry_and_exit_pages(event_time_job(spark, folder), 30)
+
+
 def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic figures per log day."""
     return daily_summary(parsed_log(spark, folder, ["host", "log_date", "status_code", "size"]))

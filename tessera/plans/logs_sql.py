@@ -220,3 +220,25 @@ shared AS (SELECT *, requests / sum(requests) OVER (PARTITION BY log_day) AS sha
 SELECT s.*, s.share - w.share AS share_change
 FROM shared s LEFT JOIN shared w ON w.status_class = s.status_class AND w.log_day = s.log_day - 7"""
 )
+
+ENTRY_AND_EXIT_PAGES = (
+    "WITH events AS ("
+    + EVENT_TIMES
+    + """),
+flagged AS (
+    SELECT host, event_time, path,
+        CASE WHEN event_time - lag(event_time) OVER (PARTITION BY host ORDER BY event_time) < INTERVAL 30 MINUTE
+             THEN 0 ELSE 1 END AS starts
+    FROM events WHERE event_time IS NOT NULL),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+    FROM flagged),
+sessions AS (
+    SELECT host, session, first(path ORDER BY event_time, path) AS entry,
+        first(path ORDER BY event_time DESC, path DESC) AS exit
+    FROM numbered GROUP BY host, session),
+entries AS (SELECT entry AS path, count(*) AS entries FROM sessions GROUP BY entry),
+exits AS (SELECT exit AS path, count(*) AS exits FROM sessions GROUP BY exit)
+SELECT coalesce(entries.path, exits.path) AS path, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits
+FROM entries FULL JOIN exits ON entries.path = exits.path"""
+)
