@@ -1,23 +1,14 @@
-"""Shared fixtures: a local Spark session, the test data folders and DuckDB over the same tables."""
+"""Shared fixtures: a local Spark session and the sample folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_lines", "census_rows", "match_lines", "app_catalog", "episodes", "zip_codes", "people")
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR (no default)."""
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -42,47 +33,3 @@ def spark():
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per table of ``folder``, named like the table."""
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
-    """Compare two row lists, as multisets unless ``ordered``; floats to 9 decimals."""
-    expected = [tuple(_norm(v) for v in r) for r in expected]
-    actual = [tuple(_norm(v) for v in r) for r in actual]
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    if not ordered:
-        actual = sorted(actual, key=_key)
-        expected = sorted(expected, key=_key)
-    for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i}: {a!r} != {e!r}"

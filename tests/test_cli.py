@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from support import data_root
 from tessera.__main__ import main
 
 
