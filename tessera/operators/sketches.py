@@ -1,7 +1,7 @@
 """Approximate aggregates with bounded memory.
 
-Spark has built-in sketches for distinct counts (HyperLogLog++) and quantiles (Greenwald-Khanna
-style ``percentile_approx``) but none for frequent items, so the heavy-hitter summary below
+Spark has built-in sketches for distinct counts (HyperLogLog) and quantiles (``percentile_approx``)
+but none for frequent items, so the heavy-hitter summary below
 runs as a per-partition pandas step over Arrow batches and merges the small summaries in
 Spark.
 """
@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(c: Column | str, relative_error: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count with the given relative standard deviation, as a double."""
-    return F.approx_count_distinct(c, rsd=relative_error).cast("double")
+    """Approximate distinct count, as a double, from a DataSketches HLL sketch.
+
+    The sketch has 2^lgK registers with lgK chosen so that the relative standard error,
+    about 1.04 / sqrt(2^lgK), is at most ``relative_error``. It stays in a compact sparse form
+    while a group has few distinct values, which keeps per-group state small.
+    """
+    lg_k = min(21, max(4, math.ceil(math.log2((1.04 / relative_error) ** 2))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
 def approx_quantiles(c: Column | str, quantiles: list[float], rank_error: float = 0.001) -> Column:

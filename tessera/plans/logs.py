@@ -292,7 +292,7 @@ def new_hosts_per_day(parsed: DataFrame) -> DataFrame:
 
 
 def approx_hosts_per_day(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct hosts per log day (HyperLogLog++, about 1% standard error)."""
+    """Approximate distinct hosts per log day (HyperLogLog sketch, under 1% standard error)."""
     return parsed_only(parsed).groupBy("log_date").agg(approx_distinct("host", relative_error).alias("approx_hosts"))
 
 
