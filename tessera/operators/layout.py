@@ -26,15 +26,16 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
 
     A large input already arrives in many splits and is returned as it is. An input that
     Spark reads as a few splits (one big row group, say) would leave most cores idle during
-    parsing, so it is hash-partitioned on all its columns: deterministic under retries,
-    without the sort a round-robin shuffle needs, and identical rows stay together.
+    parsing, so it is hash-partitioned on each row's position id: the spread is even even when
+    many rows are identical copies, it needs no sort, and a retried task sees the same rows
+    because the id depends only on the input split and the row's place in it.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def partition_spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -115,11 +115,14 @@ def test_clustered_keys_live_in_one_partition(spark):
     assert spread.agg(F.sum("rows")).collect()[0][0] == 5000
 
 
-def test_spread_for_cpu_keeps_rows(spark):
+def test_spread_for_cpu_keeps_rows_and_splits_copies(spark):
     df = spark.range(100).coalesce(1)
     spread = spread_for_cpu(df, 4)
     assert spread.rdd.getNumPartitions() == 4
     assert sorted(r[0] for r in spread.collect()) == list(range(100))
+    copies = spark.range(4000).select(F.lit("same line").alias("value")).coalesce(1)
+    sizes = spread_for_cpu(copies, 4).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and max(r["count"] for r in sizes) < 2000
     wide = spark.range(100).repartition(8)
     assert spread_for_cpu(wide, 4) is wide
 
