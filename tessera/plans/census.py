@@ -166,10 +166,15 @@ def national_men_by_join(detail: DataFrame) -> DataFrame:
 def national_men_by_window(clean: DataFrame) -> DataFrame:
     """The national men total per pair as a group total on every row, reduced to one row per pair.
 
-    NULL keys form their own groups. Only the three needed columns enter the window.
+    NULL keys form their own groups. Each pair's rows are first summed within each input
+    split, on the map side, so the window's shuffle carries at most one row per pair and
+    split even when one pair holds a large share of the register; the window then puts the
+    pair's total on each of those rows.
     """
-    slim = clean.select("district", "hood", "national_men")
-    on_rows = group_total_on_rows(slim, ["district", "hood"], "national_men", "total_national_men")
+    partial = clean.groupBy("district", "hood", F.spark_partition_id().alias("_split")).agg(
+        F.sum("national_men").alias("national_men")
+    )
+    on_rows = group_total_on_rows(partial, ["district", "hood"], "national_men", "total_national_men")
     return on_rows.select("hood", "district", "total_national_men").distinct()
 
 
