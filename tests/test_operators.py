@@ -63,6 +63,7 @@ def _sessions_by_hand(rows, gap):
 def test_sessions_match_a_sequential_scan(spark):
     rng = random.Random(3)
     base = dt.datetime(2025, 7, 1)
+    # Made-up request times for three hosts, with gaps on both sides of thirty minutes.
     rows = []
     for host in ["busy", "quiet", "h3"]:
         t = base
