@@ -157,10 +157,13 @@ def entry_and_exit_pages(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     timed = events.where(F.col("event_time").isNotNull())
     sessions = sessionize(timed, "host", "event_time", {}, gap_minutes, first_last={"path": "path"})
-    entries = sessions.groupBy(F.col("first_path").alias("path")).agg(F.count(F.lit(1)).alias("entries"))
-    exits = sessions.groupBy(F.col("last_path").alias("path")).agg(F.count(F.lit(1)).alias("exits"))
-    return entries.join(exits, "path", "full").select(
-        "path", F.coalesce("entries", F.lit(0)).alias("entries"), F.coalesce("exits", F.lit(0)).alias("exits")
+    # Each session counts once as an entry of its first path and once as an exit of its last.
+    ends = F.array(
+        F.struct(F.col("first_path").alias("path"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
+        F.struct(F.col("last_path").alias("path"), F.lit(0).alias("entry"), F.lit(1).alias("exit")),
+    )
+    return sessions.select(F.inline(ends)).groupBy("path").agg(
+        F.sum("entry").cast("bigint").alias("entries"), F.sum("exit").cast("bigint").alias("exits")
     )
 
 
