@@ -27,7 +27,7 @@ from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top
 from tessera.operators.layout import spread_for_cpu
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
-from tessera.session import table_path
+from tessera.session import file_signature, path_exists, table_path
 from tessera.sources.files import read_parquet, read_table, write_parquet, write_partitioned
 
 ACCESS_LINES = "access_lines"
@@ -72,8 +72,28 @@ def read_access_lines(spark: SparkSession, folder: str, columns: Sequence[str] =
 
 
 def parsed_log(spark: SparkSession, folder: str, fields: Sequence[str] = ACCESS_LOG_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw lines of ``folder`` parsed on the fly into ``fields`` (plus ``keep`` raw columns)."""
-    return parse_access_log(read_access_lines(spark, folder, ["value", *keep]), fields, keep)
+    """The parsed log of ``folder``: ``fields`` (plus ``keep`` raw columns) of every raw line.
+
+    Lines are parsed once per version of the raw table and stored as Parquet below the
+    shared checkpoint folder; every report then reads just the columns it needs from that
+    table instead of running the regular expression over the raw lines again.
+    """
+    return read_parquet(spark, ensure_parsed_table(spark, folder)).select(*fields, *keep)
+
+
+def parsed_table_path(spark: SparkSession, folder: str) -> str:
+    """Where the parsed log of the current version of ``folder``'s raw log is stored."""
+    version = file_signature(spark, f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet")
+    return table_path(spark, folder, f"access_log_parsed/{version}")
+
+
+def ensure_parsed_table(spark: SparkSession, folder: str) -> str:
+    """Parse and store the raw log unless a complete table for this version exists; return its path."""
+    path = parsed_table_path(spark, folder)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        lines = read_access_lines(spark, folder, ["value", "received_at"])
+        write_parquet(parse_access_log(lines, keep=["received_at"]), path)
+    return path
 
 
 def store_parsed_log(lines: DataFrame, path: str) -> DataFrame:
@@ -339,8 +359,13 @@ def heavy_paths(parsed: DataFrame, k: int = 20, error: float = 0.0005) -> DataFr
 
 
 def parse_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the raw log, store it as Parquet (replacing earlier output) and read it back."""
-    return store_parsed_log(read_access_lines(spark, folder), table_path(spark, folder, "access_log_parsed"))
+    """Parse the raw log, store it as Parquet (replacing earlier output) and read it back.
+
+    The stored table also keeps each line's ``received_at``; it is the table the reports read.
+    """
+    path = parsed_table_path(spark, folder)
+    write_parquet(parse_access_log(read_access_lines(spark, folder, ["value", "received_at"]), keep=["received_at"]), path)
+    return read_parquet(spark, path).select(*ACCESS_LOG_FIELDS)
 
 
 def protocol_job(spark: SparkSession, folder: str) -> DataFrame:
