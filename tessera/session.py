@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,9 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     Outputs from different input folders stay apart, and rerunning a job replaces its own
     output rather than adding to it.
     """
-    source = os.path.basename(os.path.normpath(folder)) or "input"
+    normalized = os.path.normpath(folder)
+    digest = hashlib.sha1(normalized.encode("utf-8")).hexdigest()[:10]
+    source = f"{os.path.basename(normalized) or 'input'}-{digest}"
     return f"{checkpoint_root(spark)}/tessera/{source}/{name}"
 
 
