@@ -20,7 +20,10 @@ def _wall(micros: Column) -> Column:
 
 
 def _split_by_gap(df: DataFrame, partition: list[str], start: str, end: str, gap: int, name: str) -> DataFrame:
-    """Number runs within each partition: a run breaks where ``start`` is ``gap`` or more past the previous ``end``."""
+    """Number runs within each partition: a run breaks where ``start`` is ``gap`` or more past the previous ``end``.
+
+    Rows of a partition must not overlap in time, which holds for bucket summaries.
+    """
     w = Window.partitionBy(*partition).orderBy(start)
     breaks = F.coalesce(F.col(start) - F.lag(end).over(w) >= gap, F.lit(True))
     running = Window.partitionBy(*partition).orderBy(start).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -33,49 +36,45 @@ def sessionize(
     time: str,
     measures: dict[str, Column],
     gap_minutes: int = 30,
-    bucket_minutes: int = 5,
+    bucket_minutes: int | None = None,
     first_last: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per session of each ``key``: start, end, row count and summed ``measures``.
 
+    Events of a key are ordered by ``time`` (a ``timestamp_ntz``); a session starts at the
+    first event and at every event ``gap_minutes`` or more after the previous one.
+
     ``first_last`` maps a column to report to its name; the session then also carries
     ``first_<name>`` and ``last_<name>``, the column's value on its earliest and latest event
     (ties broken by the value itself, smallest first and largest last).
 
-    Events of a key are ordered by ``time`` (a ``timestamp_ntz``); a session starts at the
-    first event and at every event ``gap_minutes`` or more after the previous one.
-
-    Sessions are first found within short time buckets, so the rows of a busy key are spread
-    over many tasks; the per-bucket pieces, a handful per bucket, are then joined across
-    bucket edges per key. No task ever holds all rows of one key.
+    Events are first summarised per key and time bucket. A bucket is at most ``gap_minutes``
+    wide (the gap by default), so the events of one bucket always belong to one session and
+    the summary is a plain grouped aggregate, combined on the map side. Sessions are then
+    the runs of consecutive bucket summaries of a key less than a gap apart: the only window
+    sees one row per active bucket of a key, however many rows a busy key has.
     """
+    bucket_minutes = bucket_minutes or gap_minutes
+    if bucket_minutes > gap_minutes:
+        raise ValueError("bucket_minutes must not exceed gap_minutes")
     gap = gap_minutes * 60 * 1_000_000
     width = bucket_minutes * 60 * 1_000_000
     first_last = first_last or {}
     timed = events.select(
         key,
         _micros(time).alias("_t"),
-        F.floor(_micros(time) / width).alias("_bucket"),
         *[m.alias(n) for n, m in measures.items()],
         *[F.col(c).alias(f"_v_{n}") for c, n in first_last.items()],
-    ).withColumn("_t_end", F.col("_t"))
+    )
     # Earliest and latest (time, value) pairs; structs compare field by field, so these merge
-    # across pieces exactly like the times do.
-    ends = [
-        agg
-        for n in first_last.values()
-        for agg in (
-            F.min(F.struct("_t", f"_v_{n}")).alias(f"_first_{n}"),
-            F.max(F.struct("_t", f"_v_{n}")).alias(f"_last_{n}"),
-        )
-    ]
-    pieces = _split_by_gap(timed, [key, "_bucket"], "_t", "_t_end", gap, "_piece")
-    pieces = pieces.groupBy(key, "_bucket", "_piece").agg(
+    # across buckets exactly like the times do.
+    pieces = timed.groupBy(key, F.floor(F.col("_t") / width).alias("_bucket")).agg(
         F.min("_t").alias("_start"),
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("requests"),
         *[F.sum(n).alias(n) for n in measures],
-        *ends,
+        *[F.min(F.struct("_t", f"_v_{n}")).alias(f"_first_{n}") for n in first_last.values()],
+        *[F.max(F.struct("_t", f"_v_{n}")).alias(f"_last_{n}") for n in first_last.values()],
     )
     joined = _split_by_gap(pieces, [key], "_start", "_end", gap, "_session")
     sessions = joined.groupBy(key, "_session").agg(

@@ -72,9 +72,10 @@ def test_sessions_match_a_sequential_scan(spark):
             rows.append((host, t, rng.randint(0, 100)))
     rows += rows[:5]  # repeated rows count each time
     df = spark.createDataFrame(rows, "host string, event_time timestamp_ntz, size long")
-    got = sessionize(df, "host", "event_time", {"bytes": F.col("size")}, gap_minutes=30, bucket_minutes=5)
-    got = sorted(tuple(r) for r in got.collect())
-    assert got == _sessions_by_hand(rows, dt.timedelta(minutes=30))
+    expected = _sessions_by_hand(rows, dt.timedelta(minutes=30))
+    for bucket in (None, 5, 30):
+        got = sessionize(df, "host", "event_time", {"bytes": F.col("size")}, gap_minutes=30, bucket_minutes=bucket)
+        assert sorted(tuple(r) for r in got.collect()) == expected
 
 
 def test_small_side_join_broadcasts_or_shuffles_with_same_rows(spark):
