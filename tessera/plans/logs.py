@@ -28,11 +28,13 @@ from tessera.operators.layout import spread_for_cpu
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 from tessera.session import file_signature, path_exists, table_path
-from tessera.sources.files import read_parquet, read_table, write_parquet, write_partitioned
+from tessera.sources.files import read_table, write_partitioned
 
 ACCESS_LINES = "access_lines"
 log = logging.getLogger(__name__)
 PARSED_SCHEMA = ", ".join(f"{name} string" for name in ACCESS_LOG_FIELDS)
+# Layout of the stored parse; a new layout gets a new folder instead of reading an old one.
+PARSED_LAYOUT = "outcome-partitioned-1"
 
 
 # ---------------------------------------------------------------------------- parsing
@@ -78,31 +80,59 @@ def parsed_log(spark: SparkSession, folder: str, fields: Sequence[str] = ACCESS_
     shared checkpoint folder; every report then reads just the columns it needs from that
     table instead of running the regular expression over the raw lines again.
     """
-    return read_parquet(spark, ensure_parsed_table(spark, folder)).select(*fields, *keep)
+    return read_parsed_table(spark, ensure_parsed_table(spark, folder))["all"].select(*fields, *keep)
 
 
 def parsed_table_path(spark: SparkSession, folder: str) -> str:
     """Where the parsed log of the current version of ``folder``'s raw log is stored."""
     version = file_signature(spark, f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet")
-    return table_path(spark, folder, f"access_log_parsed/{version}")
+    return table_path(spark, folder, f"access_log_parsed/{PARSED_LAYOUT}/{version}")
 
 
 def ensure_parsed_table(spark: SparkSession, folder: str) -> str:
     """Parse and store the raw log unless a complete table for this version exists; return its path."""
     path = parsed_table_path(spark, folder)
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        lines = read_access_lines(spark, folder, ["value", "received_at"])
-        write_parquet(parse_access_log(lines, keep=["received_at"]), path)
+        write_parsed_table(read_access_lines(spark, folder, ["value", "received_at"]), path)
     return path
 
 
-def store_parsed_log(lines: DataFrame, path: str) -> DataFrame:
-    """Parse raw lines, write them as a Parquet table replacing earlier output, and read it back.
+def write_parsed_table(lines: DataFrame, path: str) -> None:
+    """Parse raw lines once into a table with two partitions, replacing earlier output.
 
-    The path must not be one the lines themselves are read from.
+    ``outcome=parsed`` holds the lines that follow the grammar as nine fields with
+    ``received_at``; ``outcome=quarantine`` holds the other lines unchanged in ``value``, with
+    nine empty fields. Every input row lands in exactly one of the two.
     """
-    write_parquet(parse_access_log(lines), path)
-    return read_parquet(lines.sparkSession, path)
+    parsed = parse_access_log(lines, keep=["value", "received_at"])
+    good = F.col("host") != ""
+    out = parsed.select(
+        *ACCESS_LOG_FIELDS,
+        "received_at",
+        F.when(~good, F.col("value")).alias("value"),
+        F.when(good, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    # Two outcomes only: each task writes its share of both, so no redistribution is needed.
+    # Static overwrite replaces the whole table, both outcomes included.
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("outcome")
+        .parquet(path)
+    )
+
+
+def read_parsed_table(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The stored parse: ``all`` rows, the ``parsed`` and ``quarantine`` tables, and their ``counts``."""
+    stored = spark.read.schema(
+        f"{PARSED_SCHEMA}, received_at timestamp_ntz, value string, outcome string"
+    ).parquet(path)
+    return {
+        "all": stored,
+        "parsed": stored.where(F.col("outcome") == "parsed").select(*ACCESS_LOG_FIELDS, "received_at"),
+        "quarantine": stored.where(F.col("outcome") == "quarantine").select("value", "received_at"),
+        "counts": stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")),
+    }
 
 
 # ---------------------------------------------------------------------------- reports
@@ -361,11 +391,12 @@ def heavy_paths(parsed: DataFrame, k: int = 20, error: float = 0.0005) -> DataFr
 def parse_store_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw log, store it as Parquet (replacing earlier output) and read it back.
 
-    The stored table also keeps each line's ``received_at``; it is the table the reports read.
+    The stored table is the one the reports read; it also keeps ``received_at`` and, for
+    lines that do not follow the grammar, the raw line.
     """
     path = parsed_table_path(spark, folder)
-    write_parquet(parse_access_log(read_access_lines(spark, folder, ["value", "received_at"]), keep=["received_at"]), path)
-    return read_parquet(spark, path).select(*ACCESS_LOG_FIELDS)
+    write_parsed_table(read_access_lines(spark, folder, ["value", "received_at"]), path)
+    return read_parsed_table(spark, path)["all"].select(*ACCESS_LOG_FIELDS)
 
 
 def protocol_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,34 +561,12 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the raw log into parsed and quarantined lines; return the quarantine."""
-    tables = split_and_store(read_access_lines(spark, folder, ["value", "received_at"]), table_path(spark, folder, "access_log_split"))
+    """Lines that do not follow the log grammar, unchanged, from the stored parse of the raw log.
+
+    The same pass stored the good lines, parsed, in the table's other partition; both row
+    counts are logged.
+    """
+    tables = read_parsed_table(spark, ensure_parsed_table(spark, folder))
     for row in tables["counts"].collect():
         log.info("access log %s rows: %d", row["outcome"], row["rows"])
     return tables["quarantine"]
-
-
-def split_and_store(lines: DataFrame, path: str) -> dict[str, DataFrame]:
-    """Write parsed lines and quarantined lines in one pass, as two partitions of one table.
-
-    Each raw line is matched once; a good line is stored as its nine fields with
-    ``received_at``, a bad line unchanged. Returns both tables read back, plus ``counts``
-    with the row count of each outcome.
-    """
-    staged = parse_access_log(lines, keep=["value", "received_at"])
-    good = F.col("host") != ""
-    out = staged.select(
-        F.when(~good, F.col("value")).alias("value"),
-        "received_at",
-        *[F.when(good, F.col(name)).alias(name) for name in ACCESS_LOG_FIELDS],
-        F.when(good, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("outcome"),
-    )
-    # Two outcomes only: each task writes its share of both, so no redistribution is needed.
-    write_partitioned(out, path, ["outcome"], rebalance=False)
-    spark = lines.sparkSession
-    stored = spark.read.schema(f"value string, received_at timestamp_ntz, {PARSED_SCHEMA}, outcome string").parquet(path)
-    return {
-        "parsed": stored.where(F.col("outcome") == "parsed").select(*ACCESS_LOG_FIELDS, "received_at"),
-        "quarantine": stored.where(F.col("outcome") == "quarantine").select("value", "received_at"),
-        "counts": stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")),
-    }
