@@ -14,7 +14,7 @@ from tessera.operators.aggregate import (
 from tessera.operators.joins import join_small_side
 from tessera.operators.layout import cached, cluster_by, partition_spread, spread_for_cpu
 from tessera.operators.quality import first_problem, split_by_problem
-from tessera.operators.rows import apply_python, bernoulli_sample
+from tessera.operators.rows import apply_python, bernoulli_sample, with_columns_once
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 
 __all__ = [
@@ -39,4 +39,5 @@ __all__ = [
     "sum_or_zero",
     "top_k",
     "top_k_per_group",
+    "with_columns_once",
 ]

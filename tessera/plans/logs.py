@@ -25,6 +25,7 @@ from tessera.functions.access_log import (
 from tessera.functions.text import digits_only, to_long
 from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top_k, top_k_per_group
 from tessera.operators.layout import spread_for_cpu
+from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 from tessera.session import file_signature, path_exists, table_path
@@ -177,16 +178,18 @@ def redelivered(lines: DataFrame) -> DataFrame:
     return copies.where(F.col("copies") >= 2)
 
 
-def with_event_time(parsed: DataFrame) -> DataFrame:
-    """Parsed lines with the request's UTC time; ``received_at`` is passed through."""
-    return parsed_only(parsed).select(
-        "host",
-        "path",
-        "status_code",
-        "size",
-        event_time_utc("log_date", "log_time", "tz").alias("event_time"),
-        "received_at",
-    )
+def with_event_time(
+    parsed: DataFrame, columns: Sequence[str] = ("host", "path", "status_code", "size", "received_at")
+) -> DataFrame:
+    """Parsed lines with the request's UTC time; ``columns`` are carried along unchanged.
+
+    Only the carried columns and the three the time is built from pass the point where the
+    time is computed, so the scan below still reads just those.
+    """
+    carried = [c for c in columns if c != "received_at"]
+    inputs = parsed_only(parsed).select(*dict.fromkeys([*columns, "log_date", "log_time", "tz"]))
+    timed = with_columns_once(inputs, {"event_time": event_time_utc("log_date", "log_time", "tz")})
+    return timed.select(*carried, "event_time", *(["received_at"] if "received_at" in columns else []))
 
 
 def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -287,7 +290,8 @@ def error_rate_by_path(parsed: DataFrame, min_requests: int = 100) -> DataFrame:
 
 def _dated(parsed: DataFrame) -> DataFrame:
     """Parsed lines whose log date is a real calendar day, with it as ``log_day``."""
-    return parsed_only(parsed).withColumn("log_day", log_day("log_date")).where(F.col("log_day").isNotNull())
+    dated = with_columns_once(parsed_only(parsed), {"log_day": log_day("log_date")})
+    return dated.where(F.col("log_day").isNotNull())
 
 
 def weekday_traffic(parsed: DataFrame) -> DataFrame:
@@ -461,12 +465,14 @@ def event_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Visit sessions per host with a thirty-minute idle gap."""
-    return visit_sessions(event_time_job(spark, folder), 30)
+    fields = ["host", "size", "log_date", "log_time", "tz"]
+    return visit_sessions(with_event_time(parsed_log(spark, folder, fields), ["host", "size"]), 30)
 
 
 def entry_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often each path opens and closes a visit session."""
-    return entry_and_exit_pages(event_time_job(spark, folder), 30)
+    fields = ["host", "path", "log_date", "log_time", "tz"]
+    return entry_and_exit_pages(with_event_time(parsed_log(spark, folder, fields), ["host", "path"]), 30)
 
 
 def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,7 +497,8 @@ def status_by_method_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-host activity over parsed lines."""
-    return host_activity(event_time_job(spark, folder))
+    fields = ["host", "path", "size", "log_date", "log_time", "tz"]
+    return host_activity(with_event_time(parsed_log(spark, folder, fields), ["host", "path", "size"]))
 
 
 def error_rate_job(spark: SparkSession, folder: str) -> DataFrame:

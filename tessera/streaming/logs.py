@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.access_log import ACCESS_LOG_FIELDS, event_time_utc, status_class
 from tessera.functions.text import to_long
+from tessera.operators.rows import with_columns_once
 from tessera.plans.logs import ACCESS_LINES, parse_access_log, parsed_only
 from tessera.session import file_signature, table_path
 
@@ -160,11 +161,8 @@ def start_hourly_windows(
 ) -> StreamingQuery:
     """Stream per-hour, per-status-class request counts with the fixed lateness rule."""
     parsed = parsed_only(parse_access_log(lines, keep=["received_at"]))
-    events = parsed.select(
-        "status_code",
-        event_time_utc("log_date", "log_time", "tz").alias("event_time"),
-        "received_at",
-    )
+    timed = with_columns_once(parsed, {"event_time": event_time_utc("log_date", "log_time", "tz")})
+    events = timed.select("status_code", "event_time", "received_at")
     counts = hourly_window_counts(in_time(events.where(F.col("event_time").isNotNull()), lateness_hours), lateness_hours)
     writer = (
         counts.writeStream.outputMode("update")
