@@ -1,10 +1,12 @@
 """Web server access logs: parse raw lines once, then traffic reports over the parsed table.
 
 Parsing is a single projection of built-in regex functions, so it runs in generated code on
-the executors and never shuffles. Every report below is one grouped aggregate (partial
-aggregation before the shuffle, so a relay host sending a tenth of all lines costs one partial
-row per partition) or a bounded top-k. Reports take a parsed DataFrame, so they run the same
-over the stored Parquet table or over lines parsed on the fly.
+the executors and never shuffles. The jobs parse each version of the raw log once into a
+stored Parquet table (good lines and quarantined lines as two partitions) and read only the
+columns they need from it. Every report is one grouped aggregate (partial aggregation before
+the shuffle, so a relay host sending a tenth of all lines costs one partial row per
+partition) or a bounded top-k. Reports take a parsed DataFrame, so they run the same over the
+stored table or over lines parsed on the fly with ``parse_access_log``.
 """
 
 from __future__ import annotations
