@@ -131,3 +131,12 @@ def test_spark_rounds_shares_half_up_from_the_double(spark):
     df = spark.createDataFrame([(23, 160)], "a bigint, b bigint")
     got = df.select((F.try_divide("a", "b") * 100).cast("decimal(10,2)")).collect()[0][0]
     assert str(got) == "14.37"
+
+
+def test_busiest_times_at_hour_grain(spark):
+    from tessera.plans.logs import requests_by_time
+
+    times = ["10:00:01", "10:59:59", "11:00:00", "", "10:30:00"]
+    parsed = spark.createDataFrame([(t,) for t in times], "log_time string")
+    assert [tuple(r) for r in requests_by_time(parsed, "hour").collect()] == [("10", 3), ("", 1), ("11", 1)]
+    assert requests_by_time(parsed, "second").count() == 5

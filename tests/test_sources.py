@@ -108,3 +108,16 @@ def test_partitioned_write_replaces_only_present_partitions(spark, tmp_path):
     write_partitioned(late.withColumn("d", F.to_date("d")), path, ["d"])
     got = sorted((r.v, str(r.d)) for r in spark.read.parquet(path).collect())
     assert got == [("a", "2025-07-01"), ("z", "2025-07-02")]
+
+
+def test_strict_split_fails_on_short_lines(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from tessera.sources import split_delimited
+
+    # Made-up delimited lines, the second one a field short.
+    lines = spark.createDataFrame([("a::b::c",), ("a::b",)], "value string")
+    assert split_delimited(lines, "::", ["x", "y", "z"]).where("z IS NULL").count() == 1
+    with pytest.raises(PySparkException):
+        split_delimited(lines, "::", ["x", "y", "z"], strict=True).collect()
