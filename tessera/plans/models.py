@@ -133,7 +133,7 @@ def cluster_hosts(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=20),
+            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=10),
         ]
     )
     model = pipeline.fit(profiles)
