@@ -312,11 +312,16 @@ def layout_job(spark: SparkSession, folder: str) -> DataFrame:
     return layout_report(name_length_job(spark, folder))
 
 
-def bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of raw rows that fail validation, written as a table and read back."""
+def bad_rows_job(spark: SparkSession, folder: str, clean_view: str = "census_valid") -> DataFrame:
+    """Quarantine of raw rows that fail validation, written as a table and read back.
+
+    The rows that pass go on to cleaning: their cleaned form is registered as the session
+    view ``clean_view`` for the reports that follow.
+    """
     path = table_path(spark, folder, "census_quarantine")
-    _, failing = validate_census(read_census(spark, folder))
+    passing, failing = validate_census(read_census(spark, folder))
     write_parquet(failing, path)
+    clean_census(passing).createOrReplaceTempView(clean_view)
     return read_parquet(spark, path)
 
 

@@ -59,3 +59,13 @@ def test_validation_names_the_first_failing_check(spark):
         "code_mismatch", "code_mismatch",
     ]
     assert passing.count() == 2 and passing.columns == raw.columns
+
+
+def test_bad_rows_job_passes_the_rest_on_to_cleaning(spark):
+    from tessera.plans.census import bad_rows_job
+
+    folder = os.path.join(data_root(), "odd")
+    failing = bad_rows_job(spark, folder).count()
+    passing = spark.table("census_valid")
+    assert failing + passing.count() == read_census(spark, folder).count()
+    assert passing.where(F.col("age").isNull()).count() == 0
