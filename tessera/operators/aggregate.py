@@ -62,7 +62,9 @@ def pivot_sum(df: DataFrame, key: str, pivot: str, values: Sequence[str], measur
     return df.where(F.col(pivot).isin(list(values))).groupBy(key).pivot(pivot, list(values)).agg(F.sum(measure))
 
 
-def percent_of_total(df: DataFrame, parts: Sequence[str], prefix: str = "pct_", scale: str = "decimal(10,2)") -> DataFrame:
+def percent_of_total(
+    df: DataFrame, parts: Sequence[str], prefix: str = "pct_", scale: str = "decimal(10,2)"
+) -> DataFrame:
     """Add each part's percentage of the parts' sum, rounded half up to two decimals.
 
     Divides and multiplies in double precision before rounding; NULL when any part is NULL

@@ -20,7 +20,9 @@ def first_problem(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def split_by_problem(df: DataFrame, checks: Sequence[tuple[str, Column]], name: str = "problem") -> tuple[DataFrame, DataFrame]:
+def split_by_problem(
+    df: DataFrame, checks: Sequence[tuple[str, Column]], name: str = "problem"
+) -> tuple[DataFrame, DataFrame]:
     """Return ``(passing, failing)``: passing rows unchanged, failing rows with their problem."""
     flagged = df.withColumn(name, first_problem(checks))
     passing = flagged.where(F.col(name).isNull()).drop(name)

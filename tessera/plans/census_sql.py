@@ -79,7 +79,8 @@ def _share(d: str) -> str:
 
 AGE_SHARES = (
     _WITH_CLEAN
-    + f", pivoted AS ({_PIVOT})\nSELECT *, {_share("BARAJAS")}, {_share("CENTRO")}, {_share("RETIRO")} FROM pivoted ORDER BY age"
+    + f", pivoted AS ({_PIVOT})\n"
+    + f"SELECT *, {_share('BARAJAS')}, {_share('CENTRO')}, {_share('RETIRO')} FROM pivoted ORDER BY age"
 )
 
 PAIR_LAYOUT = (
@@ -131,7 +132,8 @@ FOREIGN_SHARE_RANKING = (
         CAST(sum(foreign_men + foreign_women) AS BIGINT) AS "foreign"
     FROM clean WHERE district IS NOT NULL AND hood IS NOT NULL GROUP BY district, hood),
 shared AS (SELECT *, "foreign" / nullif(residents, 0) AS foreign_share FROM totals)
-SELECT *, CAST(rank() OVER (PARTITION BY district ORDER BY foreign_share DESC NULLS LAST) AS INTEGER) AS rank_in_district
+SELECT *,
+    CAST(rank() OVER (PARTITION BY district ORDER BY foreign_share DESC NULLS LAST) AS INTEGER) AS rank_in_district
 FROM shared"""
 )
 

@@ -49,9 +49,10 @@ def chart_series(means: DataFrame) -> DataFrame:
     Both arrays come from one sorted array of (season, mean) pairs, so element i of each
     belongs to the same season. The input has one row per season, so the array is small.
     """
-    pairs = F.sort_array(
-        F.collect_list(F.struct(F.col("season").isNotNull().alias("k"), F.col("season").alias("s"), F.col("mean_rating").alias("m")))
+    pair = F.struct(
+        F.col("season").isNotNull().alias("k"), F.col("season").alias("s"), F.col("mean_rating").alias("m")
     )
+    pairs = F.sort_array(F.collect_list(pair))
     ordered = means.agg(pairs.alias("_p"))
     return ordered.select(
         F.transform("_p", lambda p: p["s"]).alias("xs"), F.transform("_p", lambda p: p["m"]).alias("ys")

@@ -43,7 +43,9 @@ PARSED_LAYOUT = "outcome-partitioned-1"
 # ---------------------------------------------------------------------------- parsing
 
 
-def parse_access_log(lines: DataFrame, fields: Sequence[str] = ACCESS_LOG_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, fields: Sequence[str] = ACCESS_LOG_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn a ``value`` column of raw lines into the requested text fields, plus ``keep`` columns.
 
     One output row per input row; a line that does not follow the grammar gives ``''`` in
@@ -76,7 +78,9 @@ def read_access_lines(spark: SparkSession, folder: str, columns: Sequence[str] =
     return read_table(spark, folder, ACCESS_LINES, list(columns))
 
 
-def parsed_log(spark: SparkSession, folder: str, fields: Sequence[str] = ACCESS_LOG_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+def parsed_log(
+    spark: SparkSession, folder: str, fields: Sequence[str] = ACCESS_LOG_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The parsed log of ``folder``: ``fields`` (plus ``keep`` raw columns) of every raw line.
 
     Lines are parsed once per version of the raw table and stored as Parquet below the

@@ -70,7 +70,10 @@ def seasons_played(matches: DataFrame, teams: Sequence[str] = TEAMS) -> DataFram
         ]
     )
     rows = F.array(
-        *[F.struct(F.lit(i).alias("_i"), F.lit(t).alias("team"), F.col(f"_n{i}").alias("seasons")) for i, t in enumerate(teams)]
+        *[
+            F.struct(F.lit(i).alias("_i"), F.lit(t).alias("team"), F.col(f"_n{i}").alias("seasons"))
+            for i, t in enumerate(teams)
+        ]
     )
     return counts.select(F.inline(rows)).orderBy("_i").select("team", "seasons")
 

@@ -137,7 +137,10 @@ def cluster_hosts(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
         ]
     )
     model = pipeline.fit(profiles)
-    return model.transform(profiles).select("host", F.col("cluster").cast("int").alias("cluster"), "requests", "bytes", *PROFILE_FEATURES)
+    clustered = model.transform(profiles)
+    return clustered.select(
+        "host", F.col("cluster").cast("int").alias("cluster"), "requests", "bytes", *PROFILE_FEATURES
+    )
 
 
 def host_clusters_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,9 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def create_person_table(spark: SparkSession, database: str = DATABASE, table: str = TABLE, location: str | None = None) -> str:
+def create_person_table(
+    spark: SparkSession, database: str = DATABASE, table: str = TABLE, location: str | None = None
+) -> str:
     """Create the database and the typed managed table if they are missing; return the table name.
 
     The database lives under ``location`` when given, so its files stay in a shared folder.

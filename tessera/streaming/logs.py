@@ -52,7 +52,9 @@ def to_wall(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: str = RAW_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_file_stream(
+    spark: SparkSession, path: str, schema: str = RAW_SCHEMA, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the rows of Parquet files under ``path`` (a folder or a glob) as new files arrive."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -163,7 +165,8 @@ def start_hourly_windows(
     parsed = parsed_only(parse_access_log(lines, keep=["received_at"]))
     timed = with_columns_once(parsed, {"event_time": event_time_utc("log_date", "log_time", "tz")})
     events = timed.select("status_code", "event_time", "received_at")
-    counts = hourly_window_counts(in_time(events.where(F.col("event_time").isNotNull()), lateness_hours), lateness_hours)
+    timely = in_time(events.where(F.col("event_time").isNotNull()), lateness_hours)
+    counts = hourly_window_counts(timely, lateness_hours)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
