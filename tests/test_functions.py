@@ -54,6 +54,7 @@ def test_log_parsing_follows_the_grammar(spark, fields):
 
 
 def test_log_day_and_event_time(spark):
+    # Made-up log dates, times and offsets: valid ones and each way a date or time can be wrong.
     rows = [
         ("13/Jul/2025", "10:00:00", "-0400", dt.date(2025, 7, 13), dt.datetime(2025, 7, 13, 14, 0, 0)),
         ("01/Jan/2025", "00:30:00", "+0130", dt.date(2025, 1, 1), dt.datetime(2024, 12, 31, 23, 0, 0)),

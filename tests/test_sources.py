@@ -52,6 +52,7 @@ def test_catalog_csv_is_all_text(spark, tmp_path):
 
 def test_episode_csv_types_are_inferred(spark, tmp_path):
     path = tmp_path / "episodes.csv"
+    # Made-up episodes: a season 10 to sort after 9, a missing rating and a missing season.
     path.write_text("episode_id,season,imdb_rating\n1,1,7.5\n2,1,8.5\n3,10,\n4,9,6.0\n5,,7.0\n", encoding="utf-8")
     episodes = read_episode_file(spark, str(path))
     assert dict(episodes.dtypes)["season"] == "int" and dict(episodes.dtypes)["imdb_rating"] == "double"
@@ -61,6 +62,7 @@ def test_episode_csv_types_are_inferred(spark, tmp_path):
 
 def test_zip_json_lines_inferred_and_sql_agrees(spark, tmp_path):
     path = tmp_path / "zips.json"
+    # Made-up postal codes on both sides of the population threshold.
     rows = [
         {"zip": "00001-0001", "city": "A", "loc": [1.0, 2.0], "pop": 10000, "state": "WI"},
         {"zip": "00001-0002", "city": "A", "loc": [1.5, 2.5], "pop": 10001, "state": "WI"},
