@@ -25,7 +25,7 @@ from tessera.functions.access_log import ACCESS_LOG_FIELDS, event_time_utc, stat
 from tessera.functions.text import to_long
 from tessera.operators.rows import with_columns_once
 from tessera.plans.logs import ACCESS_LINES, parse_access_log, parsed_only
-from tessera.session import file_signature, table_path
+from tessera.session import file_signature, path_exists, table_path
 
 RAW_SCHEMA = "value string, received_at timestamp_ntz"
 
@@ -91,9 +91,26 @@ def _write_changes(changes_path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, changes_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current result of an update log: per key, the values written by the latest batch."""
-    changes = spark.read.parquet(changes_path)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table a stream wrote at ``path``; empty when no micro-batch has written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def latest_rows(
+    spark: SparkSession, changes_path: str, keys: Sequence[str], values: Sequence[str], schema: str | None = None
+) -> DataFrame:
+    """The current result of an update log: per key, the values written by the latest batch.
+
+    ``schema`` (of the key and value columns) gives an empty result before the first batch.
+    """
+    if schema is None:
+        changes = spark.read.parquet(changes_path)
+    elif not path_exists(spark, changes_path):
+        return spark.createDataFrame([], schema)
+    else:
+        changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(changes_path)
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
@@ -255,22 +272,23 @@ def store_job(spark: SparkSession, folder: str) -> DataFrame:
     base = _state_folder(spark, folder, "stream_parsed_log")
     run_available(start_parsed_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
     schema = ", ".join(f"{name} string" for name in ACCESS_LOG_FIELDS) + ", received_at timestamp_ntz"
-    return spark.read.schema(schema).parquet(f"{base}/table")
+    return _stored(spark, f"{base}/table", schema)
 
 
 def status_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running request counts per status code after catching up with the stream."""
     base = _state_folder(spark, folder, "stream_status_counts")
     run_available(start_status_counts(_raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
-    return latest_rows(spark, f"{base}/changes", ["status_code"], ["requests"])
+    return latest_rows(spark, f"{base}/changes", ["status_code"], ["requests"], "status_code string, requests bigint")
 
 
 def hourly_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request windows per status class after catching up with the stream."""
     base = _state_folder(spark, folder, "stream_hourly_windows")
     run_available(start_hourly_windows(_raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
+    schema = "window_start timestamp_ntz, status_class string, window_end timestamp_ntz, requests bigint"
     return latest_rows(
-        spark, f"{base}/changes", ["window_start", "status_class"], ["window_end", "requests"]
+        spark, f"{base}/changes", ["window_start", "status_class"], ["window_end", "requests"], schema
     ).select("window_start", "window_end", "status_class", "requests")
 
 
@@ -278,4 +296,4 @@ def dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated raw log after catching up with the stream."""
     base = _state_folder(spark, folder, "stream_dedup_log")
     run_available(start_dedup_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{base}/table")
+    return _stored(spark, f"{base}/table", RAW_SCHEMA)

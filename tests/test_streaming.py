@@ -113,3 +113,18 @@ def test_closed_sessions_are_written_once_and_match_the_batch_sessions(spark, tm
     batch = sessionize(events, "host", "event_time", {"bytes": F.col("size").cast("bigint")})
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert len(streamed) == 4
+
+
+def test_stream_jobs_on_an_empty_log_return_empty_tables(spark, tmp_path):
+    from tessera.streaming import logs as streaming_logs
+
+    folder = str(tmp_path / "empty")
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{folder}/access_lines.parquet")
+    jobs = (
+        streaming_logs.store_job,
+        streaming_logs.status_counts_job,
+        streaming_logs.hourly_windows_job,
+        streaming_logs.dedup_job,
+    )
+    for job in jobs:
+        assert job(spark, folder).count() == 0
