@@ -79,6 +79,11 @@ def fit_rating_model(tagged: DataFrame) -> PipelineModel:
 def predict_ratings(clean: DataFrame) -> DataFrame:
     """Per catalogue row: app, category, split, actual rating (NULL if unknown) and the prediction."""
     tagged = split_by_app(rating_inputs(clean))
+    if tagged.where((F.col("split") == "train") & F.col("label").isNotNull()).isEmpty():
+        # Nothing to learn from: every prediction is unknown.
+        return tagged.select(
+            "app", "category", "split", F.col("label").alias("rating"), F.lit(None).cast("double").alias("prediction")
+        )
     model = fit_rating_model(tagged)
     scored = model.transform(tagged)
     return scored.select("app", "category", "split", F.col("label").alias("rating"), "prediction")
