@@ -134,7 +134,7 @@ def cluster_hosts(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """
     ensure_checkpoint_dir(profiles.sparkSession)
     profiles = profiles.checkpoint(eager=True)
-    hosts = profiles.count()
+    hosts = len(profiles.select("host").take(k))
     if hosts < 2:
         # Nothing to separate: no host, or a single host in a cluster of its own.
         return profiles.select("host", F.lit(0).alias("cluster"), "requests", "bytes", *PROFILE_FEATURES)
