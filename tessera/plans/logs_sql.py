@@ -204,7 +204,7 @@ flagged AS (
              THEN 0 ELSE 1 END AS starts
     FROM events WHERE event_time IS NOT NULL),
 numbered AS (
-    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
     FROM flagged)
 SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
     CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
@@ -231,7 +231,7 @@ flagged AS (
              THEN 0 ELSE 1 END AS starts
     FROM events WHERE event_time IS NOT NULL),
 numbered AS (
-    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
     FROM flagged),
 sessions AS (
     SELECT host, session, first(path ORDER BY event_time, path) AS entry,
