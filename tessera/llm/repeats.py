@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bits import build_tables
-from tessera.llm.common import documents, saved
+from tessera.llm.common import documents
 from tessera.llm.hashing import Words, hashed_words
 
 PASSAGE = 35
@@ -43,7 +43,7 @@ def _grid_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """For each text that holds one (``_text`` and ``doc_id`` of ``docs``): where repeated passages start.
+    """For each text of ``docs`` (_id, text) that holds one: where repeated passages start.
 
     A passage counts as repeated if it starts anywhere else, in the same text too.
     """
@@ -53,35 +53,42 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extended(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+        """Starts and hashes of all passages around a hit of the index."""
         known, twice = shared.value["any"], shared.value["twice"]
+        for words in hashed_words(texts):
+            starts, hashes = words.windows(BLOCK)
+            grid = _on_grid(words, starts)
+            # A window on the grid always finds itself, so there only a second block counts.
+            hit = np.zeros(len(starts), dtype=bool)
+            hit[grid] = twice.holds(hashes[grid])
+            hit[~grid] = known.holds(hashes[~grid])
+            hits = np.zeros(len(words.hashes) + PASSAGE, dtype=np.int32)
+            hits[starts[hit] + 1] = 1
+            hits = np.cumsum(hits)
+            starts, hashes = words.windows(PASSAGE)
+            near = hits[starts + PASSAGE - BLOCK + 1] > hits[starts]
+            yield words, starts[near], hashes[near]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [np.zeros(0, dtype=np.uint64), *(h for _, _, h in extended(batch.column("text")))]
+            hashes, n = np.unique(np.concatenate(hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id"), batch.column("_text")
-            for words in hashed_words(batch.column("text")):
-                starts, hashes = words.windows(BLOCK)
-                grid = _on_grid(words, starts)
-                # A window on the grid always finds itself, so there only a second block counts.
-                hit = np.zeros(len(starts), dtype=bool)
-                hit[grid] = twice.holds(hashes[grid])
-                hit[~grid] = known.holds(hashes[~grid])
-                near = np.zeros(len(words.hashes) + PASSAGE, dtype=np.int32)
-                near[starts[hit] + 1] = 1
-                near = np.cumsum(near)
-                starts, hashes = words.windows(PASSAGE)
-                # Passages that hold at least one hit in whole.
-                near = near[starts + PASSAGE - BLOCK + 1] > near[starts]
-                starts, hashes = starts[near], hashes[near]
-                if len(starts):
-                    rows = words.rows[starts]
-                    at = pa.array(rows + words.first_row)
-                    places = (starts - words.bounds[:-1][rows]).astype(np.int32)
-                    columns = [doc_ids.take(at), texts.take(at), pa.array(hashes.view(np.int64)), pa.array(places)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_text", "hash", "start"])
-
-    passages = docs.select("doc_id", "_text", "text").mapInArrow(extended, "doc_id bigint, _text bigint, hash bigint, start int")
-    passages = saved(passages)
-    repeated = passages.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    return passages.join(repeated, "hash").groupBy("doc_id", "_text").agg(F.collect_set("start").alias("_starts"))
+            for words, starts, hashes in extended(batch.column("text")):
+                rows = words.rows[starts]
+                places = (starts - words.bounds[:-1][rows]).astype(np.int32)
+                ids = batch.column("_id").take(pa.array(rows + words.first_row))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64)), pa.array(places)], ["_id", "hash", "start"])
+
+    # Finding the passages anew is cheaper than storing each with its place.
+    repeated = docs.select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    passages = docs.mapInArrow(locate, "_id bigint, hash bigint, start int")
+    found = passages.join(repeated.where("n > 1").select("hash"), "hash")
+    return found.groupBy("_id").agg(F.collect_set("start").alias("_starts"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -91,12 +98,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spaces. Every occurrence of a repeated passage goes, the first too. Null texts count as empty;
     repeated rows are repeats of each other.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_text"))
-    marks = repeated_passages(keyed)
-    found = keyed.alias("d").join(
-        marks.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d._text") == F.col("m._text")), "left"
-    )
-    return found.select("d.doc_id", "d.text", "m._starts").mapInArrow(_kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("_id"))
+    found = keyed.join(repeated_passages(keyed.select("_id", "text")), "_id", "left")
+    return found.select("doc_id", "text", "_starts").mapInArrow(_kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
