@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bits import build_tables
 from tessera.llm.common import documents, saved
 from tessera.llm.components import components
 from tessera.llm.hashing import Words, hashed_words, mixed
@@ -30,6 +31,10 @@ SIMILAR_PERCENT = 80
 # Shingle frequencies are counted in this many shared counters; that only affects the order.
 COUNTERS_LOG2 = 22
 SLICE_LOG2 = 10
+# Size of the tables that say which texts and shingles are still of interest. As they fill up
+# more rows are compared in full; the result stays the same.
+TABLE_LOG2_BITS = 26
+TABLE_PROBES = 3
 # Parts of the hash range whose shingles are counted for each text to bound what two sets share.
 PARTS = 64
 
@@ -80,49 +85,73 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.frexp(totals.ravel().astype(np.float64))[1].astype(np.uint8)
 
 
-def prefixes(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (_key, text): set size, a signature of the set and its prefix, rare shingles first.
+def _size_and_signature(shingles: np.ndarray) -> tuple[int, int]:
+    """Equal sets have equal signatures."""
+    return len(shingles), int(np.add.reduce(mixed(shingles)).view(np.int64))
 
-    ``parts`` holds how many shingles fall into each part of the hash range. Equal sets have equal signatures.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+
+def described(docs: DataFrame) -> DataFrame:
+    """Set size ``n`` and ``signature`` of each row of ``docs`` (_key, text)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
         for batch in batches:
-            sizes, signatures, firsts, parts = [], [], [], []
-            for words in hashed_words(batch.column("text"), lower=True):
-                for shingles in shingle_sets(words):
-                    n = len(shingles)
-                    sizes.append(n)
-                    signatures.append(np.add.reduce(mixed(shingles)).view(np.int64))
-                    parts.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS))
-                    order = np.argsort(frequency[shingles >> np.uint64(64 - COUNTERS_LOG2)], kind="stable")
-                    length = n - -(-SIMILAR_PERCENT * n // 100) + 1 if n else 0
-                    firsts.append(shingles[order[:length]].view(np.int64))
-            columns = [
-                batch.column("_key"),
-                pa.array(sizes, pa.int32()),
-                pa.array(signatures, pa.int64()),
-                pa.array(firsts, pa.list_(pa.int64())),
-                pa.array(parts, pa.list_(pa.int32())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["_key", "n", "signature", "prefix", "parts"])
-
-    return docs.select("_key", "text").mapInArrow(
-        describe, "_key struct<doc_id:bigint,text:bigint>, n int, signature bigint, prefix array<bigint>, parts array<int>"
-    )
+            rows = [_size_and_signature(s) for words in hashed_words(batch.column("text"), lower=True) for s in shingle_sets(words)]
+            sizes, signatures = zip(*rows) if rows else ([], [])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_key"), pa.array(sizes, pa.int32()), pa.array(signatures, pa.int64())], ["_key", "n", "signature"]
+            )
 
+    return docs.select("_key", "text").mapInArrow(describe, "_key struct<doc_id:bigint,text:bigint>, n int, signature bigint")
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """The full shingle set of each row of ``docs`` (signature, text)."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Texts whose prefix holds a shingle of another text's prefix, one text for each distinct set.
+
+    ``sets`` is the result of ``described``. Returns signature, n, the full set, how many
+    shingles fall into each part of the hash range (``parts``) and the shared shingles with their places.
+    """
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.xxhash64("_key").alias("_id"), "text")
+    first = sets.where("n > 0").groupBy("signature").agg(F.min("_key").alias("_key"))
+    first = first.select(F.xxhash64("_key").alias("hash"), F.lit(1).cast("long").alias("n"))
+    chosen = context.broadcast(build_tables(first, TABLE_LOG2_BITS, TABLE_PROBES, {"ids": lambda h, n: h})["ids"])
+    frequency = context.broadcast(shingle_counts(docs))
+
+    def ordered(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The set and the prefix, rare shingles first, of each chosen text."""
+        wanted = np.flatnonzero(chosen.value.holds(batch.column("_id").to_numpy().view(np.uint64)))
+        for words in hashed_words(batch.column("text").take(pa.array(wanted)), lower=True):
+            for shingles in shingle_sets(words):
+                if n := len(shingles):
+                    order = np.argsort(frequency.value[shingles >> np.uint64(64 - COUNTERS_LOG2)], kind="stable")
+                    yield shingles, shingles[order[: n - -(-SIMILAR_PERCENT * n // 100) + 1]]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for words in hashed_words(batch.column("text"), lower=True) for s in shingle_sets(words)]
-            yield pa.RecordBatch.from_arrays([batch.column("signature"), pa.array(sets, pa.list_(pa.int64()))], ["signature", "shingles"])
+            prefixes = [np.zeros(0, dtype=np.uint64), *(prefix for _, prefix in ordered(batch))]
+            hashes, n = np.unique(np.concatenate(prefixes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    counted = texts.mapInArrow(count, "hash bigint, n bigint")
+    shared = context.broadcast(build_tables(counted, TABLE_LOG2_BITS, TABLE_PROBES, {"twice": lambda h, n: h[n > 1]})["twice"])
 
-    return docs.select("signature", "text").mapInArrow(gather, "signature bigint, shingles array<bigint>")
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for shingles, prefix in ordered(batch):
+                places = np.flatnonzero(shared.value.holds(prefix))
+                if len(places):
+                    n, signature = _size_and_signature(shingles)
+                    parts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS)
+                    rows.append((signature, n, shingles.view(np.int64), parts, places, prefix[places].view(np.int64)))
+            columns = zip(*rows) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    names = ["signature", "n", "shingles", "parts", "places", "met"]
+    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    schema = "signature bigint, n int, shingles array<bigint>, parts array<int>, places array<int>, met array<bigint>"
+    # A few other copies of a set may slip through the table of chosen texts.
+    return texts.mapInArrow(meet, schema).dropDuplicates(["signature"])
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
@@ -130,9 +159,9 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILAR_PERCENT * (a + b - shared)
 
 
-def _verified(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of signatures whose sets are similar."""
-    small = sizes.select(F.col("signature").alias("_s"), "n", "parts")
+    small = sets.select(F.col("signature").alias("_s"), "n", "parts")
     a = small.select(F.col("_s").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
     b = small.select(F.col("_s").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
     most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
@@ -144,52 +173,47 @@ def _verified(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Size and place filters: what precedes and follows a shared shingle bounds what two sets share."""
-    before = F.least(f"{a}.place", f"{b}.place")
+    """Size and place filters: at the first shingle that two sets share, only what follows can be shared too."""
     after = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return _enough(before + after, F.col(f"{a}.n"), F.col(f"{b}.n"))
+    return _enough(after, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
 
-def _links(docs: DataFrame, described: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of signatures of similar sets: enough to connect every group."""
-    items = described.where("n > 0").groupBy("signature").agg(
-        F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts"), F.first("_key").alias("_key")
-    )
-    items = saved(items)
-    item = F.struct("n", "signature", "place")
-    placed = items.select("signature", "n", F.posexplode("prefix").alias("place", "shingle")).select("shingle", item.alias("x"))
-    common = placed.groupBy("shingle").agg(F.min("x").alias("y"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    met = saved(placed.join(common, "shingle"))
-
-    sizes = saved(items.join(met.select("x.signature").distinct(), "signature").drop("prefix"))
-    sets = saved(_sets(docs.join(sizes.select("_key", "signature"), "_key")))
+    items = saved(candidates(docs, sets))
+    met = items.select("signature", "n", F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
+    met = met.select("shingle", F.struct("n", "signature", "place").alias("x"))
+    # The smaller set of a similar pair has the shingle in the first part of its prefix. Shingles
+    # of a common passage get there only in texts that hold little else, and those are similar.
+    leads = _enough(F.col("x.n") - F.col("x.place"), F.col("x.n"), F.col("x.n"))
+    met = met.withColumn("leads", leads)
+    common = met.groupBy("shingle").agg(F.min(F.when(F.col("leads"), F.col("x"))).alias("y"), F.count(F.lit(1)).alias("_n"))
+    common = common.where("_n > 1 and y is not null").drop("_n")
+    met = saved(met.join(common, "shingle"))
 
     stars = met.where((F.col("x.signature") != F.col("y.signature")) & _may_match("x", "y"))
     stars = stars.select(F.col("x.signature").alias("a"), F.col("y.signature").alias("b")).distinct()
-    linked = saved(_verified(stars, sizes, sets))
+    linked = saved(_verified(stars, items))
 
     # What is left are pairs in different groups that share a shingle of their prefixes.
     groups = components(linked).withColumnRenamed("node", "signature")
-    grouped = met.select("shingle", "x", F.col("x.signature").alias("signature")).join(groups, "signature", "left")
-    grouped = grouped.select("shingle", "x", F.coalesce("component", "signature").alias("group"))
+    grouped = met.select("shingle", "leads", "x", F.col("x.signature").alias("signature")).join(groups, "signature", "left")
+    grouped = grouped.select("shingle", "leads", "x", F.coalesce("component", "signature").alias("group"))
     bridging = grouped.groupBy("shingle").agg(F.min("group").alias("_l"), F.max("group").alias("_h")).where("_l < _h").select("shingle")
     grouped = saved(grouped.join(bridging, "shingle"))
-    sides = grouped.select("shingle", "group").distinct()
-    apart = sides.withColumnRenamed("group", "g").join(sides.withColumnRenamed("group", "h"), "shingle").where("g < h")
-    apart = apart.join(grouped.select("shingle", F.col("group").alias("g"), "x"), ["shingle", "g"]).join(
-        grouped.select("shingle", F.col("group").alias("h"), F.col("x").alias("y")), ["shingle", "h"]
-    )
-    rest = apart.where(_may_match("x", "y")).select(
-        F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b")
-    )
-    return linked.unionByName(_verified(rest.distinct(), sizes, sets))
+    smaller = grouped.where("leads").select("shingle", F.col("group").alias("g"), "x")
+    larger = grouped.select("shingle", F.col("group").alias("h"), F.col("x").alias("y"))
+    apart = smaller.select("shingle", "g").distinct().join(larger.select("shingle", "h").distinct(), "shingle").where("g != h")
+    pairs = apart.join(smaller, ["shingle", "g"]).join(larger, ["shingle", "h"]).where((F.col("x.n") <= F.col("y.n")) & _may_match("x", "y"))
+    rest = pairs.select(F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b"))
+    return linked.unionByName(_verified(rest.distinct(), items))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (_key, text): set size ``n`` and the signature that stands for its group."""
-    described = saved(prefixes(docs))
-    groups = components(_links(docs, described)).withColumnRenamed("node", "signature")
-    found = described.select("_key", "n", "signature").join(groups, "signature", "left")
+    sets = saved(described(docs))
+    groups = components(_links(docs, sets)).withColumnRenamed("node", "signature")
+    found = sets.join(groups, "signature", "left")
     return saved(found.select("_key", "n", F.when(F.col("n") > 0, F.coalesce("component", "signature")).alias("group")))
 
 
