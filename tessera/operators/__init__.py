@@ -11,7 +11,6 @@ from tessera.operators.aggregate import (
     top_k,
     top_k_per_group,
 )
-from tessera.operators.joins import join_small_side
 from tessera.operators.layout import cached, cluster_by, partition_spread, spread_for_cpu
 from tessera.operators.quality import first_problem, split_by_problem
 from tessera.operators.rows import apply_python, bernoulli_sample, with_columns_once
@@ -29,7 +28,6 @@ __all__ = [
     "first_problem",
     "frequency",
     "group_total_on_rows",
-    "join_small_side",
     "partition_spread",
     "percent_of_total",
     "pivot_sum",

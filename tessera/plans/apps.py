@@ -21,7 +21,7 @@ from tessera.functions.catalog_values import (
 )
 from tessera.functions.text import flag, hash_fraction_below, to_double, to_long
 from tessera.operators.aggregate import count_where, sum_or_zero, top_k_per_group
-from tessera.session import table_path
+from tessera.session import new_run, table_path
 from tessera.sources.files import read_csv_text, read_parquet, read_table, write_parquet
 
 APP_CATALOG = "app_catalog"
@@ -204,7 +204,7 @@ def category_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated catalogue, written as a table and read back."""
-    path = table_path(spark, folder, "app_catalog_dedup")
+    path = new_run(table_path(spark, folder, "app_catalog_dedup"))
     write_parquet(dedup_by_reviews(clean_job(spark, folder)), path)
     return read_parquet(spark, path)
 

@@ -14,10 +14,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tessera.functions.text import strip_quotes_and_spaces
 from tessera.operators.aggregate import group_total_on_rows, percent_of_total, pivot_sum, rank_within
-from tessera.operators.joins import join_small_side
 from tessera.operators.layout import cached, cluster_by, partition_spread
 from tessera.operators.quality import split_by_problem
-from tessera.session import ensure_checkpoint_dir, table_path
+from tessera.session import ensure_checkpoint_dir, new_run, table_path
 from tessera.sources.files import read_csv_declared, read_parquet, read_table, write_parquet
 
 CENSUS_ROWS = "census_rows"
@@ -153,12 +152,11 @@ def hood_totals(clean: DataFrame) -> DataFrame:
 def national_men_by_join(detail: DataFrame) -> DataFrame:
     """Every row with a known district and neighbourhood, plus that pair's national men total.
 
-    The totals hold one row per pair; they are counted before the join and broadcast only
-    when small.
+    The totals hold one row per pair; adaptive execution picks the join's strategy by their size.
     """
     keyed = detail.where(F.col("district").isNotNull() & F.col("hood").isNotNull())
     totals = keyed.groupBy("district", "hood").agg(F.sum("national_men").alias("total_national_men"))
-    joined = join_small_side(keyed, totals, ["district", "hood"])
+    joined = keyed.join(totals, ["district", "hood"])
     rest = [c for c in detail.columns if c not in ("district", "hood")]
     return joined.select("district", "hood", *rest, "total_national_men")
 
@@ -246,15 +244,18 @@ def median_age_by_hood(clean: DataFrame) -> DataFrame:
     )
 
 
-def layout_report(detail: DataFrame) -> DataFrame:
-    """Redistribute rows by district and neighbourhood, cache them, and report the spread.
+def layout_report(detail: DataFrame, totals_view: str = "census_hood_totals") -> DataFrame:
+    """Redistribute rows by district and neighbourhood, cache them, and run reports on them.
 
     Returns one row per pair with its row count and the number of partitions holding it,
-    which is 1 for every pair. The report is checkpointed before the cache is released.
+    which is 1 for every pair. The neighbourhood totals come from the same cached rows and are
+    registered as the session view ``totals_view``. Both are checkpointed before the cache is released.
     """
     ensure_checkpoint_dir(detail.sparkSession)
     with cached(cluster_by(detail, ["district", "hood"])) as laid_out:
-        return partition_spread(laid_out, ["district", "hood"]).checkpoint(eager=True)
+        spread = partition_spread(laid_out, ["district", "hood"]).checkpoint(eager=True)
+        hood_totals(laid_out).checkpoint(eager=True).createOrReplaceTempView(totals_view)
+        return spread
 
 
 # ---------------------------------------------------------------------------- jobs
@@ -318,7 +319,7 @@ def bad_rows_job(spark: SparkSession, folder: str, clean_view: str = "census_val
     The rows that pass go on to cleaning: their cleaned form is registered as the session
     view ``clean_view`` for the reports that follow.
     """
-    path = table_path(spark, folder, "census_quarantine")
+    path = new_run(table_path(spark, folder, "census_quarantine"))
     passing, failing = validate_census(read_census(spark, folder))
     write_parquet(failing, path)
     clean_census(passing).createOrReplaceTempView(clean_view)
@@ -337,7 +338,8 @@ def age_bands_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def median_age_job(spark: SparkSession, folder: str) -> DataFrame:
     """Median resident age per district and neighbourhood."""
-    return median_age_by_hood(clean_census(read_census(spark, folder)))
+    # Cleaning fills missing ages with 0, which would count residents of unknown age as newborn.
+    return median_age_by_hood(clean_census(read_census(spark, folder).where(F.col("age").isNotNull())))
 
 
 def foreign_share_job(spark: SparkSession, folder: str) -> DataFrame:

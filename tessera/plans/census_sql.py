@@ -138,7 +138,7 @@ FROM shared"""
 )
 
 MEDIAN_AGE_BY_HOOD = (
-    _WITH_CLEAN
+    _WITH_CLEAN.replace("FROM census_rows", "FROM census_rows WHERE age IS NOT NULL")
     + """, per_age AS (
     SELECT district, hood, age, sum(national_men + national_women + foreign_men + foreign_women) AS n
     FROM clean GROUP BY district, hood, age),

@@ -30,7 +30,7 @@ from tessera.operators.layout import spread_for_cpu
 from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
-from tessera.session import file_signature, path_exists, table_path
+from tessera.session import file_signature, finished_run, new_run, table_path
 from tessera.sources.files import read_table, write_partitioned
 
 ACCESS_LINES = "access_lines"
@@ -98,8 +98,10 @@ def parsed_table_path(spark: SparkSession, folder: str) -> str:
 
 def ensure_parsed_table(spark: SparkSession, folder: str) -> str:
     """Parse and store the raw log unless a complete table for this version exists; return its path."""
-    path = parsed_table_path(spark, folder)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    table = parsed_table_path(spark, folder)
+    path = finished_run(spark, table)
+    if path is None:
+        path = new_run(table)
         write_parsed_table(read_access_lines(spark, folder, ["value", "received_at"]), path)
     return path
 
@@ -399,12 +401,12 @@ def heavy_paths(parsed: DataFrame, k: int = 20, error: float = 0.0005) -> DataFr
 
 
 def parse_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the raw log, store it as Parquet (replacing earlier output) and read it back.
+    """Parse the raw log, store it as Parquet and read it back.
 
     The stored table is the one the reports read; it also keeps ``received_at`` and, for
     lines that do not follow the grammar, the raw line.
     """
-    path = parsed_table_path(spark, folder)
+    path = new_run(parsed_table_path(spark, folder))
     write_parsed_table(read_access_lines(spark, folder, ["value", "received_at"]), path)
     return read_parsed_table(spark, path)["all"].select(*ACCESS_LOG_FIELDS)
 

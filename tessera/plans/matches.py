@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import digits_only, labeled, to_double
 from tessera.operators.aggregate import count_where, top_k
 from tessera.operators.quality import split_by_problem
-from tessera.session import table_path
+from tessera.session import new_run, table_path
 from tessera.sources.files import read_lines, read_parquet, read_table, split_delimited, write_parquet
 
 MATCH_LINES = "match_lines"
@@ -63,7 +63,7 @@ def seasons_played(matches: DataFrame, teams: Sequence[str] = TEAMS) -> DataFram
 
     One pass: a conditional distinct count per team, then one row per team.
     """
-    counts = matches.agg(
+    counts = matches.where(F.col("home_team").isin(list(teams))).agg(
         *[
             F.count_distinct(F.when(F.col("home_team") == F.lit(t), F.col("season"))).alias(f"_n{i}")
             for i, t in enumerate(teams)
@@ -212,7 +212,7 @@ def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of lines that cannot give a valid match, written as a table and read back."""
-    path = table_path(spark, folder, "match_quarantine")
+    path = new_run(table_path(spark, folder, "match_quarantine"))
     _, failing = match_problems(read_match_lines(spark, folder))
     write_parquet(failing, path)
     return read_parquet(spark, path)

@@ -111,7 +111,7 @@ def host_profiles(parsed: DataFrame) -> DataFrame:
         sum_or_zero(to_long("size")).alias("bytes"),
         F.count_distinct("path").alias("paths"),
         count_where(status.startswith("4") | status.startswith("5")).alias("errors"),
-        F.count_distinct(F.date_trunc("hour", "event_time")).alias("active_hours"),
+        F.approx_count_distinct(F.date_trunc("hour", "event_time"), 0.02).alias("active_hours"),
     )
     return stats.select(
         "host",

@@ -17,6 +17,9 @@ GLOBAL_VIEW = "people_everywhere"
 
 log = logging.getLogger(__name__)
 
+# Session setting that remembers that the session view is this job's own.
+VIEW_MADE = "tessera.people.view_made"
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -89,9 +92,13 @@ def publish_people(
 def catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the person table of ``folder`` and return the application-wide view's rows.
 
-    A rerun in the same session first drops the two views it made before.
+    A rerun in the same session first drops the session view it made before. A view of that
+    name that someone else made stays, and the job fails.
     """
-    spark.catalog.dropTempView(SESSION_VIEW)
-    spark.catalog.dropGlobalTempView(GLOBAL_VIEW)
+    if spark.conf.get(VIEW_MADE, None) == "true":
+        spark.catalog.dropTempView(SESSION_VIEW)
+        spark.conf.unset(VIEW_MADE)
     location = f"{checkpoint_root(spark)}/tessera/catalog/{spark.sparkContext.applicationId}/{DATABASE}.db"
-    return publish_people(spark, read_table(spark, folder, PEOPLE), location=location)
+    published = publish_people(spark, read_table(spark, folder, PEOPLE), location=location)
+    spark.conf.set(VIEW_MADE, "true")
+    return published

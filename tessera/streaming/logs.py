@@ -6,11 +6,10 @@ same checkpoint continues where it stopped, without losing or repeating rows.
 
 Sinks:
 
-* append-only results (parsed lines, deduplicated lines) use the Parquet file sink, whose
-  commit log makes every micro-batch land exactly once;
-* running aggregates use an update log: each micro-batch writes the rows it changed into its
-  own ``batch_id`` partition (rewritten whole if the batch is retried), and readers take the
-  latest row per key. The log is small because only changed keys are written.
+* parsed lines use the Parquet file sink, whose commit log makes every micro-batch land exactly once;
+* the other results are written per micro-batch into a ``batch_id`` partition of its own,
+  which a retried batch rewrites whole. Readers take the latest row per key of running
+  counts and add up hourly counts.
 """
 
 from __future__ import annotations
@@ -25,9 +24,12 @@ from tessera.functions.access_log import ACCESS_LOG_FIELDS, event_time_utc, stat
 from tessera.functions.text import to_long
 from tessera.operators.rows import with_columns_once
 from tessera.plans.logs import ACCESS_LINES, parse_access_log, parsed_only
-from tessera.session import file_signature, path_exists, table_path
+from tessera.session import file_signature, is_folder, path_exists, table_path
 
 RAW_SCHEMA = "value string, received_at timestamp_ntz"
+DEDUP_SCHEMA = f"{RAW_SCHEMA}, day string, batch_id bigint"
+# Input files that one micro-batch takes at most, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 200
 
 
 def _epoch() -> Column:
@@ -138,34 +140,13 @@ def start_status_counts(lines: DataFrame, changes: str, checkpoint: str, availab
     return writer.start()
 
 
-def hourly_window_counts(
-    events: DataFrame, lateness_hours: int = 6, skew_margin_hours: int = 24
-) -> DataFrame:
-    """Requests per UTC hour window and status class, counting a row only if it arrived in time.
-
-    A row counts when ``received_at`` is at most its window's end plus ``lateness_hours``;
-    that rule is applied to each row, so the result does not depend on how rows are grouped
-    into micro-batches. The watermark on arrival only lets Spark drop the state of windows
-    that can no longer change; its delay adds a margin for request clocks that run ahead of
-    the collector's.
-    """
-    timed = events.where(F.col("event_time").isNotNull()).select(
-        to_instant("event_time").alias("_event"),
-        status_class("status_code").alias("status_class"),
-    )
-    window = F.window("_event", "1 hour")
-    delay = lateness_hours + 1 + skew_margin_hours
-    counted = (
-        timed.withWatermark("_event", f"{delay} hours")
-        .groupBy(window.alias("_w"), "status_class")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
-    return counted.select(
-        to_wall("_w.start").alias("window_start"),
-        to_wall("_w.end").alias("window_end"),
-        "status_class",
-        "requests",
-    )
+def hourly_window_counts(events: DataFrame) -> DataFrame:
+    """Requests per UTC hour window and status class."""
+    start = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")
+    counted = events.select(start, status_class("status_code").alias("status_class")).groupBy("window_start", "status_class")
+    counts = counted.agg(F.count(F.lit(1)).alias("requests"))
+    end = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
+    return counts.select("window_start", end.alias("window_end"), "status_class", "requests")
 
 
 def in_time(events: DataFrame, lateness_hours: int = 6) -> DataFrame:
@@ -176,42 +157,60 @@ def in_time(events: DataFrame, lateness_hours: int = 6) -> DataFrame:
 
 
 def start_hourly_windows(
-    lines: DataFrame, changes: str, checkpoint: str, lateness_hours: int = 6, available_now: bool = True
+    lines: DataFrame, counts: str, checkpoint: str, lateness_hours: int = 6, available_now: bool = True
 ) -> StreamingQuery:
-    """Stream per-hour, per-status-class request counts with the fixed lateness rule."""
+    """Stream per-hour, per-status-class request counts with the fixed lateness rule.
+
+    Whether a row is in time depends on that row alone, so each micro-batch is counted by itself
+    and ``summed_windows`` adds the batches up. No state is kept that a wrong clock could close early.
+    """
     parsed = parsed_only(parse_access_log(lines, keep=["received_at"]))
     timed = with_columns_once(parsed, {"event_time": event_time_utc("log_date", "log_time", "tz")})
-    events = timed.select("status_code", "event_time", "received_at")
-    timely = in_time(events.where(F.col("event_time").isNotNull()), lateness_hours)
-    counts = hourly_window_counts(timely, lateness_hours)
+    timely = in_time(timed.where(F.col("event_time").isNotNull()), lateness_hours)
+    write = _write_changes(counts)
     writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_changes(changes))
+        timely.select("status_code", "event_time")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write(hourly_window_counts(batch), batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def start_dedup_store(
-    lines: DataFrame, table: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True
-) -> StreamingQuery:
-    """Store each distinct (value, received_at) once, dropping re-delivered copies.
+def summed_windows(spark: SparkSession, counts: str) -> DataFrame:
+    """The hourly counts of all micro-batches written so far."""
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, status_class string, requests bigint, batch_id bigint"
+    stored = _stored(spark, counts, schema)
+    return stored.groupBy("window_start", "window_end", "status_class").agg(F.sum("requests").alias("requests"))
+
+
+def start_dedup_store(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store each distinct (value, received_at) once, dropping re-delivered copies however late they come.
 
-    Copies share ``received_at``, so deduplication state can be dropped once arrivals have
-    moved ``delay`` past it; the state lives in the checkpoint, so a copy arriving after a
-    restart is still recognised.
+    Copies share ``received_at``, so each micro-batch is compared only with the stored rows of the
+    days it holds. A retried batch replaces what it wrote before.
     """
-    keyed = lines.select("value", "received_at", to_instant("received_at").alias("_arrival"))
-    unique = keyed.withWatermark("_arrival", delay).dropDuplicates(["value", "received_at", "_arrival"])
-    writer = (
-        unique.select("value", "received_at")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+        fresh = batch.select("value", "received_at", day.alias("day")).distinct()
+        spark = batch.sparkSession
+        if path_exists(spark, table):
+            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            stored = _stored(spark, table, DEDUP_SCHEMA).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+            same = [fresh[c].eqNullSafe(stored[c]) for c in ("day", "value", "received_at")]
+            fresh = fresh.join(stored, same, "left_anti")
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(table)
+        )
+
+    writer = lines.select("value", "received_at").writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table)
+    return writer.start()
 
 
 def start_closed_sessions(
@@ -258,12 +257,17 @@ def start_closed_sessions(
 
 
 def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_file_stream(spark, table_files(folder, ACCESS_LINES))
+    return read_file_stream(spark, table_files(folder, ACCESS_LINES), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _state_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """Output and checkpoint folder of a job over ``folder``'s log file, one per version of the file."""
-    version = file_signature(spark, f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet")
+    """Output and checkpoint folder of a job over ``folder``'s log.
+
+    A log that is a folder of files keeps one state as files arrive; a log that is a single
+    file starts anew when the file is replaced.
+    """
+    source = f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet"
+    version = "files" if is_folder(spark, source) else file_signature(spark, source)
     return table_path(spark, folder, f"stream/{name}/{version}")
 
 
@@ -285,15 +289,12 @@ def status_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request windows per status class after catching up with the stream."""
     base = _state_folder(spark, folder, "stream_hourly_windows")
-    run_available(start_hourly_windows(_raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
-    schema = "window_start timestamp_ntz, status_class string, window_end timestamp_ntz, requests bigint"
-    return latest_rows(
-        spark, f"{base}/changes", ["window_start", "status_class"], ["window_end", "requests"], schema
-    ).select("window_start", "window_end", "status_class", "requests")
+    run_available(start_hourly_windows(_raw_stream(spark, folder), f"{base}/counts", f"{base}/checkpoint"))
+    return summed_windows(spark, f"{base}/counts").select("window_start", "window_end", "status_class", "requests")
 
 
 def dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated raw log after catching up with the stream."""
     base = _state_folder(spark, folder, "stream_dedup_log")
     run_available(start_dedup_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
-    return _stored(spark, f"{base}/table", RAW_SCHEMA)
+    return _stored(spark, f"{base}/table", DEDUP_SCHEMA).select("value", "received_at")

@@ -12,7 +12,6 @@ from tessera.operators import (
     approx_top_items,
     cluster_by,
     first_problem,
-    join_small_side,
     partition_spread,
     percent_of_total,
     pivot_sum,
@@ -78,16 +77,6 @@ def test_sessions_match_a_sequential_scan(spark):
         assert sorted(tuple(r) for r in got.collect()) == expected
 
 
-def test_small_side_join_broadcasts_or_shuffles_with_same_rows(spark):
-    large = spark.range(1000).select((F.col("id") % 10).alias("k"), F.col("id").alias("v"))
-    small = large.groupBy("k").agg(F.sum("v").alias("total"))
-    broadcast = join_small_side(large, small, ["k"], max_broadcast_rows=100)
-    shuffled = join_small_side(large, small, ["k"], max_broadcast_rows=5)
-    assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
-    assert broadcast.count() == 1000
-
-
 def test_pivot_and_shares(spark):
     rows = [(0, "A", 23), (0, "B", 100), (0, "C", 37), (1, "A", 5), (2, "A", 0), (2, "B", 0), (2, "C", 0)]
     df = spark.createDataFrame(rows, "age int, d string, n int")

@@ -19,6 +19,7 @@ from tessera.streaming.logs import (
     start_hourly_windows,
     start_parsed_store,
     start_status_counts,
+    summed_windows,
 )
 
 T0 = dt.datetime(2025, 7, 13, 14, 0, 5)
@@ -86,7 +87,7 @@ def test_hourly_windows_drop_late_rows(spark, tmp_path, zone):
         out = _run_twice(spark, tmp_path, start_hourly_windows)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    got = latest_rows(spark, out, ["window_start", "status_class"], ["requests"]).collect()
+    got = summed_windows(spark, out).collect()
     got = sorted((r.window_start, r.status_class, r.requests) for r in got)
     two_pm, three_pm = dt.datetime(2025, 7, 13, 14), dt.datetime(2025, 7, 13, 15)
     # Line d arrives 8 hours after its window opened (window end + 7 h) and is dropped.
@@ -128,3 +129,19 @@ def test_stream_jobs_on_an_empty_log_return_empty_tables(spark, tmp_path):
     )
     for job in jobs:
         assert job(spark, folder).count() == 0
+
+
+def test_late_new_rows_are_stored_and_a_future_clock_closes_nothing(spark, tmp_path):
+    # Made-up batches: the first holds a line dated ten years ahead, the second new rows received earlier.
+    ahead = 'z - - [13/Jul/2035:10:00:01 -0400] "GET /p HTTP/1.0" 200 1'
+    first = [(_line("a", 10, 200), T0), (ahead, T0)]
+    second = [(_line("b", 10, 200), T0 - dt.timedelta(hours=3)), (_line("a", 10, 200), T0), (_line("c", 10, 200), T0), (None, None)]
+    incoming = str(tmp_path / "in")
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch={i}")
+        run_available(start_dedup_store(read_file_stream(spark, incoming), str(tmp_path / "t"), str(tmp_path / "c1")))
+        run_available(start_hourly_windows(read_file_stream(spark, incoming), str(tmp_path / "w"), str(tmp_path / "c2")))
+    stored = [(r.value, r.received_at) for r in spark.read.parquet(str(tmp_path / "t")).collect()]
+    assert len(stored) == 5 and set(stored) == set(first + second)
+    windows = {r.window_start.year: r.requests for r in summed_windows(spark, str(tmp_path / "w")).collect()}
+    assert windows == {2025: 4, 2035: 1}
