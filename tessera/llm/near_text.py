@@ -181,15 +181,17 @@ def _may_match(a: str, b: str) -> Column:
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of signatures of similar sets: enough to connect every group."""
     items = saved(candidates(docs, sets))
-    met = items.select("signature", "n", F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
-    met = met.select("shingle", F.struct("n", "signature", "place").alias("x"))
+    met = items.select("signature", "n", F.size("met").alias("common"), F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
+    met = met.select("shingle", F.struct("n", "signature", "place").alias("x"), F.struct(-F.col("common"), "n", "signature").alias("rank"))
     # The smaller set of a similar pair has the shingle in the first part of its prefix. Shingles
     # of a common passage get there only in texts that hold little else, and those are similar.
     leads = _enough(F.col("x.n") - F.col("x.place"), F.col("x.n"), F.col("x.n"))
     met = met.withColumn("leads", leads)
-    common = met.groupBy("shingle").agg(F.min(F.when(F.col("leads"), F.col("x"))).alias("y"), F.count(F.lit(1)).alias("_n"))
+    # Among edited copies the original shares the most shingles, and it is similar to all of them.
+    centre = F.min_by("x", F.when(F.col("leads"), F.col("rank")))
+    common = met.groupBy("shingle").agg(centre.alias("y"), F.count(F.lit(1)).alias("_n"))
     common = common.where("_n > 1 and y is not null").drop("_n")
-    met = saved(met.join(common, "shingle"))
+    met = saved(met.drop("rank").join(common, "shingle"))
 
     stars = met.where((F.col("x.signature") != F.col("y.signature")) & _may_match("x", "y"))
     stars = stars.select(F.col("x.signature").alias("a"), F.col("y.signature").alias("b")).distinct()
