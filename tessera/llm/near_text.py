@@ -107,6 +107,8 @@ def described(docs: DataFrame) -> DataFrame:
 def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Texts whose prefix holds a shingle of another text's prefix, one text for each distinct set.
 
+    Repeated rows come more than once, and so may a copy now and then.
+
     ``sets`` is the result of ``described``. Returns signature, n, the full set, how many
     shingles fall into each part of the hash range (``parts``) and the shared shingles with their places.
     """
@@ -150,8 +152,7 @@ def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     names = ["signature", "n", "shingles", "parts", "places", "met"]
     types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
     schema = "signature bigint, n int, shingles array<bigint>, parts array<int>, places array<int>, met array<bigint>"
-    # A few other copies of a set may slip through the table of chosen texts.
-    return texts.mapInArrow(meet, schema).dropDuplicates(["signature"])
+    return texts.mapInArrow(meet, schema)
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
@@ -159,8 +160,23 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILAR_PERCENT * (a + b - shared)
 
 
+def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` that ``pairs`` need, once each; the large sets of the others never move."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("hash"), F.lit(1).cast("long").alias("n"))
+    table = build_tables(needed, TABLE_LOG2_BITS, TABLE_PROBES, {"needed": lambda h, n: h})["needed"]
+    shared = pairs.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.holds(batch.column("signature").to_numpy().view(np.uint64))))
+
+    return saved(sets.mapInArrow(choose, sets.schema).dropDuplicates(["signature"]))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of signatures whose sets are similar."""
+    pairs = saved(pairs)
+    sets = _sets_of(pairs, sets.select("signature", "n", "parts", "shingles"))
     small = sets.select(F.col("signature").alias("_s"), "n", "parts")
     a = small.select(F.col("_s").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
     b = small.select(F.col("_s").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
@@ -183,6 +199,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     items = saved(candidates(docs, sets))
     met = items.select("signature", "n", F.size("met").alias("common"), F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
     met = met.select("shingle", F.struct("n", "signature", "place").alias("x"), F.struct(-F.col("common"), "n", "signature").alias("rank"))
+    met = met.distinct()
     # The smaller set of a similar pair has the shingle in the first part of its prefix. Shingles
     # of a common passage get there only in texts that hold little else, and those are similar.
     leads = _enough(F.col("x.n") - F.col("x.place"), F.col("x.n"), F.col("x.n"))
