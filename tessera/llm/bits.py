@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,29 +43,30 @@ def build_tables(
 ) -> dict[str, BitTable]:
     """One table for each entry of ``choose`` from ``hashes`` (hash bigint, n bigint).
 
-    ``choose[name](values, counts)`` picks from the distinct hashes of a segment those that the
-    table holds. Only the finished segments reach the driver, ``2**log2_bits / 8`` bytes in
+    ``choose[name](values, counts)`` picks from some of the distinct hashes those that the table
+    holds. Only the finished segments reach the driver, ``2**log2_bits / 8`` bytes in
     all for each table.
     """
     names = list(choose)
     base = log2_bits - SEGMENT_BITS
-    summed = hashes.groupBy("hash").agg(F.sum("n").alias("n"))
-    segment = F.shiftrightunsigned("hash", 64 - base).cast("int")
+    # Dealt out by segment, rows meet their equals without moving again.
+    dealt = hashes.select("hash", "n", F.shiftrightunsigned("hash", 64 - base).cast("int").alias("segment")).repartition("segment")
+    summed = dealt.groupBy("segment", "hash").agg(F.sum("n").alias("n"))
 
-    def build(batch: pa.Table) -> pa.Table:
-        values = batch.column("hash").to_numpy().view(np.uint64)
-        counts = batch.column("n").to_numpy()
-        out = []
-        for name in names:
-            bits = np.zeros(1 << SEGMENT_BITS, dtype=bool)
-            kept = choose[name](values, counts)
-            for probe in range(probes):
-                bits[(BitTable.positions(kept, log2_bits, probe) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)] = True
-            out.append(pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()))
-        return pa.Table.from_arrays([batch.column("segment").slice(0, 1), *out], ["segment", *names])
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = {name: np.zeros(1 << SEGMENT_BITS, dtype=bool) for name in names}
+        for batch in batches:
+            segment = batch.column("segment").slice(0, 1)
+            values, counts = batch.column("hash").to_numpy().view(np.uint64), batch.column("n").to_numpy()
+            for name in names:
+                kept = choose[name](values, counts)
+                for probe in range(probes):
+                    bits[name][(BitTable.positions(kept, log2_bits, probe) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)] = True
+        packed = [pa.array([np.packbits(bits[name], bitorder="little").tobytes()], pa.binary()) for name in names]
+        yield pa.RecordBatch.from_arrays([segment, *packed], ["segment", *names])
 
     schema = "segment int, " + ", ".join(f"`{n}` binary" for n in names)
-    built = summed.withColumn("segment", segment).groupBy("segment").applyInArrow(build, schema)
+    built = summed.groupBy("segment").applyInArrow(build, schema)
     tables = {n: np.zeros((1 << log2_bits) // 8, dtype=np.uint8) for n in names}
     size = (1 << SEGMENT_BITS) // 8
     for row in built.toLocalIterator():

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bits import build_tables
+from tessera.llm.bits import BitTable, build_tables
 from tessera.llm.common import documents, saved
 from tessera.llm.components import components
 from tessera.llm.hashing import Words, hashed_words, mixed
@@ -104,33 +104,45 @@ def described(docs: DataFrame) -> DataFrame:
     return docs.select("_key", "text").mapInArrow(describe, "_key struct<doc_id:bigint,text:bigint>, n int, signature bigint")
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("_key").alias("_id"), "text")
+
+
+def _chosen_sets(batch: pa.RecordBatch, chosen: BitTable) -> Iterator[tuple[int, np.ndarray]]:
+    """The id and the set of each text with words in ``batch`` (_id, text) whose id the table holds."""
+    wanted = pa.array(np.flatnonzero(chosen.holds(batch.column("_id").to_numpy().view(np.uint64))))
+    ids = iter(batch.column("_id").take(wanted).to_pylist())
+    for words in hashed_words(batch.column("text").take(wanted), lower=True):
+        for shingles in shingle_sets(words):
+            key = next(ids)
+            if len(shingles):
+                yield key, shingles
+
+
 def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Texts whose prefix holds a shingle of another text's prefix, one text for each distinct set.
 
-    Repeated rows come more than once, and so may a copy now and then.
-
-    ``sets`` is the result of ``described``. Returns signature, n, the full set, how many
-    shingles fall into each part of the hash range (``parts``) and the shared shingles with their places.
+    ``sets`` is the result of ``described``. Returns signature, the text's ``id``, n, how many
+    shingles fall into each part of the hash range (``parts``) and the shared shingles with their
+    places. The sets themselves are made anew for the few texts that are compared in full.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.xxhash64("_key").alias("_id"), "text")
+    texts = _identified(docs)
     first = sets.where("n > 0").groupBy("signature").agg(F.min("_key").alias("_key"))
     first = first.select(F.xxhash64("_key").alias("hash"), F.lit(1).cast("long").alias("n"))
     chosen = context.broadcast(build_tables(first, TABLE_LOG2_BITS, TABLE_PROBES, {"ids": lambda h, n: h})["ids"])
     frequency = context.broadcast(shingle_counts(docs))
 
-    def ordered(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The set and the prefix, rare shingles first, of each chosen text."""
-        wanted = np.flatnonzero(chosen.value.holds(batch.column("_id").to_numpy().view(np.uint64)))
-        for words in hashed_words(batch.column("text").take(pa.array(wanted)), lower=True):
-            for shingles in shingle_sets(words):
-                if n := len(shingles):
-                    order = np.argsort(frequency.value[shingles >> np.uint64(64 - COUNTERS_LOG2)], kind="stable")
-                    yield shingles, shingles[order[: n - -(-SIMILAR_PERCENT * n // 100) + 1]]
+    def ordered(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The id, the set and the prefix, rare shingles first, of each chosen text."""
+        for key, shingles in _chosen_sets(batch, chosen.value):
+            n = len(shingles)
+            order = np.argsort(frequency.value[shingles >> np.uint64(64 - COUNTERS_LOG2)], kind="stable")
+            yield key, shingles, shingles[order[: n - -(-SIMILAR_PERCENT * n // 100) + 1]]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = [np.zeros(0, dtype=np.uint64), *(prefix for _, prefix in ordered(batch))]
+            prefixes = [np.zeros(0, dtype=np.uint64), *(prefix for _, _, prefix in ordered(batch))]
             hashes, n = np.unique(np.concatenate(prefixes), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
@@ -140,19 +152,20 @@ def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for shingles, prefix in ordered(batch):
+            for key, shingles, prefix in ordered(batch):
                 places = np.flatnonzero(shared.value.holds(prefix))
                 if len(places):
                     n, signature = _size_and_signature(shingles)
                     parts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS)
-                    rows.append((signature, n, shingles.view(np.int64), parts, places, prefix[places].view(np.int64)))
+                    rows.append((signature, key, n, parts, places, prefix[places].view(np.int64)))
             columns = zip(*rows) if rows else [[]] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["signature", "n", "shingles", "parts", "places", "met"]
-    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
-    schema = "signature bigint, n int, shingles array<bigint>, parts array<int>, places array<int>, met array<bigint>"
-    return texts.mapInArrow(meet, schema)
+    names = ["signature", "id", "n", "parts", "places", "met"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    schema = "signature bigint, id bigint, n int, parts array<int>, places array<int>, met array<bigint>"
+    # Repeated rows come more than once, and so may a copy now and then.
+    return texts.mapInArrow(meet, schema).dropDuplicates(["signature"])
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
@@ -160,28 +173,33 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILAR_PERCENT * (a + b - shared)
 
 
-def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``sets`` that ``pairs`` need, once each; the large sets of the others never move."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("hash"), F.lit(1).cast("long").alias("n"))
+def _sets_of(pairs: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
+    """``signature`` and ``shingles`` of the texts in ``pairs``, once each; the sets of others never move."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct().join(items, "signature")
+    needed = needed.select(F.col("id").alias("hash"), F.lit(1).cast("long").alias("n"))
     table = build_tables(needed, TABLE_LOG2_BITS, TABLE_PROBES, {"needed": lambda h, n: h})["needed"]
-    shared = pairs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value.holds(batch.column("signature").to_numpy().view(np.uint64))))
+            rows = [(_size_and_signature(s)[1], s.view(np.int64)) for _, s in _chosen_sets(batch, shared.value)]
+            columns = zip(*rows) if rows else ([], [])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.list_(pa.int64())])], ["signature", "shingles"]
+            )
 
-    return saved(sets.mapInArrow(choose, sets.schema).dropDuplicates(["signature"]))
+    found = _identified(docs).mapInArrow(sets, "signature bigint, shingles array<bigint>")
+    return saved(found.dropDuplicates(["signature"]))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of signatures whose sets are similar."""
-    pairs = saved(pairs)
-    sets = _sets_of(pairs, sets.select("signature", "n", "parts", "shingles"))
-    small = sets.select(F.col("signature").alias("_s"), "n", "parts")
-    a = small.select(F.col("_s").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
-    b = small.select(F.col("_s").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
+    a = items.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
+    b = items.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
     most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
-    likely = pairs.join(a, "a").join(b, "b").where(_enough(most, F.col("n_a"), F.col("n_b"))).drop("parts_a", "parts_b")
+    likely = pairs.join(a, "a").join(b, "b").where(_enough(most, F.col("n_a"), F.col("n_b")))
+    likely = saved(likely.select("a", "b", "n_a", "n_b"))
+    sets = _sets_of(likely, items, docs)
     full = likely.join(sets.select(F.col("signature").alias("a"), F.col("shingles").alias("s_a")), "a").join(
         sets.select(F.col("signature").alias("b"), F.col("shingles").alias("s_b")), "b"
     )
@@ -199,7 +217,6 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     items = saved(candidates(docs, sets))
     met = items.select("signature", "n", F.size("met").alias("common"), F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
     met = met.select("shingle", F.struct("n", "signature", "place").alias("x"), F.struct(-F.col("common"), "n", "signature").alias("rank"))
-    met = met.distinct()
     # The smaller set of a similar pair has the shingle in the first part of its prefix. Shingles
     # of a common passage get there only in texts that hold little else, and those are similar.
     leads = _enough(F.col("x.n") - F.col("x.place"), F.col("x.n"), F.col("x.n"))
@@ -212,7 +229,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     stars = met.where((F.col("x.signature") != F.col("y.signature")) & _may_match("x", "y"))
     stars = stars.select(F.col("x.signature").alias("a"), F.col("y.signature").alias("b")).distinct()
-    linked = saved(_verified(stars, items))
+    linked = saved(_verified(stars, items, docs))
 
     # What is left are pairs in different groups that share a shingle of their prefixes.
     groups = components(linked).withColumnRenamed("node", "signature")
@@ -225,7 +242,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     apart = smaller.select("shingle", "g").distinct().join(larger.select("shingle", "h").distinct(), "shingle").where("g != h")
     pairs = apart.join(smaller, ["shingle", "g"]).join(larger, ["shingle", "h"]).where((F.col("x.n") <= F.col("y.n")) & _may_match("x", "y"))
     rest = pairs.select(F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b"))
-    return linked.unionByName(_verified(rest.distinct(), items))
+    return linked.unionByName(_verified(rest.distinct(), items, docs))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
