@@ -17,7 +17,9 @@ from tessera.session import build_session
 
 MODULES = {
     "logs": "tessera.plans.logs",
+    "referrals": "tessera.plans.referrals",
     "census": "tessera.plans.census",
+    "editions": "tessera.plans.editions",
     "apps": "tessera.plans.apps",
     "matches": "tessera.plans.matches",
     "episodes": "tessera.plans.episodes",

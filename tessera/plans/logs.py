@@ -356,6 +356,20 @@ def new_hosts_per_day(parsed: DataFrame) -> DataFrame:
     return first.groupBy("log_day").agg(F.count(F.lit(1)).alias("new_hosts"))
 
 
+def host_retention(parsed: DataFrame) -> DataFrame:
+    """How many of the hosts first seen in a week return a given number of weeks later.
+
+    Weeks begin on Monday. The windows run over one row per host and active week, then over the result.
+    """
+    week = F.date_sub("log_day", F.weekday("log_day"))
+    active = _dated(parsed).select("host", week.alias("week")).distinct()
+    since = active.withColumn("first_week", F.min("week").over(Window.partitionBy("host")))
+    later = F.expr("datediff(week, first_week) div 7").cast("int")
+    returned = since.groupBy("first_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("hosts"))
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("hosts"))).over(Window.partitionBy("first_week"))
+    return returned.withColumn("share", F.col("hosts") / everyone)
+
+
 def approx_hosts_per_day(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct hosts per log day (HyperLogLog sketch, under 1% standard error)."""
     return parsed_only(parsed).groupBy("log_date").agg(approx_distinct("host", relative_error).alias("approx_hosts"))
@@ -534,6 +548,11 @@ def new_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
     return new_hosts_per_day(parsed_log(spark, folder, ["host", "log_date"]))
 
 
+def host_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that come back in later weeks."""
+    return host_retention(parsed_log(spark, folder, ["host", "log_date"]))
+
+
 def approx_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct hosts per day."""
     return approx_hosts_per_day(parsed_log(spark, folder, ["host", "log_date"]))

@@ -30,7 +30,8 @@ _LOG_DAY = f"""try_strptime(
 
 _DIGITS_SIZE = "CASE WHEN regexp_full_match(size, '[0-9]+') THEN TRY_CAST(size AS BIGINT) END"
 
-_EVENT_TIME = f"""(try_strptime(
+# The UTC time that a line's date, time and offset stand for.
+EVENT_TIME_OF_FIELDS = f"""(try_strptime(
     substr(log_date, 8, 4) || '-' || lpad(CAST(list_position([{_MONTHS}], substr(log_date, 4, 3)) AS VARCHAR), 2, '0')
         || '-' || substr(log_date, 1, 2) || ' ' || log_time,
     '%Y-%m-%d %H:%M:%S')
@@ -83,7 +84,7 @@ FROM access_lines GROUP BY value, received_at HAVING count(*) >= 2
 
 EVENT_TIMES = (
     _WITH_PARSED
-    + f"""SELECT host, path, status_code, size, CAST({_EVENT_TIME} AS TIMESTAMP) AS event_time, received_at
+    + f"""SELECT host, path, status_code, size, CAST({EVENT_TIME_OF_FIELDS} AS TIMESTAMP) AS event_time, received_at
 FROM ok"""
 )
 
@@ -242,3 +243,16 @@ exits AS (SELECT exit AS path, count(*) AS exits FROM sessions GROUP BY exit)
 SELECT coalesce(entries.path, exits.path) AS path, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits
 FROM entries FULL JOIN exits ON entries.path = exits.path"""
 )
+
+HOST_RETENTION = (
+    _WITH_PARSED
+    + f""", active AS (
+    SELECT DISTINCT host, CAST(date_trunc('week', log_day) AS DATE) AS week
+    FROM (SELECT host, {_LOG_DAY} AS log_day FROM ok) WHERE log_day IS NOT NULL),
+firsts AS (SELECT host, min(week) AS first_week FROM active GROUP BY host),
+returned AS (
+    SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS hosts
+    FROM active JOIN firsts USING (host) GROUP BY ALL)
+SELECT r.*, r.hosts / z.hosts AS share
+FROM returned r JOIN returned z ON z.first_week = r.first_week AND z.weeks_later = 0"""
+)

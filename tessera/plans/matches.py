@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,6 +175,47 @@ def head_to_head(valid: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- jobs
 
 
+def team_strength(valid: DataFrame) -> DataFrame:
+    """Per season: the strength of every team and the home advantage, in goals.
+
+    They explain the goal differences best by least squares, with a penalty on the squared
+    strengths that keeps the answer unique. Matches are added up per pair of teams first, so a season's
+    equations grow with its teams only.
+    """
+    difference = F.col("home_goals").cast("double") - F.col("away_goals").cast("double")
+    pairs = valid.groupBy("season", "home_team", "away_team").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(difference).alias("difference")
+    )
+    return pairs.groupBy("season").applyInPandas(
+        _season_strength, "season string, team string, matches bigint, strength double, home_advantage double"
+    )
+
+
+def _season_strength(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Solve the normal equations of one season; the last unknown is the home advantage."""
+    teams, number = np.unique(np.concatenate([pairs["home_team"], pairs["away_team"]]).astype(str), return_inverse=True)
+    home, away = number[: len(pairs)], number[len(pairs) :]
+    sides = np.zeros((len(pairs), len(teams) + 1))
+    rows = np.arange(len(pairs))
+    sides[rows, home] += 1
+    sides[rows, away] -= 1
+    sides[:, -1] = 1
+    n = pairs["n"].to_numpy()
+    penalty = np.diag([1.0] * len(teams) + [0.0])
+    solved = np.linalg.solve(sides.T @ (sides * n[:, None]) + penalty, sides.T @ pairs["difference"].to_numpy())
+    apart = home != away
+    matches = np.bincount(home, n, len(teams)) + np.bincount(away[apart], n[apart], len(teams))
+    return pd.DataFrame(
+        {
+            "season": pairs["season"].iloc[0],
+            "team": teams,
+            "matches": matches.astype(np.int64),
+            "strength": solved[:-1],
+            "home_advantage": solved[-1],
+        }
+    )
+
+
 def load_job(spark: SparkSession, folder: str, view: str = "matches") -> DataFrame:
     """The nine-column match table, registered as a session view for SQL."""
     matches = load_matches(read_match_lines(spark, folder))
@@ -205,6 +248,11 @@ def outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     return season_outcomes(valid_matches(load_matches(read_match_lines(spark, folder))))
 
 
+def team_strength_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Team strengths and home advantage per season."""
+    return team_strength(valid_matches(load_matches(read_match_lines(spark, folder))))
+
+
 def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
     """Head-to-head records per season."""
     return head_to_head(valid_matches(load_matches(read_match_lines(spark, folder))))

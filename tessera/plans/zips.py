@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import count_where, rank_within, top_k
 from tessera.sources.files import read_json_lines, read_table
 
 ZIP_CODES = "zip_codes"
+EARTH_RADIUS_KM = 6371.0
 
 # Postal codes above a population, in SQL over a registered view.
 POPULOUS_QUERY = "SELECT * FROM IDENTIFIER(:view) WHERE pop > :above"
@@ -35,6 +36,35 @@ def populous_sql(zips: DataFrame, above: int = 10_000, view: str = "zips") -> Da
     return zips.sparkSession.sql(POPULOUS_QUERY, args={"view": view, "above": int(above)})
 
 
+def catchment(zips: DataFrame, radius_km: float = 50) -> DataFrame:
+    """Per postal code: codes and population within ``radius_km`` along the great circle.
+
+    Codes without a valid longitude and latitude take no part. Places are cut into cubes as wide as
+    the radius, so only neighbouring cubes are compared, across the poles and the 180th
+    meridian too. Codes at one point are added up first.
+    """
+    lon, lat = F.get("loc", F.lit(0)), F.get("loc", F.lit(1))
+    placed = zips.where((F.size("loc") == 2) & lon.between(-180, 180) & lat.between(-90, 90))
+    placed = placed.select("zip", "pop", lon.alias("lon"), lat.alias("lat"))
+    points = placed.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("codes"), F.sum("pop").alias("population"))
+    east, north = F.radians("lon"), F.radians("lat")
+    space = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    points = points.withColumns({axis: EARTH_RADIUS_KM * place for axis, place in space.items()})
+
+    def cube(axis: str) -> Column:
+        return F.floor(F.col(axis) / radius_km)
+
+    near = points.select(*[F.col(c).alias(f"near_{c}") for c in (*space, "codes", "population")], *[cube(c).alias(f"cube_{c}") for c in space])
+    around = points.select("lon", "lat", *space)
+    for axis in space:
+        around = around.withColumn(f"cube_{axis}", F.explode(F.array(*[cube(axis) + step for step in (-1, 0, 1)])))
+    chord = F.sqrt(sum(((F.col(c) - F.col(f"near_{c}")) ** 2 for c in space), F.lit(0.0)))
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+    reached = around.join(near, [f"cube_{c}" for c in space]).where(distance <= radius_km)
+    totals = reached.groupBy("lon", "lat").agg(F.sum("near_codes").alias("codes"), F.sum("near_population").alias("population"))
+    return placed.join(totals, ["lon", "lat"]).select("zip", "codes", "population")
+
+
 def large_cities(zips: DataFrame, above: int = 100) -> DataFrame:
     """Cities, grouped by name alone, with more than ``above`` postal codes."""
     counts = zips.groupBy("city").agg(F.count(F.lit(1)).alias("_codes"))
@@ -100,3 +130,8 @@ def state_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 def city_population_job(spark: SparkSession, folder: str) -> DataFrame:
     """City populations ranked within their state."""
     return city_population(read_zips(spark, folder))
+
+
+def catchment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Population within 50 km of each postal code."""
+    return catchment(read_zips(spark, folder))

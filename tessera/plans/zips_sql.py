@@ -22,3 +22,13 @@ SELECT state, city, codes, population,
     CAST(rank() OVER (PARTITION BY state ORDER BY population DESC) AS INTEGER) AS rank_in_state
 FROM (SELECT state, city, count(*) AS codes, CAST(sum(pop) AS BIGINT) AS population FROM zip_codes GROUP BY state, city)
 """
+
+# Every pair of placed codes, by the haversine formula.
+CATCHMENT = """
+WITH placed AS (
+    SELECT zip, pop, radians(loc[1]) AS lon, radians(loc[2]) AS lat FROM zip_codes
+    WHERE len(loc) = 2 AND loc[1] BETWEEN -180 AND 180 AND loc[2] BETWEEN -90 AND 90)
+SELECT a.zip, count(*) AS codes, CAST(sum(b.pop) AS BIGINT) AS population
+FROM (SELECT *, row_number() OVER () AS i FROM placed) a JOIN placed b
+    ON 2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 50
+GROUP BY a.i, a.zip"""

@@ -9,7 +9,9 @@ import os
 
 import duckdb
 
-TABLES = ("access_lines", "census_rows", "match_lines", "app_catalog", "episodes", "zip_codes", "people")
+TABLES = (
+    "access_lines", "agent_lines", "census_rows", "census_editions", "match_lines", "app_catalog", "episodes", "zip_codes", "people"
+)
 
 
 def data_root() -> str:
