@@ -14,6 +14,7 @@ copies therefore cost a few comparisons per text, and no link between groups is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ TABLE_LOG2_BITS = 26
 TABLE_PROBES = 3
 # Parts of the hash range whose shingles are counted for each text to bound what two sets share.
 PARTS = 64
+# Logarithm of the width of a class of set sizes, a little more than similar sets can differ by.
+SIZE_CLASS = 1.01 * math.log(100 / SIMILAR_PERCENT)
 
 
 def shingle_sets(words: Words) -> Iterator[np.ndarray]:
@@ -67,14 +70,15 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
                 at, n = np.unique(hashes >> np.uint64(64 - COUNTERS_LOG2), return_counts=True)
                 totals[at] += n.astype(np.uint32)
         rows = totals.reshape(-1, 1 << SLICE_LOG2)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(rows), dtype=np.int32)), pa.array([r.tobytes() for r in rows], pa.binary())], ["slice", "n"]
-        )
+        # Each slice travels in the narrowest numbers that hold its counts.
+        packed = [r.astype(np.min_scalar_type(r.max())).tobytes() for r in rows]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), pa.array(packed, pa.binary())], ["slice", "n"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(1 << SLICE_LOG2, dtype=np.uint64)
         for part in table.column("n"):
-            total += np.frombuffer(part.as_py(), dtype=np.uint32)
+            data = part.as_py()
+            total += np.frombuffer(data, dtype=f"u{len(data) >> SLICE_LOG2}")
         return pa.table({"slice": table.column("slice").slice(0, 1), "n": pa.array([total.tobytes()], pa.binary())})
 
     counted = docs.select("text").mapInArrow(count, "slice int, n binary").groupBy("slice").applyInArrow(add, "slice int, n binary")
@@ -237,10 +241,17 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     grouped = grouped.select("shingle", "leads", "x", F.coalesce("component", "signature").alias("group"))
     bridging = grouped.groupBy("shingle").agg(F.min("group").alias("_l"), F.max("group").alias("_h")).where("_l < _h").select("shingle")
     grouped = saved(grouped.join(bridging, "shingle"))
-    smaller = grouped.where("leads").select("shingle", F.col("group").alias("g"), "x")
-    larger = grouped.select("shingle", F.col("group").alias("h"), F.col("x").alias("y"))
-    apart = smaller.select("shingle", "g").distinct().join(larger.select("shingle", "h").distinct(), "shingle").where("g != h")
-    pairs = apart.join(smaller, ["shingle", "g"]).join(larger, ["shingle", "h"]).where((F.col("x.n") <= F.col("y.n")) & _may_match("x", "y"))
+    # Similar sets differ by at most one class of size.
+    size = F.floor(F.log(F.col("x.n")) / SIZE_CLASS)
+    smaller = grouped.where("leads").select("shingle", F.explode(F.array(size, size + 1)).alias("size"), F.col("group").alias("g"), "x")
+    larger = grouped.select("shingle", size.alias("size"), F.col("group").alias("h"), F.col("x").alias("y"))
+    # Groups meet only if the best that their members offer would do.
+    g = smaller.groupBy("shingle", "size", "g").agg(F.max(F.col("x.n") - F.col("x.place")).alias("after_g"), F.min("x.n").alias("n_g"))
+    h = larger.groupBy("shingle", "size", "h").agg(F.max(F.col("y.n") - F.col("y.place")).alias("after_h"), F.min("y.n").alias("n_h"))
+    promising = _enough(F.least("after_g", "after_h"), F.col("n_g"), F.col("n_h"))
+    apart = g.join(h, ["shingle", "size"]).where((F.col("g") != F.col("h")) & promising).select("shingle", "size", "g", "h")
+    pairs = apart.join(smaller, ["shingle", "size", "g"]).join(larger, ["shingle", "size", "h"])
+    pairs = pairs.where((F.col("x.n") <= F.col("y.n")) & _may_match("x", "y"))
     rest = pairs.select(F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b"))
     return linked.unionByName(_verified(rest.distinct(), items, docs))
 
