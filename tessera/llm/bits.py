@@ -69,7 +69,7 @@ def build_tables(
     built = summed.groupBy("segment").applyInArrow(build, schema)
     tables = {n: np.zeros((1 << log2_bits) // 8, dtype=np.uint8) for n in names}
     size = (1 << SEGMENT_BITS) // 8
-    for row in built.toLocalIterator():
+    for row in built.collect():
         for name in names:
             tables[name][row["segment"] * size : (row["segment"] + 1) * size] = np.frombuffer(row[name], dtype=np.uint8)
     return {n: BitTable(t, log2_bits, probes) for n, t in tables.items()}

@@ -60,7 +60,7 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur in all texts, in ``2**COUNTERS_LOG2`` counters chosen by hash."""
+    """How often shingles occur in all texts, as a power of two, in ``2**COUNTERS_LOG2`` counters chosen by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << COUNTERS_LOG2, dtype=np.uint32)
@@ -79,14 +79,15 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         for part in table.column("n"):
             data = part.as_py()
             total += np.frombuffer(data, dtype=f"u{len(data) >> SLICE_LOG2}")
-        return pa.table({"slice": table.column("slice").slice(0, 1), "n": pa.array([total.tobytes()], pa.binary())})
+        # Frequencies are needed to a power of two only.
+        powers = np.frexp(total.astype(np.float64))[1].astype(np.uint8)
+        return pa.table({"slice": table.column("slice").slice(0, 1), "n": pa.array([powers.tobytes()], pa.binary())})
 
     counted = docs.select("text").mapInArrow(count, "slice int, n binary").groupBy("slice").applyInArrow(add, "slice int, n binary")
-    totals = np.zeros((1 << (COUNTERS_LOG2 - SLICE_LOG2), 1 << SLICE_LOG2), dtype=np.uint64)
-    for row in counted.toLocalIterator():
-        totals[row["slice"]] = np.frombuffer(row["n"], dtype=np.uint64)
-    # Frequencies are needed to a power of two only.
-    return np.frexp(totals.ravel().astype(np.float64))[1].astype(np.uint8)
+    powers = np.zeros((1 << (COUNTERS_LOG2 - SLICE_LOG2), 1 << SLICE_LOG2), dtype=np.uint8)
+    for row in counted.collect():
+        powers[row["slice"]] = np.frombuffer(row["n"], dtype=np.uint8)
+    return powers.ravel()
 
 
 def _size_and_signature(shingles: np.ndarray) -> tuple[int, int]:
@@ -177,37 +178,51 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= SIMILAR_PERCENT * (a + b - shared)
 
 
-def _sets_of(pairs: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
-    """``signature`` and ``shingles`` of the texts in ``pairs``, once each; the sets of others never move."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct().join(items, "signature")
-    needed = needed.select(F.col("id").alias("hash"), F.lit(1).cast("long").alias("n"))
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``_id`` and ``text`` of the texts in ``pairs`` (id_a, id_b), once each; other texts never move."""
+    needed = pairs.select(F.explode(F.array("id_a", "id_b")).alias("hash")).distinct().withColumn("n", F.lit(1).cast("long"))
     table = build_tables(needed, TABLE_LOG2_BITS, TABLE_PROBES, {"needed": lambda h, n: h})["needed"]
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(_size_and_signature(s)[1], s.view(np.int64)) for _, s in _chosen_sets(batch, shared.value)]
-            columns = zip(*rows) if rows else ([], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.list_(pa.int64())])], ["signature", "shingles"]
-            )
+            yield batch.filter(pa.array(shared.value.holds(batch.column("_id").to_numpy().view(np.uint64))))
+
+    return _identified(docs).mapInArrow(choose, "_id bigint, text string").dropDuplicates(["_id"])
+
 
-    found = _identified(docs).mapInArrow(sets, "signature bigint, shingles array<bigint>")
-    return saved(found.dropDuplicates(["signature"]))
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) of those in ``batches`` whose texts have similar sets."""
+
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        for words in hashed_words(texts, lower=True):
+            yield from shingle_sets(words)
+
+    for batch in batches:
+        found = []
+        for one, other in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            found.append(100 * shared >= SIMILAR_PERCENT * (len(one) + len(other) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of signatures whose sets are similar."""
-    a = items.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
-    b = items.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
+    """The pairs (a, b) of signatures whose sets are similar.
+
+    Texts travel instead of their sets, which are several times larger. Those of ``b`` come
+    first: where one text is compared with many, its repetitions compress well and the pairs are
+    then spread by ``a``.
+    """
+    a = items.select(F.col("signature").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
+    b = items.select(F.col("signature").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
     most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
     likely = pairs.join(a, "a").join(b, "b").where(_enough(most, F.col("n_a"), F.col("n_b")))
-    likely = saved(likely.select("a", "b", "n_a", "n_b"))
-    sets = _sets_of(likely, items, docs)
-    full = likely.join(sets.select(F.col("signature").alias("a"), F.col("shingles").alias("s_a")), "a").join(
-        sets.select(F.col("signature").alias("b"), F.col("shingles").alias("s_b")), "b"
+    likely = saved(likely.select("a", "b", "id_a", "id_b"))
+    texts = _texts_of(likely, docs)
+    full = likely.join(texts.select(F.col("_id").alias("id_b"), F.col("text").alias("text_b")), "id_b").join(
+        texts.select(F.col("_id").alias("id_a"), F.col("text").alias("text_a")), "id_a"
     )
-    return full.where(_enough(F.size(F.array_intersect("s_a", "s_b")), F.col("n_a"), F.col("n_b"))).select("a", "b")
+    return full.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint")
 
 
 def _may_match(a: str, b: str) -> Column:
