@@ -21,6 +21,7 @@ from tessera.functions.catalog_values import (
 )
 from tessera.functions.text import flag, hash_fraction_below, to_double, to_long
 from tessera.operators.aggregate import count_where, sum_or_zero, top_k_per_group
+from tessera.operators.rows import bernoulli_sample
 from tessera.session import new_run, table_path
 from tessera.sources.files import read_csv_text, read_parquet, read_table, write_parquet
 
@@ -197,6 +198,11 @@ def sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return sample_apps(clean_job(spark, folder))
 
 
+def row_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A random tenth of the cleaned catalogue's rows, each drawn by itself with a fixed seed."""
+    return bernoulli_sample(clean_job(spark, folder), 0.1, 123)
+
+
 def category_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-category figures."""
     return category_summary(clean_job(spark, folder))

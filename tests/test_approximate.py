@@ -83,3 +83,12 @@ def test_heavy_paths_within_bounds(spark, name):
         assert abs(estimate - counts[path]) <= 0.001 * n
     kth = sorted(counts.values(), reverse=True)[min(20, len(counts)) - 1]
     assert {p for p, c in counts.items() if c > kth + 0.002 * n} <= set(got)
+
+
+def test_row_sample_is_a_repeatable_tenth(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    rows = Counter(map(tuple, apps.clean_job(spark, folder).collect()))
+    sample = Counter(map(tuple, apps.row_sample_job(spark, folder).collect()))
+    assert sample == Counter(map(tuple, apps.row_sample_job(spark, folder).collect()))
+    assert not sample - rows
+    assert abs(sample.total() - rows.total() / 10) <= 5 * (rows.total() * 0.09) ** 0.5
