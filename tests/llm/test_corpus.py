@@ -84,8 +84,8 @@ def test_base_scores_match_exact_counts(corpus):
         assert r.base_score == pytest.approx(exact) and r.score < 0
 
 
-def _pair_scores(tokens, n_training, least):
-    """Scores from exact counts, with the pairs of the first texts that are seen ``least`` times or more."""
+def _pair_scores(tokens, n_training):
+    """Scores from exact counts of the words and pairs in the first texts."""
     counts = collections.Counter(t for text in tokens[:n_training] for t in text)
     pairs = collections.Counter(p for text in tokens[:n_training] for p in zip(text[:-1], text[1:-1]))
     whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
@@ -94,20 +94,20 @@ def _pair_scores(tokens, n_training, least):
     for text in tokens:
         score = sum(np.log10(alone[t]) for t in (text[0], text[-1])[2 - min(len(text), 2) :])
         for a, b in zip(text[:-1], text[1:-1]):
-            share = pairs[a, b] / counts[a] if pairs[a, b] >= least else 0
+            share = pairs[a, b] / max(counts[a], 1)
             score += np.log10(0.2 * share + 0.8 * alone[b])
         scores.append(score)
     return scores
 
 
 @pytest.mark.parametrize("most", [1 << 20, 100])
-def test_pair_scores_use_exact_counts_of_rare_words(corpus, monkeypatch, most):
+def test_pair_scores_use_exact_counts_of_all_pairs(corpus, monkeypatch, most):
     # With few words and pairs counted as frequent, most counts come from joins.
     monkeypatch.setattr(language_model, "MAX_FREQUENT", most)
     monkeypatch.setattr(language_model, "MAX_FREQUENT_PAIRS", most)
     texts = _texts()
     docs = corpus(texts)
-    expected = _pair_scores([[*WORD.findall((t or "").lower()), None] for t in texts], 40, 2)
+    expected = _pair_scores([[*WORD.findall((t or "").lower()), None] for t in texts], 40)
     for r in language_model.score_texts(docs, docs.where("doc_id < 40").select("text")).collect():
         assert r.score == pytest.approx(expected[r.doc_id])
 
