@@ -31,6 +31,8 @@ MIN_TERM_LENGTH = 3
 MIN_SUPPORT = 3
 GENERALISE_AT = 0.9
 REMOVE_AT = 0.98
+# Rows of a table that is sent to every task, at most.
+MAX_SENT = 200_000
 
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 
@@ -72,15 +74,20 @@ def _valid_spans(text: Column, kind: str) -> Column:
     return F.filter(spans(text, F.lit(KINDS[kind]), kind), lambda s: _valid(kind, s["value"]))
 
 
-def with_private(docs: DataFrame) -> DataFrame:
-    """Add ``_private``: the spans of protected values, by kind and then by start; null text has none."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    may_hold = {
+def _may_hold(text: Column) -> dict[str, Column]:
+    """By kind, a quick test that every text with such a value passes."""
+    return {
         "email": F.contains(text, F.lit("@")),
         "ip": text.rlike(r"[0-9]\.[0-9]"),
         "card": text.rlike("[0-9][ -]?[0-9]"),
         "phone": F.contains(text, F.lit("+")),
     }
+
+
+def with_private(docs: DataFrame) -> DataFrame:
+    """Add ``_private``: the spans of protected values, by kind and then by start; null text has none."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    may_hold = _may_hold(text)
     none = F.array().cast(f"array<{SPAN}>")
     found = {}
     for kind in KINDS:
@@ -93,11 +100,8 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda t: F.length(t) >= MIN_TERM_LENGTH)
 
 
-def disclosing_terms(private: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per row of ``private`` (``_row``, ``text``, ``_private``): the terms to generalise and to remove.
-
-    The frequency of a term is counted over all ``docs``.
-    """
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """The terms that give a protected value of ``docs`` (text) away: ``term`` and whether to ``remove`` it."""
     span, text = F.col("_span"), F.col("text")
     before = F.substr(text, F.greatest(span["start"] - CONTEXT, F.lit(0)).cast("int") + 1, F.least(span["start"], F.lit(CONTEXT)).cast("int"))
     after = F.substr(text, span["end"].cast("int") + 1, F.lit(CONTEXT))
@@ -105,6 +109,7 @@ def disclosing_terms(private: DataFrame, docs: DataFrame) -> DataFrame:
     before = F.when(span["start"] > CONTEXT, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
     after = F.when(F.length(after) == CONTEXT, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
     value = F.concat_ws(":", span["kind"], F.lower(F.regexp_replace(span["value"], "[ ()-]", "")))
+    private = with_private(docs.select("text")).withColumn("_row", F.monotonically_increasing_id())
     near = private.select("_row", "text", F.explode("_private").alias("_span")).select(
         "_row", value.alias("value"), F.explode(F.array_union(_terms(before), _terms(after))).alias("term")
     )
@@ -120,12 +125,28 @@ def disclosing_terms(private: DataFrame, docs: DataFrame) -> DataFrame:
     # Mutual information over the value's own information; 1 when the term occurs only with the value.
     information = F.log(F.col("n") / F.col("n_value"))
     disclosure = F.when(information > 0, 1 + F.log(F.col("n_both") / F.col("n_term")) / information).otherwise(0.0)
-    telling = measured.select("value", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_AT)
-    remove = F.col("disclosure") >= REMOVE_AT
-    return near.join(telling, ["value", "term"]).groupBy("_row").agg(
-        F.array_sort(F.collect_set(F.when(~remove, F.col("term")))).alias("_generalise"),
-        F.array_sort(F.collect_set(F.when(remove, F.col("term")))).alias("_remove"),
+    telling = measured.groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_AT)
+    return telling.select("term", (F.col("disclosure") >= REMOVE_AT).alias("remove"))
+
+
+def _small_to_all(df: DataFrame) -> DataFrame:
+    """``df``, saved, and sent to every task when it is joined, unless it has too many rows for that."""
+    df = saved(df)
+    return F.broadcast(df) if df.count() <= MAX_SENT else df
+
+
+def with_disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Add ``_generalise`` and ``_remove``: the disclosing terms of each text, wherever they stand in it."""
+    # Equal texts have equal terms, so a text's hash can stand for its rows.
+    key = F.xxhash64("text")
+    terms = docs.select(key.alias("_text"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    terms = terms.join(_small_to_all(disclosing_terms(docs)), "term").groupBy("_text").agg(
+        F.array_sort(F.collect_set(F.when(~F.col("remove"), F.col("term")))).alias("_generalise"),
+        F.array_sort(F.collect_set(F.when(F.col("remove"), F.col("term")))).alias("_remove"),
     )
+    none = F.array().cast("array<string>")
+    found = docs.withColumn("_text", key).join(_small_to_all(terms), "_text", "left").drop("_text")
+    return found.withColumns({name: F.coalesce(name, none) for name in ("_generalise", "_remove")})
 
 
 def _any_of(terms: Column) -> Column:
@@ -140,19 +161,13 @@ def private_spans(docs: DataFrame) -> DataFrame:
     Spans are structs (kind, start, end, value). Empty and null texts have none; repeated rows
     each get their own result.
     """
-    found = with_private(docs.select("doc_id", "text")).withColumn("_row", F.monotonically_increasing_id())
-    found = saved(found.withColumn("text", F.when(F.size("_private") > 0, F.col("text"))))
-    private = found.where(F.size("_private") > 0)
-    terms = disclosing_terms(private, docs.select("text"))
-    terms = terms.select("_row", F.concat("_generalise", "_remove").alias("_terms"))
-    marked = private.join(terms, "_row").select("_row", "_private", spans(F.col("text"), _any_of(F.col("_terms")), "term").alias("_found"))
+    found = with_private(with_disclosing_terms(docs.select("doc_id", "text")))
+    terms, none = F.concat("_generalise", "_remove"), F.array().cast(f"array<{SPAN}>")
+    found = with_columns_once(found, {"_found": F.when(F.size(terms) > 0, spans(F.col("text"), _any_of(terms), "term")).otherwise(none)})
     outside = F.filter(
         "_found", lambda t: ~F.exists("_private", lambda p: (p["start"] < t["end"]) & (t["start"] < p["end"]))
     )
-    marked = marked.select("_row", outside.alias("_term_spans"))
-    result = found.drop("text").join(marked, "_row", "left")
-    none = F.array().cast(f"array<{SPAN}>")
-    return result.select("doc_id", F.concat("_private", F.coalesce("_term_spans", none)).alias("spans"))
+    return found.select("doc_id", F.concat("_private", outside).alias("spans"))
 
 
 def _replaced(text: Column, kind: str) -> Column:
@@ -170,20 +185,17 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     Values become their kind in brackets, generalised terms ``[TERM]``; removed terms vanish.
     Where a card number and an address share digits the card number is replaced first. Texts
-    without protected values, null ones included, stay as they are.
+    without either, null ones included, stay as they are.
     """
-    found = with_private(docs)
-    clean = found.where(F.size("_private") == 0).select(*docs.columns)
-    private = saved(found.where(F.size("_private") > 0).withColumn("_row", F.monotonically_increasing_id()))
-    marked = private.join(disclosing_terms(private, docs.select("text")), "_row", "left")
-    no_terms = F.array().cast("array<string>")
-    text = F.regexp_replace(F.col("text"), _any_of(F.coalesce("_remove", no_terms)), F.lit(""))
+    marked = with_disclosing_terms(docs)
     # Values go first, so that no term inside one breaks it.
     for kind in ("email", "phone", "card", "ip"):
-        marked = with_columns_once(marked.withColumnRenamed("text", "_old"), {"text": _replaced(F.col("_old"), kind)}).drop("_old")
-    marked = marked.withColumn("text", text)
-    marked = marked.withColumn("text", F.regexp_replace("text", _any_of(F.coalesce("_generalise", no_terms)), F.lit("[TERM]")))
-    return clean.unionByName(marked.select(*docs.columns))
+        old = F.col("_old")
+        marked = with_columns_once(marked.withColumnRenamed("text", "_old"), {"text": F.when(_may_hold(old)[kind], _replaced(old, kind)).otherwise(old)}).drop("_old")
+    for terms, instead in (("_remove", ""), ("_generalise", "[TERM]")):
+        replaced = F.regexp_replace(F.col("text"), _any_of(F.col(terms)), F.lit(instead))
+        marked = marked.withColumn("text", F.when(F.size(terms) > 0, replaced).otherwise(F.col("text")))
+    return marked.select(*docs.columns)
 
 
 def _listed(spans_column: Column) -> Column:

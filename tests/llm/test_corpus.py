@@ -147,6 +147,20 @@ def test_a_name_that_stands_only_beside_one_address_is_found(corpus):
     assert got[0] == {"Zebulon"} and got[10] == set()
 
 
+@pytest.mark.parametrize("sent", [200_000, 0])
+def test_a_telling_name_is_found_wherever_it_stands(corpus, monkeypatch, sent):
+    monkeypatch.setattr(privacy, "MAX_SENT", sent)
+    # Made-up names and addresses.
+    texts = [f"letter {i} from Zebulon a@b.example today" for i in range(9)] + ["letter from today"] * 2000
+    texts += ["a letter from ZEBULON", "a@b.example " + "letter " * 20 + "Zebulon"]
+    docs = corpus(texts)
+    got = {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in privacy.private_spans(docs).collect()}
+    assert got[0] == got[2010] == ["Zebulon"] and got[2009] == ["ZEBULON"] and got[10] == []
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert len(clean) == len(texts) and not any("zebulon" in t.lower() for t in clean.values())
+    assert clean[10] == texts[10]
+
+
 def test_quality_counts_and_verdicts(corpus):
     texts = _texts(200)
     bad = " ".join(f"w{i}###$$$" for i in range(60))
