@@ -1,14 +1,15 @@
 """Toxicity scores from a subsequence string kernel.
 
 Words are compared by the subsequences of letters they share, gaps allowed at a discount, so an
-insult keeps most of its likeness to itself when letters or marks are put in between. A few
-landmark words from the labelled texts span the kernel's space (Nyström approximation): each
+insult keeps most of its likeness to itself when letters or marks are put in between. Landmark
+words from the labelled texts span the kernel's space (Nyström approximation): each
 text is described by how closely its words come to every landmark, and a linear support vector
 machine on that description tells toxic texts from others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +24,10 @@ from tessera.llm.hashing import hashed_words
 HELD_OUT_EVERY = 5
 # Labelled texts of each class that the model is fitted to, at most.
 SAMPLE = 5000
-LANDMARKS = 24
-# A landmark stands in at least this share of the toxic texts, this many times as often as in others.
-MIN_SHARE = 0.08
+# A landmark stands in toxic texts this many times as often as in others, and in so many of them
+# that among all words of the sample fewer than this number would do so by chance.
 MIN_RATIO = 8.0
+BY_CHANCE = 0.05
 
 SUBSEQUENCE = 3
 GAP_DISCOUNT = 0.8
@@ -80,8 +81,8 @@ def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
     present, result = _present(letters), np.zeros((len(words), len(landmarks)), dtype=np.float32)
     own = _shared_weight(marks, marks)
     for k, needed in enumerate(_present(marks)):
-        # Only words with all letters of the landmark but one can come close to it.
-        near = np.flatnonzero(np.bitwise_count(needed & ~present) <= 1)
+        # Only words with all letters of the landmark but one can come close to it; the shortest need all.
+        near = np.flatnonzero(np.bitwise_count(needed & ~present) <= (len(landmarks[k]) > SUBSEQUENCE))
         if not len(near):
             continue
         weight = _shared_weight(letters[near], marks[k : k + 1])
@@ -140,15 +141,24 @@ class TextFeatures:
 
 
 def choose_landmarks(sample: DataFrame) -> list[str]:
-    """Words of ``sample`` (text, toxic) that stand in many toxic texts and few others."""
+    """Words of ``sample`` (text, toxic) that stand in toxic texts far more often than chance explains.
+
+    A word counts once in a text, and texts where it stands between the same neighbours count
+    once, since copies of a passage say no more than the passage.
+    """
     plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\s]", "")
-    words = sample.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word"))
-    words = words.where(F.length("word").between(SUBSEQUENCE + 1, LONGEST))
-    sizes = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    toxic, other = (max(n or 0, 1) for n in sizes)
-    rates = words.groupBy("word").agg((F.sum("toxic") / toxic).alias("t"), (F.sum(1 - F.col("toxic")) / other).alias("o"))
-    chosen = rates.where((F.col("t") >= MIN_SHARE) & (F.col("t") >= MIN_RATIO * F.col("o")))
-    return [r["word"] for r in chosen.orderBy(F.desc("t"), "word").limit(LANDMARKS).collect()]
+    words = F.split(plain, r"\s+")
+    texts = sample.select("toxic", F.xxhash64("text").alias("id"), words.alias("words")).distinct()
+    around = F.transform("words", lambda word, i: F.struct(word.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("between")))
+    words = texts.select("toxic", "id", F.inline(around)).where(F.length("word").between(SUBSEQUENCE, LONGEST))
+    words = words.groupBy("toxic", "id", "word").agg(F.min("between").alias("between")).select("toxic", "word", "between").distinct()
+    counts = saved(words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")))
+    toxic, other = (max(n or 0, 1) for n in texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
+    # Chernoff's bound for the chance that so many of a word's texts are toxic: exp(-surprise) at most.
+    n, t, o = F.col("t") + F.col("o"), F.col("t"), F.col("o")
+    surprise = t * F.log(t / n * (toxic + other) / toxic) + F.when(o > 0, o * F.log(o / n * (toxic + other) / other)).otherwise(0.0)
+    chosen = counts.where((t > 0) & (t / toxic >= MIN_RATIO * o / other) & (surprise >= math.log(max(counts.count(), 1) / BY_CHANCE)))
+    return [r["word"] for r in chosen.orderBy(F.desc("t"), "word").collect()]
 
 
 @dataclass

@@ -229,6 +229,19 @@ def test_insults_with_gaps_are_recognised(corpus, spark):
     assert min(scores[:3]) > 0.5 > max(scores[3:])
 
 
+def test_rare_and_short_insults_are_recognised(corpus):
+    # Made-up labelled sentences; each of the made-up insults stands in one of thirty toxic ones.
+    rng = random.Random(2)
+    fill = ["".join(rng.choices("abcdelnort", k=6)) for _ in range(300)]
+    insults = ["zug", *("".join(rng.sample("fghijkmpqsuvwxyz", k=7)) for _ in range(29))]
+    texts = [" ".join(rng.choices(fill, k=20)) + (f" {insults[i // 2 % 30]}" if i % 2 else "") for i in range(1200)]
+    labelled = corpus(texts).select("doc_id", "text", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    model = toxicity.train(labelled)
+    new = [*(f"you {word}" for word in insults), " ".join(fill[:30]), ""]
+    scores = [r.score for r in sorted(toxicity.score_toxicity(corpus(new), model).collect())]
+    assert min(scores[:30]) > 0.5 > max(scores[30:])
+
+
 def test_empty_tables_give_empty_results(corpus, spark):
     none = corpus([])
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
