@@ -26,6 +26,7 @@ CODE_BITS = 256
 ERROR_WIDTH = 4.0
 # The chance to find a pair that is only just similar; closer pairs are found more surely.
 FOUND = 0.998
+SAMPLED_PAIRS = 8192
 # Vectors of one label that should meet in a bucket by chance, and the most one task compares.
 BUCKET = 64
 BLOCK = 2048
@@ -39,11 +40,37 @@ def _rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(normal)[0]
 
 
-def _tables(n: int) -> tuple[int, int]:
+@lru_cache(maxsize=8)
+def _differing(dimensions: int) -> np.ndarray:
+    """In how many bits the codes of random pairs differ that are only just similar."""
+    a, b = np.random.default_rng(dimensions).standard_normal((2, SAMPLED_PAIRS, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= np.einsum("ij,ij->i", a, b)[:, None] * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-9)
+    turn = _rotation(dimensions).T
+    return ((a @ turn > 0) != ((SIMILAR * a + math.sqrt(1 - SIMILAR**2) * b) @ turn > 0)).sum(axis=1)
+
+
+@lru_cache(maxsize=256)
+def _keys_needed(bits: int, dimensions: int) -> int:
+    """How many keys of ``bits`` bits find a pair with the chance ``FOUND``.
+
+    All keys of a vector come from one code. Pairs whose codes differ in more bits than most are
+    missed by every key more often, so the chance is averaged over pairs.
+    """
+    width = max(CODE_BITS, dimensions)
+    apart = 1 - np.prod([np.maximum(1 - _differing(dimensions) / (width - i), 0) for i in range(bits)], axis=0)
+    missed, count = apart.copy(), 1
+    while missed.mean() > 1 - FOUND:
+        missed *= apart
+        count += 1
+    return count
+
+
+def _tables(n: int, dimensions: int) -> tuple[int, int]:
     """Bits per key and number of keys for a label with ``n`` vectors."""
     bits = min(max(round(math.log2(max(n, 1) / BUCKET)), 4), MAX_KEY_BITS)
-    agree = (1 - math.acos(SIMILAR) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - FOUND) / math.log(1 - agree))
+    return bits, _keys_needed(bits, dimensions)
 
 
 def _encode(table: pa.Table) -> pa.Table:
@@ -56,7 +83,7 @@ def _encode(table: pa.Table) -> pa.Table:
     factor = np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])
     keys = []
     for row, n in zip(signs, table.column("n_label").to_pylist()):
-        bits, count = _tables(n)
+        bits, count = _tables(n, vectors.shape[1])
         chosen = _chosen_bits(turned.shape[1], count)[:, :bits]
         keys.append(row[chosen] @ (1 << np.arange(bits)))
     return pa.table(

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,19 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
 
 
+def test_vectors_that_are_just_similar_share_a_key_in_large_labels():
+    rng = np.random.default_rng(8)
+    a, b = rng.standard_normal((2, 20000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b *= np.sqrt(1 - 0.93**2) / np.linalg.norm(b, axis=1, keepdims=True)
+    keys = []
+    for vectors in (a, 0.93 * a + b):
+        table = pa.table({"item": range(20000), "embedding": list(vectors), "n_label": [1_000_000] * 20000})
+        keys.append(np.array(near_vectors._encode(table).column("keys").to_pylist()))
+    assert (keys[0] == keys[1]).any(axis=1).mean() > 0.997
+
+
 def test_private_values_are_found_and_removed(corpus):
     # Made-up personal data; the last address and card are not valid.
     texts = ["mail é a.b@c.example.org now", "+1 (222) 555-0100, 10.0.0.255", "4111 1111 1111 1111", "10.0.0.256, 4111111111111112", None, "", "a@b.c " * 300]
