@@ -22,8 +22,9 @@ from tessera.functions.catalog_values import (
 from tessera.functions.text import flag, hash_fraction_below, to_double, to_long
 from tessera.operators.aggregate import count_where, sum_or_zero, top_k_per_group
 from tessera.operators.rows import bernoulli_sample
-from tessera.session import new_run, table_path
+from tessera.session import table_path
 from tessera.sources.files import read_csv_text, read_parquet, read_table, write_parquet
+from tessera.sources.stored import replace_table
 
 APP_CATALOG = "app_catalog"
 
@@ -210,8 +211,8 @@ def category_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated catalogue, written as a table and read back."""
-    path = new_run(table_path(spark, folder, "app_catalog_dedup"))
-    write_parquet(dedup_by_reviews(clean_job(spark, folder)), path)
+    best = dedup_by_reviews(clean_job(spark, folder))
+    path = replace_table(spark, table_path(spark, folder, "app_catalog_dedup"), lambda path: write_parquet(best, path))
     return read_parquet(spark, path)
 
 

@@ -16,8 +16,9 @@ from tessera.functions.text import strip_quotes_and_spaces
 from tessera.operators.aggregate import group_total_on_rows, percent_of_total, pivot_sum, rank_within
 from tessera.operators.layout import cached, cluster_by, partition_spread
 from tessera.operators.quality import split_by_problem
-from tessera.session import ensure_checkpoint_dir, new_run, table_path
+from tessera.session import ensure_checkpoint_dir, table_path
 from tessera.sources.files import read_csv_declared, read_parquet, read_table, write_parquet
+from tessera.sources.stored import replace_table
 
 CENSUS_ROWS = "census_rows"
 
@@ -319,9 +320,8 @@ def bad_rows_job(spark: SparkSession, folder: str, clean_view: str = "census_val
     The rows that pass go on to cleaning: their cleaned form is registered as the session
     view ``clean_view`` for the reports that follow.
     """
-    path = new_run(table_path(spark, folder, "census_quarantine"))
     passing, failing = validate_census(read_census(spark, folder))
-    write_parquet(failing, path)
+    path = replace_table(spark, table_path(spark, folder, "census_quarantine"), lambda path: write_parquet(failing, path))
     clean_census(passing).createOrReplaceTempView(clean_view)
     return read_parquet(spark, path)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from tessera.operators.layout import spread_for_cpu
 from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
-from tessera.session import file_signature, finished_run, new_run, table_path
+from tessera.session import table_path
 from tessera.sources.files import read_table, write_partitioned
+from tessera.sources.stored import input_files, read_files, refresh_table, replace_table
 
 ACCESS_LINES = "access_lines"
 log = logging.getLogger(__name__)
@@ -83,27 +85,27 @@ def parsed_log(
 ) -> DataFrame:
     """The parsed log of ``folder``: ``fields`` (plus ``keep`` raw columns) of every raw line.
 
-    Lines are parsed once per version of the raw table and stored as Parquet below the
-    shared checkpoint folder; every report then reads just the columns it needs from that
-    table instead of running the regular expression over the raw lines again.
+    Every file of the raw table is parsed once and stored as Parquet below the shared checkpoint
+    folder; every report then reads just the columns it needs from that table instead of
+    running the regular expression over the raw lines again.
     """
     return read_parsed_table(spark, ensure_parsed_table(spark, folder))["all"].select(*fields, *keep)
 
 
 def parsed_table_path(spark: SparkSession, folder: str) -> str:
-    """Where the parsed log of the current version of ``folder``'s raw log is stored."""
-    version = file_signature(spark, f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet")
-    return table_path(spark, folder, f"access_log_parsed/{PARSED_LAYOUT}/{version}")
+    """Where the parsed log of ``folder`` is stored."""
+    return table_path(spark, folder, f"access_log_parsed/{PARSED_LAYOUT}")
 
 
-def ensure_parsed_table(spark: SparkSession, folder: str) -> str:
-    """Parse and store the raw log unless a complete table for this version exists; return its path."""
-    table = parsed_table_path(spark, folder)
-    path = finished_run(spark, table)
-    if path is None:
-        path = new_run(table)
-        write_parsed_table(read_access_lines(spark, folder, ["value", "received_at"]), path)
-    return path
+def ensure_parsed_table(spark: SparkSession, folder: str) -> list[str]:
+    """Parse and store the raw files that are new since the last time; return the paths of the whole parse."""
+    source = f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet"
+
+    def write(files: Sequence[str], path: str) -> None:
+        log.info("parsing %d new files of the access log", len(files))
+        write_parsed_table(read_files(spark, source, files, ["value", "received_at"]), path)
+
+    return refresh_table(spark, parsed_table_path(spark, folder), source, write)
 
 
 def write_parsed_table(lines: DataFrame, path: str) -> None:
@@ -131,11 +133,11 @@ def write_parsed_table(lines: DataFrame, path: str) -> None:
     )
 
 
-def read_parsed_table(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def read_parsed_table(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
     """The stored parse: ``all`` rows, the ``parsed`` and ``quarantine`` tables, and their ``counts``."""
-    stored = spark.read.schema(
-        f"{PARSED_SCHEMA}, received_at timestamp_ntz, value string, outcome string"
-    ).parquet(path)
+    schema = f"{PARSED_SCHEMA}, received_at timestamp_ntz, value string, outcome string"
+    # Each path is the root of its own partition folders.
+    stored = reduce(DataFrame.unionAll, [spark.read.schema(schema).parquet(path) for path in paths])
     return {
         "all": stored,
         "parsed": stored.where(F.col("outcome") == "parsed").select(*ACCESS_LOG_FIELDS, "received_at"),
@@ -415,14 +417,15 @@ def heavy_paths(parsed: DataFrame, k: int = 20, error: float = 0.0005) -> DataFr
 
 
 def parse_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the raw log, store it as Parquet and read it back.
+    """Parse the whole raw log anew, store it in place of the earlier parse and read it back.
 
     The stored table is the one the reports read; it also keeps ``received_at`` and, for
     lines that do not follow the grammar, the raw line.
     """
-    path = new_run(parsed_table_path(spark, folder))
-    write_parsed_table(read_access_lines(spark, folder, ["value", "received_at"]), path)
-    return read_parsed_table(spark, path)["all"].select(*ACCESS_LOG_FIELDS)
+    files = input_files(spark, f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet")
+    lines = read_access_lines(spark, folder, ["value", "received_at"])
+    path = replace_table(spark, parsed_table_path(spark, folder), lambda path: write_parsed_table(lines, path), files)
+    return read_parsed_table(spark, [path])["all"].select(*ACCESS_LOG_FIELDS)
 
 
 def protocol_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,10 +600,10 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that do not follow the log grammar, unchanged, from the stored parse of the raw log.
 
-    The same pass stored the good lines, parsed, in the table's other partition; both row
-    counts are logged.
+    The same pass stored the good lines, parsed, in the table's other partition. How many rows each
+    of the two holds is logged, as a warning so that it shows without further settings.
     """
     tables = read_parsed_table(spark, ensure_parsed_table(spark, folder))
-    for row in tables["counts"].collect():
-        log.info("access log %s rows: %d", row["outcome"], row["rows"])
+    rows = dict(tables["counts"].collect())
+    log.warning("access log: %d rows parsed, %d in quarantine", rows.get("parsed", 0), rows.get("quarantine", 0))
     return tables["quarantine"]

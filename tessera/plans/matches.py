@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tessera.functions.text import digits_only, labeled, to_double
 from tessera.operators.aggregate import count_where, top_k
 from tessera.operators.quality import split_by_problem
-from tessera.session import new_run, table_path
+from tessera.session import table_path
 from tessera.sources.files import read_lines, read_parquet, read_table, split_delimited, write_parquet
+from tessera.sources.stored import replace_table
 
 MATCH_LINES = "match_lines"
 DELIMITER = "::"
@@ -260,7 +261,6 @@ def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of lines that cannot give a valid match, written as a table and read back."""
-    path = new_run(table_path(spark, folder, "match_quarantine"))
     _, failing = match_problems(read_match_lines(spark, folder))
-    write_parquet(failing, path)
+    path = replace_table(spark, table_path(spark, folder, "match_quarantine"), lambda path: write_parquet(failing, path))
     return read_parquet(spark, path)

@@ -17,9 +17,6 @@ GLOBAL_VIEW = "people_everywhere"
 
 log = logging.getLogger(__name__)
 
-# Session setting that remembers that the session view is this job's own.
-VIEW_MADE = "tessera.people.view_made"
-
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -92,13 +89,12 @@ def publish_people(
 def catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the person table of ``folder`` and return the application-wide view's rows.
 
-    A rerun in the same session first drops the session view it made before. A view of that
-    name that someone else made stays, and the job fails.
+    A rerun in the same session first drops the session view it made before, which reads the
+    person table and nothing else. Any other view of that name stays, and the job fails.
     """
-    if spark.conf.get(VIEW_MADE, None) == "true":
-        spark.catalog.dropTempView(SESSION_VIEW)
-        spark.conf.unset(VIEW_MADE)
+    table = f"{_quoted(DATABASE)}.{_quoted(TABLE)}"
+    if spark.catalog.tableExists(SESSION_VIEW) and spark.catalog.tableExists(f"{DATABASE}.{TABLE}"):
+        if spark.table(SESSION_VIEW).sameSemantics(spark.table(table)):
+            spark.catalog.dropTempView(SESSION_VIEW)
     location = f"{checkpoint_root(spark)}/tessera/catalog/{spark.sparkContext.applicationId}/{DATABASE}.db"
-    published = publish_people(spark, read_table(spark, folder, PEOPLE), location=location)
-    spark.conf.set(VIEW_MADE, "true")
-    return published
+    return publish_people(spark, read_table(spark, folder, PEOPLE), location=location)

@@ -13,8 +13,9 @@ from tessera.functions.access_log import ACCESS_LOG_FIELDS, ACCESS_LOG_GRAMMAR,
 from tessera.functions.text import to_long
 from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
-from tessera.session import file_signature, finished_run, new_run, table_path
+from tessera.session import table_path
 from tessera.sources.files import read_table
+from tessera.sources.stored import input_files, refresh_table, replace_table
 
 AGENT_LINES = "agent_lines"
 REQUESTS = (
@@ -58,16 +59,8 @@ def take_in(lines: DataFrame) -> DataFrame:
     )
 
 
-def _requests_table(spark: SparkSession, folder: str) -> str:
-    version = file_signature(spark, f"{folder.rstrip('/')}/{AGENT_LINES}.parquet")
-    return table_path(spark, folder, f"agent_log_requests/{version}")
-
-
-def store_requests(spark: SparkSession, folder: str) -> str:
-    """Take in the raw table of ``folder`` and store both outcomes; returns the stored table's path."""
-    path = new_run(_requests_table(spark, folder))
+def _store(spark: SparkSession, folder: str, path: str) -> None:
     take_in(read_table(spark, folder, AGENT_LINES, ["value", "received_at"])).write.partitionBy("outcome").parquet(path)
-    return path
 
 
 def _stored(spark: SparkSession, path: str, outcome: str) -> DataFrame:
@@ -75,16 +68,21 @@ def _stored(spark: SparkSession, path: str, outcome: str) -> DataFrame:
     return stored.where(F.col("outcome") == outcome).drop("outcome")
 
 
+def _taken_in(spark: SparkSession, folder: str) -> str:
+    """Where the current lines of ``folder`` are stored; copies may lie in several files, so any new one renews the table."""
+    source = f"{folder.rstrip('/')}/{AGENT_LINES}.parquet"
+    table = table_path(spark, folder, "agent_log_requests")
+    return refresh_table(spark, table, source, lambda files, path: _store(spark, folder, path), by_file=False)[0]
+
+
 def requests(spark: SparkSession, folder: str) -> DataFrame:
     """The good requests of ``folder``, taken in before or now."""
-    path = finished_run(spark, _requests_table(spark, folder)) or store_requests(spark, folder)
-    return _stored(spark, path, "good").drop("value")
+    return _stored(spark, _taken_in(spark, folder), "good").drop("value")
 
 
 def quarantined(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``folder`` that are no good requests, as they were received."""
-    path = finished_run(spark, _requests_table(spark, folder)) or store_requests(spark, folder)
-    return _stored(spark, path, "quarantine").select("value", "received_at")
+    return _stored(spark, _taken_in(spark, folder), "quarantine").select("value", "received_at")
 
 
 # ---------------------------------------------------------------------------- reports
@@ -154,8 +152,10 @@ def traffic_sources(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def intake_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in the raw lines anew and return the good requests."""
-    return _stored(spark, store_requests(spark, folder), "good").drop("value")
+    """Take in the raw lines anew, in place of what was stored before, and return the good requests."""
+    files = input_files(spark, f"{folder.rstrip('/')}/{AGENT_LINES}.parquet")
+    path = replace_table(spark, table_path(spark, folder, "agent_log_requests"), lambda path: _store(spark, folder, path), files)
+    return _stored(spark, path, "good").drop("value")
 
 
 def crawlers_job(spark: SparkSession, folder: str) -> DataFrame:

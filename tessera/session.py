@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,45 +65,19 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{source}/{name}"
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Tells one version of an input from the next by the path, size and time of every file in it.
-
-    ``path`` is a file or a folder; files below subfolders count too.
-    """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
-    seen = []
-    while files.hasNext():
-        status = files.next()
-        seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:20]
-
-
-def new_run(table: str) -> str:
-    """A folder of its own below ``table`` for one run of a job, so that earlier results stay readable."""
-    return f"{table}/run-{uuid.uuid4().hex}"
-
-
-def finished_run(spark: SparkSession, table: str) -> str | None:
-    """A run below ``table`` that was written completely, always the same one while it exists."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/run-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    runs = sorted((s.getModificationTime(), s.getPath().getParent().toString()) for s in found or [])
-    return runs[0][1] if runs else None
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and ``path`` in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path)

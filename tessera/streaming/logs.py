@@ -24,7 +24,8 @@ from tessera.functions.access_log import ACCESS_LOG_FIELDS, event_time_utc, stat
 from tessera.functions.text import to_long
 from tessera.operators.rows import with_columns_once
 from tessera.plans.logs import ACCESS_LINES, parse_access_log, parsed_only
-from tessera.session import file_signature, is_folder, path_exists, table_path
+from tessera.session import is_folder, path_exists, table_path
+from tessera.sources.stored import file_signature
 
 RAW_SCHEMA = "value string, received_at timestamp_ntz"
 DEDUP_SCHEMA = f"{RAW_SCHEMA}, day string, batch_id bigint"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from tessera.session import checkpoint_root, file_signature, path_exists, table_path
+from tessera.session import checkpoint_root, path_exists, table_path
+from tessera.sources.stored import file_signature
 
 
 def test_outputs_of_same_named_folders_stay_apart(spark, tmp_path):
