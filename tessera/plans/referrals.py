@@ -6,6 +6,8 @@ typed and timed, and bad ones unchanged in a quarantine. The reports read the st
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +36,18 @@ CRAWLER_NAMES = "(?i)bot|crawler|spider"
 
 
 def take_in(lines: DataFrame) -> DataFrame:
-    """Each distinct row of ``lines`` (value, received_at) as a typed request.
+    """Each distinct row of ``lines`` (value, received_at) as a typed request; see ``typed_requests``."""
+    return typed_requests(lines.select("value", "received_at").distinct())
+
+
+def typed_requests(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every row of ``lines`` (value, received_at) as a typed request, with its ``keep`` columns.
 
     ``outcome`` is ``good``, or ``quarantine`` for a line that breaks the format or names a date or
     time that does not exist; only such rows keep the raw line in ``value``.
     """
     parts = F.split(F.regexp_replace(F.coalesce("value", F.lit("")), _WHOLE_LINE, _REWRITE), " ", 10)
-    parsed = with_columns_once(lines.select("value", "received_at").distinct(), {"_parts": parts})
+    parsed = with_columns_once(lines.select("value", "received_at", *keep), {"_parts": parts})
     field = {name: F.col("_parts")[i] for i, name in enumerate(ACCESS_LOG_FIELDS)}
     timed = with_columns_once(parsed, {"event_time": event_time_utc(field["log_date"], field["log_time"], field["tz"])})
     good = F.col("event_time").isNotNull()
@@ -56,6 +63,7 @@ def take_in(lines: DataFrame) -> DataFrame:
         "received_at",
         F.when(~good, F.col("value")).alias("value"),
         F.when(good, F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
+        *keep,
     )
 
 

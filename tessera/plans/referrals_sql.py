@@ -59,3 +59,22 @@ SELECT coalesce(nullif(lower(regexp_extract(referrer, '://([^/:?#]*)', 1)), ''),
     count(*) AS visits, CAST(sum(n) AS BIGINT) AS requests, count(*) / (SELECT count(*) FROM ranked WHERE place = 1) AS share
 FROM ranked WHERE place = 1 GROUP BY source"""
 )
+
+LAST_WORKING = (
+    _WITH_REQUESTS
+    + """SELECT host, path, event_time, received_at,
+    (SELECT max(w.event_time) FROM requests w
+     WHERE w.path = r.path AND w.status BETWEEN 200 AND 399 AND w.event_time < r.event_time) AS last_worked
+FROM requests r WHERE status = 404"""
+)
+
+# From each failure on, the third one received of those within ten minutes completes an alert.
+HOST_ALERTS = (
+    _WITH_REQUESTS
+    + """, failures AS (SELECT host, event_time, received_at FROM requests WHERE status BETWEEN 400 AND 599),
+windows AS (
+    SELECT host, list(received_at) OVER (
+        PARTITION BY host ORDER BY event_time RANGE BETWEEN CURRENT ROW AND INTERVAL '599.999999' SECOND FOLLOWING) AS received
+    FROM failures)
+SELECT host, min(list_sort(received)[3]) AS alerted_at FROM windows WHERE len(received) >= 3 GROUP BY host"""
+)

@@ -94,7 +94,7 @@ def _write_changes(changes_path: str):
     return write
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table a stream wrote at ``path``; empty when no micro-batch has written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -181,7 +181,7 @@ def start_hourly_windows(
 def summed_windows(spark: SparkSession, counts: str) -> DataFrame:
     """The hourly counts of all micro-batches written so far."""
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, status_class string, requests bigint, batch_id bigint"
-    stored = _stored(spark, counts, schema)
+    stored = stored_rows(spark, counts, schema)
     return stored.groupBy("window_start", "window_end", "status_class").agg(F.sum("requests").alias("requests"))
 
 
@@ -198,7 +198,7 @@ def start_dedup_store(lines: DataFrame, table: str, checkpoint: str, available_n
         spark = batch.sparkSession
         if path_exists(spark, table):
             days = [r["day"] for r in fresh.select("day").distinct().collect()]
-            stored = _stored(spark, table, DEDUP_SCHEMA).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+            stored = stored_rows(spark, table, DEDUP_SCHEMA).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
             same = [fresh[c].eqNullSafe(stored[c]) for c in ("day", "value", "received_at")]
             fresh = fresh.join(stored, same, "left_anti")
         (
@@ -257,45 +257,46 @@ def start_closed_sessions(
 # ---------------------------------------------------------------------------- jobs
 
 
-def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_file_stream(spark, table_files(folder, ACCESS_LINES), max_files_per_trigger=FILES_PER_BATCH)
+def raw_stream(spark: SparkSession, folder: str, table: str = ACCESS_LINES) -> DataFrame:
+    """The raw lines of ``table`` as a stream."""
+    return read_file_stream(spark, table_files(folder, table), max_files_per_trigger=FILES_PER_BATCH)
 
 
-def _state_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """Output and checkpoint folder of a job over ``folder``'s log.
+def state_folder(spark: SparkSession, folder: str, name: str, table: str = ACCESS_LINES) -> str:
+    """Output and checkpoint folder of a job over the log ``table`` of ``folder``.
 
     A log that is a folder of files keeps one state as files arrive; a log that is a single
     file starts anew when the file is replaced.
     """
-    source = f"{folder.rstrip('/')}/{ACCESS_LINES}.parquet"
+    source = f"{folder.rstrip('/')}/{table}.parquet"
     version = "files" if is_folder(spark, source) else file_signature(spark, source)
     return table_path(spark, folder, f"stream/{name}/{version}")
 
 
 def store_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw log into the parsed table and return the table after catching up."""
-    base = _state_folder(spark, folder, "stream_parsed_log")
-    run_available(start_parsed_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
+    base = state_folder(spark, folder, "stream_parsed_log")
+    run_available(start_parsed_store(raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
     schema = ", ".join(f"{name} string" for name in ACCESS_LOG_FIELDS) + ", received_at timestamp_ntz"
-    return _stored(spark, f"{base}/table", schema)
+    return stored_rows(spark, f"{base}/table", schema)
 
 
 def status_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running request counts per status code after catching up with the stream."""
-    base = _state_folder(spark, folder, "stream_status_counts")
-    run_available(start_status_counts(_raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
+    base = state_folder(spark, folder, "stream_status_counts")
+    run_available(start_status_counts(raw_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint"))
     return latest_rows(spark, f"{base}/changes", ["status_code"], ["requests"], "status_code string, requests bigint")
 
 
 def hourly_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request windows per status class after catching up with the stream."""
-    base = _state_folder(spark, folder, "stream_hourly_windows")
-    run_available(start_hourly_windows(_raw_stream(spark, folder), f"{base}/counts", f"{base}/checkpoint"))
+    base = state_folder(spark, folder, "stream_hourly_windows")
+    run_available(start_hourly_windows(raw_stream(spark, folder), f"{base}/counts", f"{base}/checkpoint"))
     return summed_windows(spark, f"{base}/counts").select("window_start", "window_end", "status_class", "requests")
 
 
 def dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated raw log after catching up with the stream."""
-    base = _state_folder(spark, folder, "stream_dedup_log")
-    run_available(start_dedup_store(_raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
-    return _stored(spark, f"{base}/table", DEDUP_SCHEMA).select("value", "received_at")
+    base = state_folder(spark, folder, "stream_dedup_log")
+    run_available(start_dedup_store(raw_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
+    return stored_rows(spark, f"{base}/table", DEDUP_SCHEMA).select("value", "received_at")
