@@ -41,3 +41,22 @@ SELECT c.district, c.age, c.residents, CAST(f.forecast AS DOUBLE) AS forecast
 FROM cells c JOIN (SELECT * FROM older UNION ALL SELECT * FROM born) f
     ON f.age = c.age AND f.district IS NOT DISTINCT FROM c.district"""
 )
+
+_NAMES = ("district", "hood")
+_ENTRY = [
+    "district_code", "district", "district_hood_code", "hood", "hood_code", "district_section_code", "section_code", "age",
+    "national_men", "national_women", "foreign_men", "foreign_women",
+]
+_CLEANED = ", ".join(f"trim(replace({c}, '\"', ''), ' ') AS {c}" if c in _NAMES else f"coalesce({c}, 0) AS {c}" for c in _ENTRY)
+
+REGISTER_HISTORY = f"""
+WITH dates AS (
+    SELECT register_date, row_number() OVER (ORDER BY register_date) AS i, lead(register_date) OVER (ORDER BY register_date) AS next
+    FROM (SELECT DISTINCT register_date FROM census_editions)),
+counted AS (SELECT {_CLEANED}, register_date, count(*) AS copies FROM census_editions GROUP BY ALL),
+runs AS (
+    SELECT *, i - row_number() OVER (PARTITION BY {", ".join(_ENTRY)}, copies ORDER BY i) AS run
+    FROM counted JOIN dates USING (register_date))
+SELECT {", ".join(_ENTRY)}, copies, min(register_date) AS valid_from,
+    CASE WHEN max(i) < (SELECT max(i) FROM dates) THEN max(next) END AS valid_to
+FROM runs GROUP BY {", ".join(_ENTRY)}, copies, run"""
