@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.plans.referrals import requests
+from tessera.plans.referrals import referring_site, requests, site_visits
+from tessera.session import ensure_checkpoint_dir
 
+# The site whose log this is, as its own pages' addresses name it.
+SITE = "www.portal.example.org"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -21,6 +24,12 @@ def _wall(seconds: str) -> Column:
     return F.expr(f"timestampadd(SECOND, {seconds}, {_EPOCH})")
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` into the shared folder, so that the next step does not repeat the ones before."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def last_working(requests: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """For each request of a missing page, when anyone last got that page before; null if never.
 
@@ -45,6 +54,79 @@ def last_working(requests: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     return found.select("host", "path", "event_time", "received_at", _wall("worked_at").alias("last_worked"))
 
 
+def followed_links(requests: DataFrame, site: str = SITE) -> DataFrame:
+    """Every followed link from a page of ``site`` to another, as (page, to, share) with its share of all that leave the page."""
+    page = F.regexp_extract("referrer", r"://[^/]*(/[\s\S]*)?", 1)
+    own = requests.where(referring_site(F.col("referrer")) == site).select(page.alias("page"), F.col("path").alias("to"))
+    links = own.groupBy("page", "to").agg(F.count(F.lit(1)).alias("n"))
+    leaving = links.groupBy("page").agg(F.sum("n").alias("_all"))
+    return links.join(leaving, "page").select("page", "to", (F.col("n") / F.col("_all")).alias("share"))
+
+
+def page_rank(links: DataFrame, follow: float = 0.85, error: float = 0.005) -> DataFrame:
+    """How often someone is on each page who mostly follows ``links`` (page, to, share) and sometimes jumps anywhere.
+
+    ``follow`` is the chance of following a link; from pages without links people jump. Importance is
+    summed up over walks of growing length. Longer walks add less and less: once each page's
+    additions shrink by some factor in every step, that factor bounds all that is still to come,
+    and the sum ends when this is below ``error`` of every page's importance. Importances add up to 1.
+    """
+    links = _saved(links)
+    pages = links.select("page").union(links.select("to")).distinct()
+    ranks = _saved(pages.select("page", F.lit(1.0).alias("sum"), F.lit(1.0).alias("added")))
+    while True:
+        arriving = links.join(ranks, "page").groupBy("to").agg(F.sum(follow * F.col("share") * F.col("added")).alias("_next"))
+        onward = ranks.join(arriving.withColumnRenamed("to", "page"), "page", "left")
+        onward = onward.withColumn("_next", F.coalesce("_next", F.lit(0.0)))
+        ranks = _saved(onward.select(
+            "page", (F.col("sum") + F.col("_next")).alias("sum"), F.col("_next").alias("added"),
+            F.try_divide("_next", "added").alias("_factor"),
+        ))
+        factor, largest, total = ranks.agg(F.max("_factor"), F.max(F.col("added") / F.col("sum")), F.sum("sum")).first()
+        if not factor or (factor < 1 and largest * factor / (1 - factor) <= error):
+            return ranks.select(F.col("page").alias("path"), (F.col("sum") / F.lit(total)).alias("importance"))
+
+
+def peak_visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The most visits open in the same second of each hour, and when that was first so.
+
+    A visit is open from its first to its last request. Starts and ends are added up per second
+    and per hour; how many visits an hour takes over from the one before needs one row per hour,
+    and the seconds of each hour are then summed by themselves.
+    """
+    visits = site_visits(requests, gap_minutes)
+    changes = visits.select(F.inline(F.array(
+        F.struct(_seconds("session_start").alias("at"), F.lit(1).alias("change")),
+        F.struct((_seconds("session_end") + 1).alias("at"), F.lit(-1).alias("change")),
+    ))).groupBy("at").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("hour", F.expr("floor(at / 3600)"))
+    by_hour = Window.partitionBy().orderBy("hour")
+    hours = changes.groupBy("hour").agg(F.sum("change").alias("change")).select(
+        "hour",
+        F.sum("change").over(by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("open"),
+        F.lead("hour").over(by_hour).alias("next"),
+    )
+    # Visits open at the end of an hour are taken over by all hours up to the next change.
+    taken_over = hours.where("open > 0").select(F.explode(F.sequence(F.col("hour") + 1, F.col("next"))).alias("hour"), F.col("open").alias("change"))
+    rows = changes.unionByName(taken_over.withColumn("at", F.col("hour") * 3600))
+    so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = rows.groupBy("hour", "at").agg(F.sum("change").alias("change")).withColumn("open", F.sum("change").over(so_far))
+    peaks = opened.groupBy("hour").agg(F.max(F.struct("open", (-F.col("at")).alias("minus_at"))).alias("peak")).where("peak.open > 0")
+    return peaks.select(
+        _wall("hour * 3600").alias("hour_start"), F.col("peak.open").alias("peak_visits"), _wall("-peak.minus_at").alias("peak_at")
+    )
+
+
 def last_working_job(spark: SparkSession, folder: str) -> DataFrame:
     """When each missing page last worked."""
     return last_working(requests(spark, folder))
+
+
+def page_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The site's pages by importance."""
+    return page_rank(followed_links(requests(spark, folder)))
+
+
+def peak_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Most visits open at the same time, per hour."""
+    return peak_visits(requests(spark, folder))

@@ -140,8 +140,8 @@ def referring_site(referrer: Column) -> Column:
     return F.when(site != "", site).otherwise("direct")
 
 
-def traffic_sources(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits and requests per referring site; a visit belongs to the site that its first request came from.
+def site_visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits with their start, end, number of requests and first arrival (received_at, referrer).
 
     A visitor is a host with one agent, and a visit ends with ``gap_minutes`` of silence. Among
     requests of the same second the one received first counts as first.
@@ -149,7 +149,12 @@ def traffic_sources(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     events = requests.select(
         F.struct("host", "agent").alias("visitor"), "event_time", F.struct("received_at", "referrer").alias("arrival")
     )
-    visits = sessionize(events, "visitor", "event_time", {}, gap_minutes, first_last={"arrival": "arrival"})
+    return sessionize(events, "visitor", "event_time", {}, gap_minutes, first_last={"arrival": "arrival"})
+
+
+def traffic_sources(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits and requests per referring site; a visit belongs to the site that its first request came from."""
+    visits = site_visits(requests, gap_minutes)
     sources = visits.groupBy(referring_site(F.col("first_arrival.referrer")).alias("source")).agg(
         F.count(F.lit(1)).alias("visits"), F.sum("requests").alias("requests")
     )

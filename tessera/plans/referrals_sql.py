@@ -42,7 +42,8 @@ BROKEN_LINKS = (
 FROM requests WHERE status = 404 AND contains(referrer, '://') GROUP BY referrer, path"""
 )
 
-TRAFFIC_SOURCES = (
+# Requests numbered by the visit of their host and agent that they belong to.
+_WITH_VISITS = (
     _WITH_REQUESTS
     + """, flagged AS (
     SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY host, agent ORDER BY event_time) < INTERVAL 30 MINUTE
@@ -50,8 +51,12 @@ TRAFFIC_SOURCES = (
     FROM requests),
 numbered AS (
     SELECT *, sum(starts) OVER (PARTITION BY host, agent ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
-    FROM flagged),
-ranked AS (
+    FROM flagged)"""
+)
+
+TRAFFIC_SOURCES = (
+    _WITH_VISITS
+    + """, ranked AS (
     SELECT *, row_number() OVER (PARTITION BY host, agent, visit ORDER BY event_time, received_at, referrer) AS place,
         count(*) OVER (PARTITION BY host, agent, visit) AS n
     FROM numbered)
@@ -78,3 +83,14 @@ windows AS (
     FROM failures)
 SELECT host, min(list_sort(received)[3]) AS alerted_at FROM windows WHERE len(received) >= 3 GROUP BY host"""
 )
+
+PEAK_VISITS = (
+    _WITH_VISITS
+    + """, spans AS (SELECT min(event_time) AS a, max(event_time) AS b FROM numbered GROUP BY host, agent, visit),
+hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS hour_start FROM spans),
+points AS (
+    SELECT hour_start, hour_start AS t FROM hours
+    UNION SELECT date_trunc('hour', a), a FROM spans),
+counted AS (SELECT hour_start, t, (SELECT count(*) FROM spans WHERE a <= t AND b >= t) AS n FROM points)
+SELECT hour_start, max(n) AS peak_visits, arg_max(t, (n, -epoch(t))) AS peak_at FROM counted GROUP BY hour_start"""
+)
