@@ -63,28 +63,37 @@ def followed_links(requests: DataFrame, site: str = SITE) -> DataFrame:
     return links.join(leaving, "page").select("page", "to", (F.col("n") / F.col("_all")).alias("share"))
 
 
-def page_rank(links: DataFrame, follow: float = 0.85, error: float = 0.005) -> DataFrame:
+def page_rank(links: DataFrame, follow: float = 0.85, error: float = 0.005, steps: int = 8) -> DataFrame:
     """How often someone is on each page who mostly follows ``links`` (page, to, share) and sometimes jumps anywhere.
 
-    ``follow`` is the chance of following a link; from pages without links people jump. Importance is
-    summed up over walks of growing length. Longer walks add less and less: once each page's
-    additions shrink by some factor in every step, that factor bounds all that is still to come,
-    and the sum ends when this is below ``error`` of every page's importance. Importances add up to 1.
+    ``follow`` is the chance of following a link; from pages without links people jump. A page's rank
+    counts the walks that end on it, and each step takes in walks one link longer. A few ``steps``
+    are planned at a time and saved. Longer walks add less and less: once what a page gains
+    shrinks by some factor each time, that factor bounds all that is still to come, and the
+    ranks are done when this is below ``error`` of each of them. Importances add up to 1.
     """
-    links = _saved(links)
-    pages = links.select("page").union(links.select("to")).distinct()
-    ranks = _saved(pages.select("page", F.lit(1.0).alias("sum"), F.lit(1.0).alias("added")))
+    # Addresses can be long, so the steps run on short numbers for them.
+    paths = links.select("page").union(links.select("to")).distinct()
+    paths = _saved(paths.select(F.col("page").alias("path"), F.monotonically_increasing_id().alias("id")))
+    links = links.join(paths.select(F.col("path").alias("page"), F.col("id").alias("_from")), "page")
+    links = links.join(paths.select(F.col("path").alias("to"), F.col("id").alias("_to")), "to")
+    links = _saved(links.select(F.col("_from").alias("page"), F.col("_to").alias("to"), "share").repartition("page"))
+    reached = links.select(F.col("to").alias("page")).distinct()
+    ranks = _saved(reached.select("page", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("gain")))
     while True:
-        arriving = links.join(ranks, "page").groupBy("to").agg(F.sum(follow * F.col("share") * F.col("added")).alias("_next"))
-        onward = ranks.join(arriving.withColumnRenamed("to", "page"), "page", "left")
-        onward = onward.withColumn("_next", F.coalesce("_next", F.lit(0.0)))
-        ranks = _saved(onward.select(
-            "page", (F.col("sum") + F.col("_next")).alias("sum"), F.col("_next").alias("added"),
-            F.try_divide("_next", "added").alias("_factor"),
-        ))
-        factor, largest, total = ranks.agg(F.max("_factor"), F.max(F.col("added") / F.col("sum")), F.sum("sum")).first()
-        if not factor or (factor < 1 and largest * factor / (1 - factor) <= error):
-            return ranks.select(F.col("page").alias("path"), (F.col("sum") / F.lit(total)).alias("importance"))
+        longer = ranks.select("page", "rank")
+        for _ in range(steps):
+            # A page that no link leads to keeps the rank 1.
+            arriving = F.sum(follow * F.col("share") * F.coalesce("rank", F.lit(1.0)))
+            longer = links.join(longer, "page", "left").groupBy(F.col("to").alias("page")).agg((1 + arriving).alias("rank"))
+        before = ranks.select("page", F.col("rank").alias("_rank"), F.col("gain").alias("_gain"))
+        gain = F.col("rank") - F.col("_rank")
+        ranks = _saved(longer.join(before, "page").select("page", "rank", gain.alias("gain"), (gain / F.nullif("_gain", F.lit(0.0))).alias("_factor")))
+        factor, gained = ranks.agg(F.max("_factor"), F.max(F.col("gain") / F.col("rank"))).first()
+        if not gained or (factor is not None and factor < 1 and gained * factor / (1 - factor) <= error):
+            break
+    ranked = paths.join(ranks, F.col("id") == F.col("page"), "left").select("path", F.coalesce("rank", F.lit(1.0)).alias("rank"))
+    return ranked.select("path", (F.col("rank") / ranked.agg(F.sum("rank")).scalar()).alias("importance"))
 
 
 def peak_visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
