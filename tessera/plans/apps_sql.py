@@ -77,3 +77,21 @@ SELECT category, CAST(rank AS INTEGER) AS rank, app, rating, reviews FROM (
     FROM per_app WHERE rating IS NOT NULL)
 WHERE rank <= 5""".format(rating=_VALID_RATING)
 )
+
+_WORDS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{Nd}}]+')"
+
+APP_SEARCH = (
+    _WITH_CLEAN
+    + f""", parts AS (SELECT DISTINCT app, app AS part, true AS name FROM clean UNION SELECT app, genres, false FROM clean WHERE genres IS NOT NULL),
+texts AS (SELECT app, flatten(list({_WORDS.format("part")})) AS words FROM parts GROUP BY app),
+asked AS (
+    SELECT search, unnest(list_distinct({_WORDS.format("search")})) AS word
+    FROM (SELECT unnest(['game for kids', 'EDUCATION lite', 'ñandú']) AS search)),
+found AS (
+    SELECT search, app, word, len(list_filter(words, lambda x: x = word)) AS f, len(words) AS size
+    FROM texts CROSS JOIN asked WHERE list_contains(words, word)),
+held AS (SELECT word, count(DISTINCT app) AS n FROM found GROUP BY word)
+SELECT search, app, sum(ln(1 + ((SELECT count(*) FROM texts) - n + 0.5) / (n + 0.5)) * 2.2 * f
+    / (f + 1.2 * (0.25 + 0.75 * size / (SELECT avg(len(words)) FROM texts)))) AS score
+FROM found JOIN held USING (word) GROUP BY search, app"""
+)

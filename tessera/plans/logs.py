@@ -24,6 +24,7 @@ from tessera.functions.access_log import (
     access_log_fields,
     event_time_utc,
     log_day,
+    status_class,
 )
 from tessera.functions.text import digits_only, to_long
 from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top_k, top_k_per_group
@@ -271,6 +272,18 @@ def status_by_method(parsed: DataFrame) -> DataFrame:
     )
 
 
+def traffic_rollup(parsed: DataFrame) -> DataFrame:
+    """Requests and hosts per day, status class and method, with the subtotals of every choice of these.
+
+    A null stands for all values. Requests are counted per host first, so the eight kinds of total are
+    made from far fewer rows than the log has.
+    """
+    keys = ["log_date", "status_class", "method"]
+    classed = parsed_only(parsed).withColumn("status_class", status_class("status_code"))
+    per_host = classed.groupBy(*keys, "host").agg(F.count(F.lit(1)).alias("n"))
+    return per_host.cube(*keys).agg(F.sum("n").alias("requests"), F.count_distinct("host").alias("hosts"))
+
+
 def host_activity(events: DataFrame) -> DataFrame:
     """Per host: requests, bytes, distinct paths, first and last request time (UTC)."""
     return events.groupBy("host").agg(
@@ -520,6 +533,11 @@ def status_by_method_job(spark: SparkSession, folder: str) -> DataFrame:
     return status_by_method(parsed_log(spark, folder, ["host", "method", "status_code"]))
 
 
+def traffic_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic by day, status class and method with all subtotals."""
+    return traffic_rollup(parsed_log(spark, folder, ["host", "log_date", "status_code", "method"]))
+
+
 def host_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-host activity over parsed lines."""
     fields = ["host", "path", "size", "log_date", "log_time", "tz"]

@@ -256,3 +256,10 @@ returned AS (
 SELECT r.*, r.hosts / z.hosts AS share
 FROM returned r JOIN returned z ON z.first_week = r.first_week AND z.weeks_later = 0"""
 )
+
+TRAFFIC_ROLLUP = (
+    _WITH_PARSED
+    + """SELECT log_date, status_class, method, count(*) AS requests, count(DISTINCT host) AS hosts
+FROM (SELECT *, left(status_code, 1) || 'xx' AS status_class FROM ok) GROUP BY CUBE (log_date, status_class, method)
+HAVING count(*) > 0"""
+)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import count_where, rank_within, top_k
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.files import read_json_lines, read_table
 
 ZIP_CODES = "zip_codes"
@@ -36,35 +39,79 @@ def populous_sql(zips: DataFrame, above: int = 10_000, view: str = "zips") -> Da
     return zips.sparkSession.sql(POPULOUS_QUERY, args={"view": view, "above": int(above)})
 
 
-def catchment(zips: DataFrame, radius_km: float = 50) -> DataFrame:
-    """Per postal code: codes and population within ``radius_km`` along the great circle.
+_SPACE = ("x", "y", "z")
 
-    Codes without a valid longitude and latitude take no part. Places are cut into cubes as wide as
-    the radius, so only neighbouring cubes are compared, across the poles and the 180th
-    meridian too. Codes at one point are added up first.
-    """
+
+def _placed(zips: DataFrame) -> DataFrame:
+    """Codes with a valid longitude and latitude, and where they lie in space, in kilometres from the earth's centre."""
     lon, lat = F.get("loc", F.lit(0)), F.get("loc", F.lit(1))
     placed = zips.where((F.size("loc") == 2) & lon.between(-180, 180) & lat.between(-90, 90))
-    placed = placed.select("zip", "pop", lon.alias("lon"), lat.alias("lat"))
-    points = placed.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("codes"), F.sum("pop").alias("population"))
-    east, north = F.radians("lon"), F.radians("lat")
-    space = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
-    points = points.withColumns({axis: EARTH_RADIUS_KM * place for axis, place in space.items()})
-
-    def cube(axis: str) -> Column:
-        return F.floor(F.col(axis) / radius_km)
-
-    near = points.select(*[F.col(c).alias(f"near_{c}") for c in (*space, "codes", "population")], *[cube(c).alias(f"cube_{c}") for c in space])
-    around = points.select("lon", "lat", *space)
-    for axis in space:
-        around = around.withColumn(f"cube_{axis}", F.explode(F.array(*[cube(axis) + step for step in (-1, 0, 1)])))
-    chord = F.sqrt(sum(((F.col(c) - F.col(f"near_{c}")) ** 2 for c in space), F.lit(0.0)))
+    east, north = F.radians(lon), F.radians(lat)
+    space = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    place = [(EARTH_RADIUS_KM * value).alias(axis) for axis, value in zip(_SPACE, space)]
+    return placed.select("zip", "pop", lon.alias("lon"), lat.alias("lat"), *place)
+
+
+def _within_reach(around: DataFrame, near: DataFrame, reach_km: float) -> DataFrame:
+    """Pairs of ``around`` and ``near`` (its columns start with near_) at most ``reach_km`` apart, with ``distance``.
+
+    Space is cut into cubes as wide as the reach, so only neighbouring cubes are compared, across
+    the poles and the 180th meridian too.
+    """
+    near = near.withColumns({f"cube_{axis}": F.floor(F.col(f"near_{axis}") / reach_km) for axis in _SPACE})
+    for axis in _SPACE:
+        around = around.withColumn(f"cube_{axis}", F.explode(F.array(*[F.floor(F.col(axis) / reach_km) + step for step in (-1, 0, 1)])))
+    chord = F.sqrt(sum(((F.col(c) - F.col(f"near_{c}")) ** 2 for c in _SPACE), F.lit(0.0)))
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
-    reached = around.join(near, [f"cube_{c}" for c in space]).where(distance <= radius_km)
+    pairs = around.join(near, [f"cube_{c}" for c in _SPACE]).withColumn("distance", distance)
+    return pairs.where(F.col("distance") <= reach_km)
+
+
+def catchment(zips: DataFrame, radius_km: float = 50) -> DataFrame:
+    """Per postal code: codes and population within ``radius_km`` along the great circle.
+
+    Codes without a valid longitude and latitude take no part. Codes at one point are added up first.
+    """
+    placed = _placed(zips)
+    points = placed.groupBy("lon", "lat", *_SPACE).agg(F.count(F.lit(1)).alias("codes"), F.sum("pop").alias("population"))
+    near = points.select(*[F.col(c).alias(f"near_{c}") for c in (*_SPACE, "codes", "population")])
+    reached = _within_reach(points.select("lon", "lat", *_SPACE), near, radius_km)
     totals = reached.groupBy("lon", "lat").agg(F.sum("near_codes").alias("codes"), F.sum("near_population").alias("population"))
     return placed.join(totals, ["lon", "lat"]).select("zip", "codes", "population")
 
 
+def nearest(zips: DataFrame, k: int = 5, first_reach_km: float = 8) -> DataFrame:
+    """The ``k`` nearest other codes of each postal code, by distance to the metre, then by code.
+
+    Codes without a valid place take no part. The search starts close by; only codes that do not find
+    enough neighbours for certain go on to look four times as far, up to the whole earth. Of many codes
+    at one point only the first few can be anyone's neighbours, so a crowded point stays cheap.
+    """
+    ensure_checkpoint_dir(zips.sparkSession)
+    codes = _placed(zips).select("zip", "lon", "lat", *_SPACE).checkpoint()
+    first_here = rank_within(codes, ["lon", "lat"], [F.col("zip").asc()], "_place").where(F.col("_place") <= k + 1)
+    near = first_here.select(F.col("zip").alias("neighbour"), *[F.col(c).alias(f"near_{c}") for c in _SPACE])
+    waiting, found, reach = codes.select("zip", *_SPACE), [], first_reach_km
+    while True:
+        everywhere = reach > 4 * EARTH_RADIUS_KM
+        pairs = _within_reach(waiting, near, reach).where(F.col("zip") != F.col("neighbour"))
+        pairs = pairs.select("zip", "neighbour", F.round("distance", 3).alias("distance_km"))
+        ranked = rank_within(pairs, ["zip"], [F.col("distance_km").asc(), F.col("neighbour").asc()], "rank").where(F.col("rank") <= k)
+        if everywhere:
+            found.append(ranked)
+            break
+        # Beyond the reach, rounding could still put a code level with the last neighbour.
+        certain = ranked.groupBy("zip").agg(F.max("rank").alias("n"), F.max("distance_km").alias("last"))
+        certain = certain.where((F.col("n") == k) & (F.col("last") < reach - 0.001)).select("zip")
+        ranked = ranked.join(certain, "zip").checkpoint()
+        found.append(ranked)
+        waiting = waiting.join(ranked.select("zip").distinct(), "zip", "left_anti").checkpoint()
+        if waiting.isEmpty():
+            break
+        reach *= 4
+    return reduce(DataFrame.unionByName, found).select("zip", "rank", "neighbour", "distance_km")
+
+
 def large_cities(zips: DataFrame, above: int = 100) -> DataFrame:
     """Cities, grouped by name alone, with more than ``above`` postal codes."""
     counts = zips.groupBy("city").agg(F.count(F.lit(1)).alias("_codes"))
@@ -135,3 +182,8 @@ def city_population_job(spark: SparkSession, folder: str) -> DataFrame:
 def catchment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Population within 50 km of each postal code."""
     return catchment(read_zips(spark, folder))
+
+
+def nearest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other codes of each postal code."""
+    return nearest(read_zips(spark, folder))

@@ -32,3 +32,15 @@ SELECT a.zip, count(*) AS codes, CAST(sum(b.pop) AS BIGINT) AS population
 FROM (SELECT *, row_number() OVER () AS i FROM placed) a JOIN placed b
     ON 2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 50
 GROUP BY a.i, a.zip"""
+
+# Every pair of placed codes; the distance is rounded to whole metres before it counts.
+NEAREST_CODES = """
+WITH placed AS (
+    SELECT zip, radians(loc[1]) AS lon, radians(loc[2]) AS lat FROM zip_codes
+    WHERE len(loc) = 2 AND loc[1] BETWEEN -180 AND 180 AND loc[2] BETWEEN -90 AND 90),
+pairs AS (
+    SELECT a.zip, b.zip AS neighbour, round(2 * 6371 * asin(sqrt(least(1,
+        sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))), 3) AS distance_km
+    FROM placed a JOIN placed b ON a.zip <> b.zip)
+SELECT zip, CAST(row_number() OVER (PARTITION BY zip ORDER BY distance_km, neighbour) AS INTEGER) AS rank, neighbour, distance_km
+FROM pairs QUALIFY rank <= 5"""
