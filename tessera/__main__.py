@@ -19,14 +19,18 @@ MODULES = {
     "logs": "tessera.plans.logs",
     "referrals": "tessera.plans.referrals",
     "census": "tessera.plans.census",
+    "navigation": "tessera.plans.navigation",
     "editions": "tessera.plans.editions",
+    "history": "tessera.plans.history",
     "apps": "tessera.plans.apps",
+    "search": "tessera.plans.search",
     "matches": "tessera.plans.matches",
     "episodes": "tessera.plans.episodes",
     "zips": "tessera.plans.zips",
     "people": "tessera.plans.people",
     "models": "tessera.plans.models",
     "stream": "tessera.streaming.logs",
+    "alerts": "tessera.streaming.alerts",
 }
 
 
