@@ -22,6 +22,10 @@ _WORD_BASE = 0x9E3779B97F4A7C13
 _WINDOW_BASE = 0xD1342543DE82EF9B
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_STOP = np.zeros(256, dtype=bool)
+_IS_STOP[[ord(c) for c in ".,;:!?"]] = True
+_IS_PLAIN = np.zeros(256, dtype=bool)
+_IS_PLAIN[[ord(c) for c in "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
@@ -83,7 +87,7 @@ class Words:
         return starts, mixed((sums[starts + length] - sums[starts]) * inverse[starts] + np.uint64(length))
 
 
-def _hash_words(data: np.ndarray, limits: np.ndarray, first_row: int, lower: bool) -> Words:
+def _hash_words(data: np.ndarray, limits: np.ndarray, first_row: int, lower: bool, stops: bool) -> Words:
     """``limits`` holds the bounds of the rows in ``data``."""
     base = limits[0]
     data, limits = data[base : limits[-1]], limits - base
@@ -96,6 +100,10 @@ def _hash_words(data: np.ndarray, limits: np.ndarray, first_row: int, lower: boo
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     ends[:-1] &= ~inside[1:] | cut[1:-1]
+    if stops:
+        apart = ends[1:] & ~begins[1:] & _IS_STOP[data[1:]] & _IS_PLAIN[data[:-1]]
+        begins[1:] |= apart
+        ends[:-1] |= apart
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     power, inverse = _powers(_WORD_BASE, _room(len(data)))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -104,10 +112,11 @@ def _hash_words(data: np.ndarray, limits: np.ndarray, first_row: int, lower: boo
     return Words(first_row, hashes, np.searchsorted(starts, limits), data, starts, stops)
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, lower: bool = False, stops: bool = False) -> Iterator[Words]:
     """Split ``texts`` into words and hash them, a bounded number of bytes at a time.
 
-    Null texts have no words. With ``lower`` the letters A to Z count as a to z.
+    Null texts have no words. With ``lower`` the letters A to Z count as a to z. With ``stops``
+    a comma, stop or the like that closes a word of plain letters or digits is a word of its own.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -119,5 +128,5 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     while row < len(texts):
         end = int(np.searchsorted(limits, limits[row] + CHUNK_BYTES, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield _hash_words(data, limits[row : end + 1], row, lower)
+        yield _hash_words(data, limits[row : end + 1], row, lower, stops)
         row = end

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, rank_within
+from tessera.llm.common import documents, saved
 from tessera.llm.hashing import hashed_words
 
 SEQUENCE_LENGTH = 4096
@@ -30,7 +30,9 @@ END_ID = 1
 _MARK, _MARK_ID = "<|startoftext|>", 49406
 _WORDS_PER_CALL = 512
 # Distinct words whose ids a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 1_500_000
+# Counts of pieces per task and length that are sent to every task (16 bytes each); more are joined.
+MAX_SENT_COUNTS = 2_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -72,7 +74,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, closed by the end id."""
-        for words in hashed_words(texts, lower=True):
+        # The vocabulary splits a closing comma or stop from its word too, so all that end a word share an entry.
+        for words in hashed_words(texts, lower=True, stops=True):
             unique, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self._place) > _REMEMBERED:
                 self._forget()
@@ -192,10 +195,38 @@ def best_fit(counts: dict[int, int], length: int = SEQUENCE_LENGTH) -> np.ndarra
     return np.array(places, dtype=np.int64).reshape(-1, 5)
 
 
+def _ranked(cut: DataFrame, length: int) -> tuple[DataFrame, dict[int, int]]:
+    """Save the pieces ``cut`` once with ``_rank``, each one's place among those of its length; and how many each length has.
+
+    Pieces of equal length are interchangeable, so nothing is sorted: each task numbers its own
+    pieces as it saves them, and numbers go on from task to task.
+    """
+
+    def numbered(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = np.zeros(length + 1, dtype=np.int64)
+        for size in sizes:
+            place = size.groupby(size).cumcount().to_numpy() + seen[size.to_numpy()]
+            seen += np.bincount(size.to_numpy(), minlength=length + 1)
+            yield pd.Series(place)
+
+    place = F.pandas_udf(numbered, "bigint").asNondeterministic()
+    rows = saved(cut.select("*", F.spark_partition_id().alias("_task"), place("length").alias("_place")))
+    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("length", "_task").agg(F.count(F.lit(1)).alias("_n"))
+    counts = saved(counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    totals = {size: n for size, n in counts.groupBy("length").agg(F.sum("_n")).collect()}
+    before = counts.drop("_n")
+    if counts.count() <= MAX_SENT_COUNTS:
+        before = F.broadcast(before)
+    return rows.join(before, ["length", "_task"]).withColumn("_rank", F.col("_before") + F.col("_place")), totals
+
+
 def pack(cut: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the pieces ``cut`` (at least doc_id, piece, length, ids_crc32)."""
-    ranked = rank_within(cut, ["length"], ["doc_id", "piece", "ids_crc32"], "_rank")
-    counts = {r[0]: r[1] for r in ranked.groupBy("length").count().collect()}
+    """Add ``sequence_id`` and ``offset`` to the pieces ``cut`` (at least a length).
+
+    Repeated rows are pieces of their own. An empty table gives no rows.
+    """
+    ranked, counts = _ranked(cut, length)
     plan = best_fit(counts, length)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     shared = cut.sparkSession.sparkContext.broadcast(plan)

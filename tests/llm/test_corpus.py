@@ -231,6 +231,22 @@ def test_packing_keeps_all_ids(corpus):
         assert [o for o, _ in sorted(runs)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_packing_opens_few_sequences(corpus):
+    # Made-up pieces; placing them one by one, the longest first, into the fullest sequence that has room.
+    rng = random.Random(9)
+    sizes = [min(64, int(rng.expovariate(1 / 20)) + 1) for _ in range(3000)]
+    gaps = []
+    for size in sorted(sizes, reverse=True):
+        best = min((g for g in gaps if g >= size), default=None)
+        if best is not None:
+            gaps.remove(best)
+        gaps.append((best or 64) - size)
+    docs = corpus([str(n) for n in sizes]).select("doc_id", F.col("text").cast("long").alias("length")).repartition(7)
+    placed = packing.pack(docs, 64).collect()
+    assert sorted(r.length for r in placed) == sorted(sizes)
+    assert len({r.sequence_id for r in placed}) <= 1.02 * len(gaps)
+
+
 def test_insults_with_gaps_are_recognised(corpus, spark):
     # Made-up labelled sentences.
     rng = random.Random(1)
