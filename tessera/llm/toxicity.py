@@ -1,7 +1,7 @@
 """Toxicity scores from a subsequence string kernel.
 
 Words are compared by the subsequences of letters they share, gaps allowed at a discount, so an
-insult keeps most of its likeness to itself when letters or marks are put in between. Landmark
+insult keeps most of its likeness to itself when letters, marks or spaces are put in between. Landmark
 words from the labelled texts span the kernel's space (Nyström approximation): each
 text is described by how closely its words come to every landmark, and a linear support vector
 machine on that description tells toxic texts from others.
@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, saved
-from tessera.llm.hashing import hashed_words
+from tessera.llm.hashing import Words, hashed_words
 
 HELD_OUT_EVERY = 5
 # Labelled texts of each class that the model is fitted to, at most.
@@ -34,116 +36,179 @@ GAP_DISCOUNT = 0.8
 # The kernel is raised to this power, which keeps chance likeness small.
 POWER = 3
 # A word that shares less than this part of a landmark's own weight counts as unlike it.
-MIN_LIKENESS = 0.25
+MIN_LIKENESS = 0.6
+# Landmarks are less alike than this, so that forms of one word do not each become one.
+UNLIKE = 0.5**POWER
 # Longer words are compared in parts that overlap by half.
 LONGEST = 24
-WORDS_AT_ONCE = 8192
+SUBSEQUENCES_AT_ONCE = 1 << 20
 _REMEMBERED = 1_000_000
 
 
-def _letters(words: list[str]) -> np.ndarray:
-    """Code points of words of at most ``LONGEST`` letters in a matrix, padded with 0."""
-    padded = "".join(w.ljust(LONGEST, "\0") for w in words)
-    return np.frombuffer(padded.encode("utf-32-le"), dtype=np.uint32).reshape(len(words), LONGEST)
-
-
-def _shared_weight(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Gap-weighted number of subsequences that each row of ``a`` shares with the same row of ``b``."""
-    rows = max(len(a), len(b))
-    width_a, width_b = (int((x != 0).sum(axis=1).max(initial=0)) for x in (a, b))
-    # ends[i][j]: weight of the shorter subsequences that end before letter i of a and letter j of b.
-    ends = np.ones((width_a + 1, width_b + 1, rows), dtype=np.float32)
-    total = np.zeros(rows, dtype=np.float32)
-    for length in range(1, SUBSEQUENCE + 1):
-        longer = np.zeros_like(ends)
-        for i in range(width_a):
-            run = np.zeros(rows, dtype=np.float32)
-            for j in range(width_b):
-                same = (a[:, i] == b[:, j]) & (b[:, j] != 0)
-                match = same * (ends[i, j] * np.float32(GAP_DISCOUNT**2))
-                if length == SUBSEQUENCE:
-                    total += match
-                else:
-                    run = np.float32(GAP_DISCOUNT) * run + match
-                    longer[i + 1, j + 1] = np.float32(GAP_DISCOUNT) * longer[i, j + 1] + run
-        ends = longer
-    return total
-
-
-def _present(letters: np.ndarray) -> np.ndarray:
-    """The letters of each word as a set of bits."""
-    return np.bitwise_or.reduce(np.where(letters != 0, np.uint64(1) << (letters % 64).astype(np.uint64), np.uint64(0)), axis=1)
-
-
-def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel between every word and every landmark, between 0 and 1."""
-    letters, marks = _letters(words), _letters(landmarks)
-    present, result = _present(letters), np.zeros((len(words), len(landmarks)), dtype=np.float32)
-    own = _shared_weight(marks, marks)
-    for k, needed in enumerate(_present(marks)):
-        # Only words with all letters of the landmark but one can come close to it; the shortest need all.
-        near = np.flatnonzero(np.bitwise_count(needed & ~present) <= (len(landmarks[k]) > SUBSEQUENCE))
-        if not len(near):
-            continue
-        weight = _shared_weight(letters[near], marks[k : k + 1])
-        close = weight >= MIN_LIKENESS * own[k]
-        near, weight = near[close], weight[close]
-        if len(near):
-            result[near, k] = (weight / np.sqrt(own[k] * _shared_weight(letters[near], letters[near]))) ** POWER
-    return result
+@lru_cache(maxsize=LONGEST + 1)
+def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Letter positions of all subsequences of a word of ``length`` letters, and their weights: less for wider ones."""
+    places = np.array(list(combinations(range(length), SUBSEQUENCE)), dtype=np.int64).reshape(-1, SUBSEQUENCE)
+    return places.T, (GAP_DISCOUNT ** (places[:, -1] - places[:, 0] + 1)).astype(np.float32)
+
+
+def _in_blocks(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of equal length, a bounded number of subsequences at once: their numbers and a matrix of code points."""
+    lengths = np.array([len(w) for w in words], dtype=np.int64)
+    for length in np.unique(lengths[lengths >= SUBSEQUENCE]).tolist():
+        chosen = np.flatnonzero(lengths == length)
+        step = SUBSEQUENCES_AT_ONCE // len(_subsequences(length)[1]) + 1
+        for start in range(0, len(chosen), step):
+            some = chosen[start : start + step]
+            joined = "".join([words[i] for i in some.tolist()])
+            yield some, np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32).reshape(len(some), length).astype(np.int64)
+
+
+def _by_subsequence(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For words of equal length, each distinct subsequence with its word's number and its whole weight there."""
+    places, weights = _subsequences(letters.shape[1])
+    keys = letters[:, places[0]]
+    for place in places[1:]:
+        keys = keys << 21 | letters[:, place]
+    order = np.argsort(keys, axis=1)
+    keys, weights = np.take_along_axis(keys, order, axis=1), weights[order]
+    first = np.ones(keys.shape, dtype=bool)
+    first[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    starts = np.flatnonzero(first)
+    return starts // keys.shape[1], keys.ravel()[starts], np.add.reduceat(weights.ravel(), starts)
+
+
+class Landmarks:
+    """Landmark words by the subsequences they hold, for comparing many words with them at once."""
+
+    def __init__(self, words: list[str]):
+        self.words = words
+        owners, keys, weights = [], [], []
+        for some, letters in _in_blocks(words):
+            owner, key, weight = _by_subsequence(letters)
+            owners.append(some[owner])
+            keys.append(key)
+            weights.append(weight)
+        none = np.zeros(0, dtype=np.int64)
+        owner, weight = np.concatenate([none, *owners]), np.concatenate([np.zeros(0, dtype=np.float32), *weights])
+        known, place = np.unique(np.concatenate([none, *keys]), return_inverse=True)
+        self.own = np.bincount(owner, weight**2, minlength=len(words)).astype(np.float32)
+        # Row 0 stands for subsequences that no landmark has.
+        self.weights = np.zeros((len(known) + 1, len(words)), dtype=np.float32)
+        self.weights[place + 1, owner] = weight
+        # A subsequence is looked up by the numbers of its letters among those that landmarks have.
+        split = [known >> 21 * (SUBSEQUENCE - 1 - i) & (1 << 21) - 1 for i in range(SUBSEQUENCE)]
+        self.alphabet = np.unique(np.concatenate(split))
+        self.rows = np.zeros((len(self.alphabet) + 1) ** SUBSEQUENCE, dtype=np.int32)
+        self.rows[self._numbered([self._letters(part) for part in split])] = np.arange(1, len(known) + 1)
+
+    def _letters(self, letters: np.ndarray) -> np.ndarray:
+        """Numbers of code points, from 1; 0 for those in no landmark."""
+        if not len(self.alphabet):
+            return np.zeros_like(letters)
+        at = np.minimum(np.searchsorted(self.alphabet, letters), len(self.alphabet) - 1)
+        return np.where(self.alphabet[at] == letters, at + 1, 0)
+
+    def _numbered(self, letters: list[np.ndarray]) -> np.ndarray:
+        number = letters[0]
+        for other in letters[1:]:
+            number = number * (len(self.alphabet) + 1) + other
+        return number
+
+    def likeness(self, words: list[str]) -> np.ndarray:
+        """Kernel between every word and every landmark, between 0 and 1."""
+        result = np.zeros((len(words), len(self.words)), dtype=np.float32)
+        for some, letters in _in_blocks(words):
+            places, weights = _subsequences(letters.shape[1])
+            numbers = self._letters(letters)
+            rows = self.rows[self._numbered([numbers[:, place] for place in places])]
+            word, at = np.nonzero(rows)
+            if not len(word):
+                continue
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            shared = np.add.reduceat(self.weights[rows[word, at]] * weights[at, None], starts, axis=0)
+            close = shared >= MIN_LIKENESS * self.own
+            kept = close.any(axis=1)
+            if not kept.any():
+                continue
+            near, shared = word[starts[kept]], np.where(close, shared, 0)[kept]
+            owner, _, weight = _by_subsequence(letters[near])
+            own = np.bincount(owner, weight**2, minlength=len(near))
+            result[some[near]] = (shared / np.sqrt(own[:, None] * self.own)) ** POWER
+        return result
 
 
 class TextFeatures:
     """For each text, how closely its words come to every landmark. Remembers words it has seen."""
 
     def __init__(self, landmarks: list[str]):
-        self.landmarks = landmarks
+        self.landmarks = Landmarks(landmarks)
         self._known: dict[int, int] = {}
         self._rows = [np.zeros((1, len(landmarks)), dtype=np.float32)]
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         parts, owner = [], []
         for i, word in enumerate(words):
-            word = word if word.isalnum() else "".join(c for c in word if c.isalnum())
+            word = word if word.isalnum() else "".join([c for c in word if c.isalnum()])
             for start in range(0, max(len(word) - LONGEST // 2, 1), LONGEST // 2):
                 parts.append(word[start : start + LONGEST])
                 owner.append(i)
-        for start in range(0, len(parts), WORDS_AT_ONCE):
-            found = likeness(parts[start : start + WORDS_AT_ONCE], self.landmarks)
-            for i in np.flatnonzero(found.any(axis=1)).tolist():
-                key = hashes[owner[start + i]]
-                if self._known.get(key):
-                    found[i] = np.maximum(found[i], self._rows[self._known[key]][0])
-                self._known[key] = len(self._rows)
-                self._rows.append(found[i : i + 1])
+        found = self.landmarks.likeness(parts)
+        for i in np.flatnonzero(found.any(axis=1)).tolist():
+            key = hashes[owner[i]]
+            if self._known.get(key):
+                found[i] = np.maximum(found[i], self._rows[self._known[key]][0])
+            self._known[key] = len(self._rows)
+            self._rows.append(found[i : i + 1])
         for key in hashes:
             self._known.setdefault(key, 0)
 
+    @staticmethod
+    def _spaced_out(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """First and last word of every run of at least ``SUBSEQUENCE`` words of one or two bytes in a text."""
+        short = np.concatenate([[False], words.stops - words.starts <= 2, [False]])
+        begins, ends = short[1:-1] & ~short[:-2], short[1:-1] & ~short[2:]
+        new_text = np.flatnonzero(np.diff(words.rows)) + 1
+        begins[new_text] = short[1:-1][new_text]
+        ends[new_text - 1] = short[1:-1][new_text - 1]
+        first, last = np.flatnonzero(begins), np.flatnonzero(ends)
+        long = last - first + 1 >= SUBSEQUENCE
+        return first[long], last[long]
+
     def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Feature rows of neighbouring texts."""
         for words in hashed_words(texts, lower=True):
             if len(self._known) > _REMEMBERED:
                 self._known, self._rows = {}, self._rows[:1]
-            unique, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            keys = unique.tolist()
-            new = [i for i, key in enumerate(keys) if key not in self._known]
+            data = words.data.tobytes()
+            first, last = self._spaced_out(words)
+            # Letters set apart by spaces are also read as one word.
+            joined = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.stops[last].tolist())]
+            unique, spots, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+            keys = [*unique.tolist(), *map(hash, joined)]
+            starts, stops = words.starts[spots].tolist(), words.stops[spots].tolist()
+            new = {key: i for i, key in enumerate(keys) if key not in self._known}
             if new:
-                data = words.data.tobytes()
-                spots = first[new]
-                strings = [data[a:b].decode().lower() for a, b in zip(words.starts[spots].tolist(), words.stops[spots].tolist())]
-                self._learn([keys[i] for i in new], strings)
+                found = [data[starts[i] : stops[i]] if i < len(starts) else joined[i - len(starts)] for i in new.values()]
+                self._learn(list(new), [word.decode().lower() for word in found])
             place = np.array([self._known[key] for key in keys], dtype=np.int64)
-            result = np.zeros((len(words.bounds) - 1, len(self.landmarks)), dtype=np.float32)
-            telling = np.flatnonzero(place[inverse] > 0) if keys else []
-            for at, row in zip(telling, words.rows[telling] if len(telling) else []):
-                result[row] = np.maximum(result[row], self._rows[place[inverse[at]]][0])
+            place = np.concatenate([place[inverse], place[len(unique) :]]) if keys else place
+            rows = np.concatenate([words.rows, words.rows[first]])
+            telling = np.flatnonzero(place)
+            telling = telling[np.argsort(rows[telling], kind="stable")]
+            result = np.zeros((len(words.bounds) - 1, len(self.landmarks.words)), dtype=np.float32)
+            if len(telling):
+                used, at = np.unique(place[telling], return_inverse=True)
+                starts = np.flatnonzero(np.diff(rows[telling], prepend=-1))
+                values = np.concatenate([self._rows[i] for i in used.tolist()])[at]
+                result[rows[telling][starts]] = np.maximum.reduceat(values, starts, axis=0)
             yield result
 
 
 def choose_landmarks(sample: DataFrame) -> list[str]:
     """Words of ``sample`` (text, toxic) that stand in toxic texts far more often than chance explains.
 
-    A word counts once in a text, and texts where it stands between the same neighbours count
+    Of words that are much alike only the most frequent is chosen. A word counts once in a text, and texts where it stands between the same neighbours count
     once, since copies of a passage say no more than the passage.
     """
     plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\s]", "")
@@ -158,7 +223,13 @@ def choose_landmarks(sample: DataFrame) -> list[str]:
     n, t, o = F.col("t") + F.col("o"), F.col("t"), F.col("o")
     surprise = t * F.log(t / n * (toxic + other) / toxic) + F.when(o > 0, o * F.log(o / n * (toxic + other) / other)).otherwise(0.0)
     chosen = counts.where((t > 0) & (t / toxic >= MIN_RATIO * o / other) & (surprise >= math.log(max(counts.count(), 1) / BY_CHANCE)))
-    return [r["word"] for r in chosen.orderBy(F.desc("t"), "word").collect()]
+    words = [r["word"] for r in chosen.orderBy(F.desc("t"), "word").collect()]
+    landmarks: list[str] = []
+    while words:
+        landmarks.append(words[0])
+        unlike = Landmarks(words[:1]).likeness(words)[:, 0] < UNLIKE
+        words = [word for word, other in zip(words[1:], unlike[1:]) if other]
+    return landmarks
 
 
 @dataclass
@@ -177,7 +248,7 @@ def _fit(landmarks: list[str], features: np.ndarray, toxic: np.ndarray, steps: i
     if not landmarks or toxic.all() or not toxic.any():
         rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(landmarks, np.zeros(len(landmarks)), float(np.log(rate / (1 - rate))))
-    among = likeness(landmarks, landmarks).astype(np.float64)
+    among = Landmarks(landmarks).likeness(landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     whiten = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
     x, y = features @ whiten, np.where(toxic, 1.0, -1.0)
@@ -198,12 +269,23 @@ def _fit(landmarks: list[str], features: np.ndarray, toxic: np.ndarray, steps: i
     return ToxicityModel(landmarks, whiten @ weights * scale, float(bias * scale + shift))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """At most ``SAMPLE`` texts of each class: doc_id, text and toxic.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic. Rows are chosen by hash, before
+    any text is moved. Copies of a row count once; rows without a label of 0 or 1 do not count.
+    """
+    key = F.xxhash64("doc_id", "text")
+    rows = docs.select("doc_id", key.alias("_key")).join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").distinct()
+    chosen = [rows.where(F.col("toxic") == k).orderBy("_key", "doc_id").limit(SAMPLE) for k in (0, 1)]
+    chosen = saved(chosen[0].unionByName(chosen[1]))
+    found = docs.select("doc_id", "text", key.alias("_key")).join(F.broadcast(chosen), ["doc_id", "_key"])
+    return found.dropDuplicates(["doc_id", "_key", "toxic"]).select("doc_id", "text", "toxic")
+
+
 def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit the model to ``labelled`` (doc_id, text, toxic): at most ``SAMPLE`` texts of each class, chosen by hash."""
-    labelled = labelled.where("toxic in (0, 1)")
-    order = F.xxhash64(F.col("doc_id"), F.col("text"))
-    chosen = [labelled.where(F.col("toxic") == k).orderBy(order).limit(SAMPLE) for k in (0, 1)]
-    sample = saved(chosen[0].unionByName(chosen[1]).select("text", "toxic").repartition(16, F.xxhash64("text")))
+    """Fit the model to all of ``labelled`` (text, toxic), a sample that one machine can hold."""
+    sample = saved(labelled.where("toxic in (0, 1)").select("text", "toxic").repartition(16, F.xxhash64("text")))
     landmarks = choose_landmarks(sample)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,6 +316,6 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_EVERY == 0, F.lit(False))
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = train(labelled_sample(docs.where(~held_out), labels))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -259,6 +260,43 @@ def test_insults_with_gaps_are_recognised(corpus, spark):
     assert min(scores[:3]) > 0.5 > max(scores[3:])
 
 
+def test_insults_with_letters_set_apart_are_recognised(corpus):
+    # Made-up labelled sentences.
+    rng = random.Random(4)
+    fill = ["".join(rng.choices("abcdelnort", k=6)) for _ in range(300)]
+    texts = [" ".join(rng.choices(fill, k=20)) + (" blockhead" if i % 4 == 0 else "") for i in range(200)]
+    model = toxicity.train(corpus(texts).select("text", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    new = ["you b l o c k h e a d", "b. l. o. c. k. h. e. a. d.", "bl oc kh ea d", "a b c d e", "x y " * 5000]
+    scores = [r.score for r in sorted(toxicity.score_toxicity(corpus(new), model).collect())]
+    assert min(scores[:3]) > 0.5 > max(scores[3:])
+
+
+def test_word_likeness_matches_brute_force():
+    def weights(word):
+        found = collections.Counter()
+        for i, j, k in itertools.combinations(range(len(word)), 3):
+            found[word[i] + word[j] + word[k]] += toxicity.GAP_DISCOUNT ** (k - i + 1)
+        return found
+
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdé", k=rng.randint(0, 9))) for _ in range(300)]
+    marks = [w for w in words if len(w) > 4][:8]
+    got = toxicity.Landmarks(marks).likeness(words)
+    for word, row in zip(words, got):
+        for mark, value in zip(marks, row):
+            a, b = weights(word), weights(mark)
+            shared, own = sum(a[k] * b[k] for k in a), sum(x * x for x in b.values())
+            expected = (shared / np.sqrt(own * sum(x * x for x in a.values()))) ** toxicity.POWER if shared >= toxicity.MIN_LIKENESS * own else 0
+            assert value == pytest.approx(expected, abs=1e-4)
+
+
+def test_labelled_sample_ignores_copies_and_odd_labels(corpus, spark):
+    docs = corpus(["a", "b", "b", None, "c"], [1, 2, 2, 3, 4])
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (3, 1), (4, None), (9, 1)], "doc_id bigint, toxic int")
+    found = toxicity.labelled_sample(docs, labels).collect()
+    assert sorted((r.doc_id, r.text, r.toxic) for r in found) == [(1, "a", 1), (2, "b", 0), (3, None, 1)]
+
+
 def test_rare_and_short_insults_are_recognised(corpus):
     # Made-up labelled sentences; each of the made-up insults stands in one of thirty toxic ones.
     rng = random.Random(2)
