@@ -41,7 +41,7 @@ MIN_LIKENESS = 0.6
 UNLIKE = 0.5**POWER
 # Longer words are compared in parts that overlap by half.
 LONGEST = 24
-SUBSEQUENCES_AT_ONCE = 1 << 20
+SUBSEQUENCES_AT_ONCE = 1 << 18
 _REMEMBERED = 1_000_000
 
 
@@ -57,7 +57,7 @@ def _in_blocks(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = np.array([len(w) for w in words], dtype=np.int64)
     for length in np.unique(lengths[lengths >= SUBSEQUENCE]).tolist():
         chosen = np.flatnonzero(lengths == length)
-        step = SUBSEQUENCES_AT_ONCE // len(_subsequences(length)[1]) + 1
+        step = SUBSEQUENCES_AT_ONCE // max(len(_subsequences(length)[1]), 64)
         for start in range(0, len(chosen), step):
             some = chosen[start : start + step]
             joined = "".join([words[i] for i in some.tolist()])
@@ -93,9 +93,10 @@ class Landmarks:
         owner, weight = np.concatenate([none, *owners]), np.concatenate([np.zeros(0, dtype=np.float32), *weights])
         known, place = np.unique(np.concatenate([none, *keys]), return_inverse=True)
         self.own = np.bincount(owner, weight**2, minlength=len(words)).astype(np.float32)
-        # Row 0 stands for subsequences that no landmark has.
-        self.weights = np.zeros((len(known) + 1, len(words)), dtype=np.float32)
-        self.weights[place + 1, owner] = weight
+        # Subsequence i, counted from 1, has the entries from bounds[i] up to bounds[i + 1].
+        order = np.argsort(place, kind="stable")
+        self.owners, self.weights = owner[order], weight[order]
+        self.bounds = np.searchsorted(place[order], np.arange(-1, len(known) + 1))
         # A subsequence is looked up by the numbers of its letters among those that landmarks have.
         split = [known >> 21 * (SUBSEQUENCE - 1 - i) & (1 << 21) - 1 for i in range(SUBSEQUENCE)]
         self.alphabet = np.unique(np.concatenate(split))
@@ -125,13 +126,18 @@ class Landmarks:
             word, at = np.nonzero(rows)
             if not len(word):
                 continue
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            shared = np.add.reduceat(self.weights[rows[word, at]] * weights[at, None], starts, axis=0)
+            # Each subsequence found counts for all landmarks that have it.
+            found = rows[word, at]
+            times = self.bounds[found + 1] - self.bounds[found]
+            entry = np.repeat(self.bounds[found + 1] - np.cumsum(times), times) + np.arange(times.sum())
+            pair = np.repeat(word * len(self.words), times) + self.owners[entry]
+            shared = np.bincount(pair, np.repeat(weights[at], times) * self.weights[entry], minlength=len(some) * len(self.words))
+            shared = shared.reshape(len(some), len(self.words))
             close = shared >= MIN_LIKENESS * self.own
-            kept = close.any(axis=1)
-            if not kept.any():
+            near = np.flatnonzero(close.any(axis=1))
+            if not len(near):
                 continue
-            near, shared = word[starts[kept]], np.where(close, shared, 0)[kept]
+            shared = np.where(close, shared, 0)[near]
             owner, _, weight = _by_subsequence(letters[near])
             own = np.bincount(owner, weight**2, minlength=len(near))
             result[some[near]] = (shared / np.sqrt(own[:, None] * self.own)) ** POWER
