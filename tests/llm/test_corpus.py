@@ -87,31 +87,52 @@ def test_base_scores_match_exact_counts(corpus):
 
 
 def _pair_scores(tokens, n_training):
-    """Scores from exact counts of the words and pairs in the first texts."""
+    """Scores from the words and pairs in the first texts, pairs counted down to a power of two."""
     counts = collections.Counter(t for text in tokens[:n_training] for t in text)
-    pairs = collections.Counter(p for text in tokens[:n_training] for p in zip(text[:-1], text[1:-1]))
+    pairs = collections.Counter(p for text in tokens[:n_training] for p in zip(text, text[1:]))
+    pairs = {pair: 2 ** (n.bit_length() - 1) for pair, n in pairs.items()}
+    after = collections.Counter()
+    for (a, _), n in pairs.items():
+        after[a] += n
     whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    alone = {t: (counts[t] + 0.1) / whole for text in tokens for t in text}
     scores = []
     for text in tokens:
-        score = sum(np.log10(alone[t]) for t in (text[0], text[-1])[2 - min(len(text), 2) :])
-        for a, b in zip(text[:-1], text[1:-1]):
-            share = pairs[a, b] / max(counts[a], 1)
-            score += np.log10(0.2 * share + 0.8 * alone[b])
+        score = np.log10((counts[text[0]] + 0.1) / whole)
+        for a, b in zip(text, text[1:]):
+            alone = (counts[b] + 0.1) / whole
+            score += np.log10(0.2 * pairs.get((a, b), 0) / after[a] + 0.8 * alone if after[a] else alone)
         scores.append(score)
     return scores
 
 
-@pytest.mark.parametrize("most", [1 << 20, 100])
-def test_pair_scores_use_exact_counts_of_all_pairs(corpus, monkeypatch, most):
-    # With few words and pairs counted as frequent, most counts come from joins.
-    monkeypatch.setattr(language_model, "MAX_FREQUENT", most)
-    monkeypatch.setattr(language_model, "MAX_FREQUENT_PAIRS", most)
+@pytest.mark.parametrize("segments", [1 << 14, 1])
+def test_pair_scores_match_a_brute_force_model(corpus, monkeypatch, segments):
+    # More bits than usual, so that no pair is found by mistake; with small parts the filter has several.
+    monkeypatch.setattr(language_model, "PART_SEGMENTS", segments)
+    monkeypatch.setattr(language_model, "BITS_PER_TOKEN", 40)
     texts = _texts()
     docs = corpus(texts)
     expected = _pair_scores([[*WORD.findall((t or "").lower()), None] for t in texts], 40)
     for r in language_model.score_texts(docs, docs.where("doc_id < 40").select("text")).collect():
-        assert r.score == pytest.approx(expected[r.doc_id])
+        assert r.score == pytest.approx(expected[r.doc_id], rel=2e-3)
+
+
+def test_scores_stay_probabilities_when_words_share_contexts(corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT", 16)
+    monkeypatch.setattr(language_model, "BITS_PER_TOKEN", 200)
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(40)]
+    training = corpus([" ".join(rng.choices(words, k=30)) for _ in range(40)]).select("text")
+    # Every text that can begin with w0 and one more token, a word never seen included.
+    texts = ["w0", "w0 unseen", *(f"w0 {w}" for w in words)]
+    scored = {r.doc_id: r for r in language_model.score_texts(corpus([*texts, "", *words]), training).collect()}
+    alone, end = scored[len(texts) + 1].base_score, scored[len(texts)].base_score
+    follows = 10 ** (scored[0].score - (alone - end))
+    for i in range(2, len(texts)):
+        # A text of one word gives the chance that the end follows that word.
+        word = scored[len(texts) + 1 + i - 2]
+        follows += 10 ** (scored[i].score - (alone - end) - (word.score - (word.base_score - end)))
+    assert follows == pytest.approx(1.0, abs=0.01)
 
 
 def test_vector_links_match_brute_force(spark):
