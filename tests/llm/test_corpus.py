@@ -233,6 +233,22 @@ def test_shards_are_even_and_gapless(corpus):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+@pytest.mark.parametrize("copies", [40, 900])
+def test_equal_texts_share_a_shard_if_they_fit(corpus, copies):
+    # Made-up texts of one length: 24 (or one) with many copies among 1,500 single ones.
+    common = [f"common {i:04}" for i in range(24 if copies == 40 else 1) for _ in range(copies)]
+    rows = sharding.assign_shards(corpus([*common, *(f"single {i:04}" for i in range(1500))])).collect()
+    shards, sizes, slots = collections.defaultdict(set), collections.Counter(), collections.defaultdict(list)
+    for r in rows:
+        shards[r.text_crc32].add(r.shard)
+        sizes[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+    assert len(rows) == len(common) + 1500 and set(sizes) == set(range(16))
+    assert all(len(found) == 1 for text, found in shards.items() if copies == 40 or text != zlib.crc32(common[0].encode()))
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_packing_keeps_all_ids(corpus):
     from tokenizers import Tokenizer
 
