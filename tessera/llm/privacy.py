@@ -34,6 +34,9 @@ REMOVE_AT = 0.98
 # Rows of a table that is sent to every task, at most.
 MAX_SENT = 200_000
 
+# Matches whose positions are worked out together.
+BLOCK = 256
+
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 
 
@@ -44,15 +47,34 @@ def spans(text: Column, pattern: Column, kind: str) -> Column:
     pairs = F.zip_with(
         F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda before, value: F.struct(before.alias("b"), value.alias("v"))
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+
+    def end_after(at: Column, pair: Column) -> Column:
+        return at + F.length(pair["b"]) + F.length(pair["v"])
 
     def add(acc: Column, pair: Column) -> Column:
-        begin = acc["at"] + F.length(pair["b"])
-        end = begin + F.length(pair["v"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["v"].alias("value"))
+        end = end_after(acc["at"], pair)
+        span = F.struct(F.lit(kind).alias("kind"), (end - F.length(pair["v"])).alias("start"), end.alias("end"), pair["v"].alias("value"))
         return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
 
-    return F.aggregate(pairs, start, add, lambda acc: acc["out"])
+    def positions(block: Column, begin: Column) -> Column:
+        return F.aggregate(block, F.struct(begin.alias("at"), F.array().cast(f"array<{SPAN}>").alias("out")), add, lambda acc: acc["out"])
+
+    def in_blocks(pairs: Column) -> Column:
+        # Adding to an array copies it, so arrays grow by blocks of matches.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")), lambda k: F.slice(pairs, k * BLOCK + 1, F.lit(BLOCK)))
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("out"))
+        begins = F.aggregate(
+            blocks,
+            start,
+            lambda acc, block: F.struct(F.aggregate(block, acc["at"], end_after).alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out")),
+            lambda acc: acc["out"],
+        )
+        return F.flatten(F.zip_with(blocks, begins, positions))
+
+    # The one-element array holds the matches, so that they are searched for once.
+    return F.get(
+        F.transform(F.array(pairs), lambda p: F.when(F.size(p) > BLOCK, in_blocks(p)).otherwise(positions(p, F.lit(0).cast("long")))), F.lit(0)
+    )
 
 
 def _digits(value: Column) -> Column:

@@ -176,6 +176,15 @@ def test_private_values_are_found_and_removed(corpus):
     assert [clean[i] for i in (3, 4, 5)] == texts[3:6]
 
 
+def test_positions_of_very_many_values(corpus):
+    # Made-up addresses of different lengths.
+    values = [f"u{i}@b.example" for i in range(50_000)]
+    text = "é " + " ".join(values)
+    row = privacy.with_private(corpus([text])).selectExpr("transform(_private, s -> s.start) AS starts", "transform(_private, s -> s.end) AS ends").first()
+    expected = [m.span() for m in re.finditer(r"[^ ]+@[^ ]+", text)]
+    assert list(zip(row.starts, row.ends)) == expected
+
+
 def test_a_name_that_stands_only_beside_one_address_is_found(corpus):
     # Made-up names and addresses.
     texts = [f"letter {i} from Zebulon a@b.example today" for i in range(4)] + ["letter from today"] * 40
