@@ -117,6 +117,16 @@ def test_pair_scores_match_a_brute_force_model(corpus, monkeypatch, segments):
         assert r.score == pytest.approx(expected[r.doc_id], rel=2e-3)
 
 
+def test_pairs_travel_in_few_bytes_and_unharmed():
+    rng = np.random.default_rng(3)
+    pairs = np.unique(rng.integers(0, 1 << 48, 1 << 20, dtype=np.uint64)) << np.uint64(16)
+    before, n = rng.integers(0, 1 << 21, len(pairs)), np.where(rng.random(len(pairs)) < 0.05, 300, 1)
+    packed = language_model._packed(pairs, before, n)
+    assert len(packed) < 8 * len(pairs)
+    for got, sent in zip(language_model._unpacked(packed, len(pairs)), (pairs, before, n)):
+        assert (got == sent).all()
+
+
 def test_scores_stay_probabilities_when_words_share_contexts(corpus, monkeypatch):
     monkeypatch.setattr(language_model, "MAX_FREQUENT", 16)
     monkeypatch.setattr(language_model, "BITS_PER_TOKEN", 200)
