@@ -56,14 +56,20 @@ def _within_reach(around: DataFrame, near: DataFrame, reach_km: float) -> DataFr
     """Pairs of ``around`` and ``near`` (its columns start with near_) at most ``reach_km`` apart, with ``distance``.
 
     Space is cut into cubes as wide as the reach, so only neighbouring cubes are compared, across
-    the poles and the 180th meridian too.
+    the poles and the 180th meridian too. Cubes that lie wholly inside or outside the earth's surface
+    hold no codes. The rows are many times those of the table that Spark sees, so they are always
+    shuffled: a broadcast would gather them all on the driver.
     """
     near = near.withColumns({f"cube_{axis}": F.floor(F.col(f"near_{axis}") / reach_km) for axis in _SPACE})
     for axis in _SPACE:
         around = around.withColumn(f"cube_{axis}", F.explode(F.array(*[F.floor(F.col(axis) / reach_km) + step for step in (-1, 0, 1)])))
+    low = [F.col(f"cube_{axis}") * F.lit(float(reach_km)) for axis in _SPACE]
+    inner = sum((F.greatest(edge, -edge - reach_km, F.lit(0.0)) ** 2 for edge in low), F.lit(0.0))
+    outer = sum((F.greatest(-edge, edge + reach_km) ** 2 for edge in low), F.lit(0.0))
+    around = around.where((inner <= (EARTH_RADIUS_KM + 0.001) ** 2) & (outer >= (EARTH_RADIUS_KM - 0.001) ** 2))
     chord = F.sqrt(sum(((F.col(c) - F.col(f"near_{c}")) ** 2 for c in _SPACE), F.lit(0.0)))
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
-    pairs = around.join(near, [f"cube_{c}" for c in _SPACE]).withColumn("distance", distance)
+    pairs = around.join(near.hint("merge"), [f"cube_{c}" for c in _SPACE]).withColumn("distance", distance)
     return pairs.where(F.col("distance") <= reach_km)
 
 
@@ -77,7 +83,7 @@ def catchment(zips: DataFrame, radius_km: float = 50) -> DataFrame:
     near = points.select(*[F.col(c).alias(f"near_{c}") for c in (*_SPACE, "codes", "population")])
     reached = _within_reach(points.select("lon", "lat", *_SPACE), near, radius_km)
     totals = reached.groupBy("lon", "lat").agg(F.sum("near_codes").alias("codes"), F.sum("near_population").alias("population"))
-    return placed.join(totals, ["lon", "lat"]).select("zip", "codes", "population")
+    return placed.join(totals.hint("merge"), ["lon", "lat"]).select("zip", "codes", "population")
 
 
 def nearest(zips: DataFrame, k: int = 5, first_reach_km: float = 8) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tessera.plans import zips
 from tessera.plans.zips import nearest
 
 
@@ -17,3 +18,14 @@ def test_crowded_remote_and_misplaced_codes(spark):
     assert [found["a20"][k][0] for k in range(1, 6)] == ["a00", "a01", "a02", "a03", "a04"]
     assert found["w"][1] == ("e", 2.224) and found["e"][1] == ("w", 2.224)
     assert found["far"][5][1] > 9000
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_catchment_gathers_nothing_on_the_driver(spark):
+    codes = spark.createDataFrame([("a", [10.0, 50.0], 1), ("b", [10.1, 50.0], 2)], "zip string, loc array<double>, pop bigint")
+    found = zips.catchment(codes)
+    assert "Broadcast" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 3), ("b", 2, 3)]
