@@ -109,9 +109,9 @@ def nearest(zips: DataFrame, k: int = 5, first_reach_km: float = 8) -> DataFrame
         # Beyond the reach, rounding could still put a code level with the last neighbour.
         certain = ranked.groupBy("zip").agg(F.max("rank").alias("n"), F.max("distance_km").alias("last"))
         certain = certain.where((F.col("n") == k) & (F.col("last") < reach - 0.001)).select("zip")
-        ranked = ranked.join(certain, "zip").checkpoint()
+        ranked = ranked.join(certain.hint("merge"), "zip").checkpoint()
         found.append(ranked)
-        waiting = waiting.join(ranked.select("zip").distinct(), "zip", "left_anti").checkpoint()
+        waiting = waiting.join(ranked.select("zip").distinct().hint("merge"), "zip", "left_anti").checkpoint()
         if waiting.isEmpty():
             break
         reach *= 4

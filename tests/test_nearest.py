@@ -29,3 +29,10 @@ def test_catchment_gathers_nothing_on_the_driver(spark):
     found = zips.catchment(codes)
     assert "Broadcast" not in _plan(found)
     assert sorted(map(tuple, found.collect())) == [("a", 2, 3), ("b", 2, 3)]
+
+
+def test_search_for_neighbours_gathers_nothing_on_the_driver(spark):
+    codes = spark.createDataFrame([("a", 6371.0, 0.0, 0.0), ("b", 6371.0, 1.0, 0.0)], "zip string, x double, y double, z double")
+    near = codes.toDF("neighbour", "near_x", "near_y", "near_z")
+    pairs = zips._within_reach(codes, near, 8)
+    assert "Broadcast" not in _plan(pairs) and pairs.count() == 4
