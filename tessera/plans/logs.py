@@ -33,7 +33,7 @@ from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 from tessera.session import table_path
-from tessera.sources.files import read_table, write_partitioned
+from tessera.sources.files import open_writers, read_table, write_partitioned
 from tessera.sources.stored import input_files, read_files, refresh_table, replace_table
 
 ACCESS_LINES = "access_lines"
@@ -126,12 +126,13 @@ def write_parsed_table(lines: DataFrame, path: str) -> None:
     )
     # Two outcomes only: each task writes its share of both, so no redistribution is needed.
     # Static overwrite replaces the whole table, both outcomes included.
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("outcome")
-        .parquet(path)
-    )
+    with open_writers(lines.sparkSession, 2):
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("outcome")
+            .parquet(path)
+        )
 
 
 def read_parsed_table(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
