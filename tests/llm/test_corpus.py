@@ -119,10 +119,10 @@ def test_pair_scores_match_a_brute_force_model(corpus, monkeypatch, segments):
 
 def test_pairs_travel_in_few_bytes_and_unharmed():
     rng = np.random.default_rng(3)
-    pairs = np.unique(rng.integers(0, 1 << 48, 1 << 20, dtype=np.uint64)) << np.uint64(16)
+    pairs = np.unique(rng.integers(0, 1 << 64, 1 << 20, dtype=np.uint64))
     before, n = rng.integers(0, 1 << 21, len(pairs)), np.where(rng.random(len(pairs)) < 0.05, 300, 1)
     packed = language_model._packed(pairs, before, n)
-    assert len(packed) < 8 * len(pairs)
+    assert len(packed) < 9 * len(pairs)
     for got, sent in zip(language_model._unpacked(packed, len(pairs)), (pairs, before, n)):
         assert (got == sent).all()
 
