@@ -13,6 +13,7 @@ from tessera.plans.episodes import read_episode_file, season_means
 from tessera.plans.matches import load_matches, read_match_file
 from tessera.plans.zips import populous, populous_sql, read_zip_file
 from tessera.sources import read_parquet, write_parquet, write_partitioned
+from tessera.sources.files import open_writers
 
 
 def test_census_file_reads_by_position_and_cleans(spark, tmp_path):
@@ -123,3 +124,12 @@ def test_strict_split_fails_on_short_lines(spark):
     assert split_delimited(lines, "::", ["x", "y", "z"]).where("z IS NULL").count() == 1
     with pytest.raises(PySparkException):
         split_delimited(lines, "::", ["x", "y", "z"], strict=True).collect()
+
+
+def test_partition_folders_stay_open_only_while_writing(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with open_writers(spark, 2):
+        # One more than the folders, since Spark sorts once the limit is reached.
+        assert int(spark.conf.get(name)) == 3
+    assert spark.conf.get(name) == before
