@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,22 @@ def approx_distinct(c: Column | str, relative_error: float = 0.01) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
+@contextmanager
+def unsorted_sketches(spark: SparkSession, groups: int = 10_000) -> Iterator[None]:
+    """Let each task keep the sketches of so many groups while an aggregate is computed.
+
+    Otherwise Spark sorts the rows of a task once it meets more than 128 groups, in memory that
+    grows with the rows.
+    """
+    name = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, groups)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def approx_quantiles(c: Column | str, quantiles: list[float], rank_error: float = 0.001) -> Column:
     """Array of values from the group whose ranks lie within ``rank_error`` * n of each quantile."""
     accuracy = max(1, math.ceil(1.0 / rank_error))

@@ -31,8 +31,8 @@ from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top
 from tessera.operators.layout import spread_for_cpu
 from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
-from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
-from tessera.session import table_path
+from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items, unsorted_sketches
+from tessera.session import ensure_checkpoint_dir, table_path
 from tessera.sources.files import open_writers, read_table, write_partitioned
 from tessera.sources.stored import input_files, read_files, refresh_table, replace_table
 
@@ -387,8 +387,15 @@ def host_retention(parsed: DataFrame) -> DataFrame:
 
 
 def approx_hosts_per_day(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct hosts per log day (HyperLogLog sketch, under 1% standard error)."""
-    return parsed_only(parsed).groupBy("log_date").agg(approx_distinct("host", relative_error).alias("approx_hosts"))
+    """Approximate distinct hosts per log day (HyperLogLog sketch, under 1% standard error).
+
+    The few rows are computed at once and saved, with one sketch for each day in memory.
+    """
+    spark = parsed.sparkSession
+    ensure_checkpoint_dir(spark)
+    days = parsed_only(parsed).groupBy("log_date").agg(approx_distinct("host", relative_error).alias("approx_hosts"))
+    with unsorted_sketches(spark):
+        return days.checkpoint()
 
 
 def size_percentiles(parsed: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from support import data_root
+from tessera.operators.sketches import approx_distinct, unsorted_sketches
 from tessera.plans import apps, logs
 
 FOLDERS = ("sf0.01", "odd")
@@ -39,6 +40,31 @@ def test_distinct_hosts_within_five_percent(spark, name):
         assert abs(got[day] - len(hosts)) <= 0.05 * len(hosts)
 
 
+def _sort_fallbacks(plan):
+    """Tasks of the aggregates in an executed ``plan`` that went over to sorting their rows."""
+    own = plan.metrics().get("numTasksFallBacked")
+    children = plan.children()
+    below = sum(_sort_fallbacks(children.apply(i)) for i in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_distinct_hosts_of_many_days_need_no_sort(spark):
+    days = spark.range(3000).selectExpr("concat('h', id) AS host", "cast(id % 300 AS string) AS log_date")
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        limit = spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold")
+        with unsorted_sketches(spark):
+            counted = days.groupBy("log_date").agg(approx_distinct("host").alias("n"))
+            assert len(counted.collect()) == 300
+        assert _sort_fallbacks(counted._jdf.queryExecution().executedPlan()) == 0
+        assert spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold") == limit
+    finally:
+        spark.conf.set(name, before)
+    assert {round(r.approx_hosts) for r in logs.approx_hosts_per_day(days).collect()} == {10}
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_size_percentiles_within_rank_bound(spark, name):
     folder = os.path.join(data_root(), name)
