@@ -15,7 +15,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.access_log import (
@@ -28,7 +28,7 @@ from tessera.functions.access_log import (
 )
 from tessera.functions.text import digits_only, to_long
 from tessera.operators.aggregate import count_where, frequency, sum_or_zero, top_k, top_k_per_group
-from tessera.operators.layout import spread_for_cpu
+from tessera.operators.layout import cluster_by, spread_for_cpu
 from tessera.operators.rows import with_columns_once
 from tessera.operators.sessions import sessionize
 from tessera.operators.sketches import approx_distinct, approx_quantiles, approx_top_items, unsorted_sketches
@@ -277,12 +277,37 @@ def traffic_rollup(parsed: DataFrame) -> DataFrame:
     """Requests and hosts per day, status class and method, with the subtotals of every choice of these.
 
     A null stands for all values. Requests are counted per host first, so the eight kinds of total are
-    made from far fewer rows than the log has.
+    made from far fewer rows than the log has. A host counts in a total with the first of its rows
+    there, found by sorting each host's rows in three ways; hosts need not be told apart again for every total.
     """
     keys = ["log_date", "status_class", "method"]
     classed = parsed_only(parsed).withColumn("status_class", status_class("status_code"))
     per_host = classed.groupBy(*keys, "host").agg(F.count(F.lit(1)).alias("n"))
-    return per_host.cube(*keys).agg(F.sum("n").alias("requests"), F.count_distinct("host").alias("hosts"))
+    # An explicit width keeps small partitions from being merged, which bounds what a task sorts.
+    per_host = cluster_by(per_host, ["host"], int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    kinds = [(keys, F.lit(True))]
+    for i in range(len(keys)):
+        # Rows of one total stand together where its columns come first in the order.
+        order = keys[i:] + keys[:i]
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("host").orderBy(*order))
+        per_host = per_host.withColumn("_before", before)
+        for kind in [order[:1], order[:2]] + ([[]] if i == 0 else []):
+            same = reduce(Column.__and__, [F.col("_before")[c].eqNullSafe(F.col(c)) for c in kind], F.col("_before").isNotNull())
+            name = f"_first_{len(kinds)}"
+            per_host = per_host.withColumn(name, ~same)
+            kinds.append((kind, F.col(name)))
+        per_host = per_host.drop("_before")
+    totals = [
+        F.struct(
+            F.lit(i).alias("_kind"),
+            *[(F.col(c) if c in kind else F.lit(None).cast("string")).alias(c) for c in keys],
+            "n",
+            first.cast("bigint").alias("first"),
+        )
+        for i, (kind, first) in enumerate(kinds)
+    ]
+    totals = per_host.select(F.inline(F.array(*totals))).groupBy("_kind", *keys)
+    return totals.agg(F.sum("n").alias("requests"), F.sum("first").alias("hosts")).drop("_kind")
 
 
 def host_activity(events: DataFrame) -> DataFrame:

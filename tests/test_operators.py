@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tessera.operators import (
     top_k_per_group,
 )
 from tessera.operators.sessions import sessionize
+from tessera.plans import logs
 
 
 def test_heavy_hitters_within_bound(spark):
@@ -141,3 +143,18 @@ def test_bernoulli_sample_is_a_repeatable_subset(spark):
     again = {r.id for r in bernoulli_sample(df, 0.1, 123).collect()}
     assert first == again and first <= set(range(20000))
     assert 1600 < len(first) < 2400
+
+
+def test_traffic_rollup_tells_hosts_apart_once(spark):
+    rng = random.Random(4)
+    # Made-up requests of a few hosts.
+    rows = [(f"h{rng.randrange(9)}", f"d{rng.randrange(3)}", rng.choice(["200", "404"]), rng.choice(["GET", "PUT"])) for _ in range(60)]
+    rollup = logs.traffic_rollup(spark.createDataFrame(rows, "host string, log_date string, status_code string, method string"))
+    hosts, requests = defaultdict(set), Counter()
+    for host, day, status, method in rows:
+        for kind in itertools.product((day, None), (f"{status[0]}xx", None), (method, None)):
+            hosts[kind].add(host)
+            requests[kind] += 1
+    assert sorted(map(str, map(tuple, rollup.collect()))) == sorted(str((*k, requests[k], len(hosts[k]))) for k in hosts)
+    # Rows of hosts are not multiplied by the kinds of total and then compared again.
+    assert "Expand" not in rollup._jdf.queryExecution().executedPlan().toString()
