@@ -15,6 +15,7 @@ copies therefore cost a few comparisons per text, and no link between groups is
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bits import BitTable, build_tables
+from tessera.llm.bits import BitTable, build_shared_table, build_tables, packed_hashes, shortened
 from tessera.llm.common import documents, saved
 from tessera.llm.components import components
 from tessera.llm.hashing import Words, hashed_words, mixed
@@ -124,8 +125,24 @@ def _chosen_sets(batch: pa.RecordBatch, chosen: BitTable) -> Iterator[tuple[int,
                 yield key, shingles
 
 
+def _meeting_points(prefixes: list[np.ndarray], sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes under which sets of such ``sizes`` meet similar ones that share a shingle of their ``prefixes``.
+
+    Similar sets are of the same class of size or of neighbouring ones, and the smaller of them has
+    the shingle in the first part of its prefix. So all shingles count in the set's own class, and those of
+    the first part also in the next. Returns both hashes of every shingle and whether it is in a first part.
+    """
+    lengths = np.array([len(p) for p in prefixes], dtype=np.int64)
+    n = np.array(sizes, dtype=np.int64)
+    shingles = np.concatenate([np.zeros(0, dtype=np.uint64), *prefixes])
+    size = np.repeat((np.log(n) / SIZE_CLASS).astype(np.uint64), lengths)
+    place = np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    leads = (100 + SIMILAR_PERCENT) * place <= np.repeat((100 - SIMILAR_PERCENT) * n, lengths)
+    return mixed(shingles + size), mixed(shingles + size + np.uint64(1)), leads
+
+
 def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Texts whose prefix holds a shingle of another text's prefix, one text for each distinct set.
+    """Texts whose prefix holds a shingle of the prefix of another text of like size, one text for each distinct set.
 
     ``sets`` is the result of ``described``. Returns signature, the text's ``id``, n, how many
     shingles fall into each part of the hash range (``parts``) and the shared shingles with their
@@ -147,21 +164,30 @@ def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = [np.zeros(0, dtype=np.uint64), *(prefix for _, _, prefix in ordered(batch))]
-            hashes, n = np.unique(np.concatenate(prefixes), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+            found = [(prefix, len(shingles)) for _, shingles, prefix in ordered(batch)]
+            own, above, leads = _meeting_points([p for p, _ in found], [n for _, n in found])
+            above = above[leads]
+            marked = np.concatenate([leads, np.ones(len(above), dtype=bool)])
+            yield packed_hashes(np.concatenate([own, above]), marked, TABLE_LOG2_BITS)
 
-    counted = texts.mapInArrow(count, "hash bigint, n bigint")
-    shared = context.broadcast(build_tables(counted, TABLE_LOG2_BITS, TABLE_PROBES, {"twice": lambda h, n: h[n > 1]})["twice"])
+    counted = texts.mapInArrow(count, "segment int, hashes binary")
+    shared = context.broadcast(build_shared_table(counted, TABLE_LOG2_BITS, TABLE_PROBES))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            prefixes, described = [], []
             for key, shingles, prefix in ordered(batch):
-                places = np.flatnonzero(shared.value.holds(prefix))
+                parts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS)
+                prefixes.append(prefix)
+                described.append((key, *_size_and_signature(shingles), parts.astype(np.int32)))
+            own, above, leads = _meeting_points(prefixes, [n for _, n, _, _ in described])
+            held = shared.value.holds(shortened(own, TABLE_LOG2_BITS))
+            held[leads] |= shared.value.holds(shortened(above[leads], TABLE_LOG2_BITS))
+            rows, end = [], 0
+            for prefix, (key, n, signature, parts) in zip(prefixes, described):
+                places = np.flatnonzero(held[end : end + len(prefix)])
+                end += len(prefix)
                 if len(places):
-                    n, signature = _size_and_signature(shingles)
-                    parts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS)
                     rows.append((signature, key, n, parts, places, prefix[places].view(np.int64)))
             columns = zip(*rows) if rows else [[]] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -179,23 +205,27 @@ def _enough(shared: Column, a: Column, b: Column) -> Column:
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``_id`` and ``text`` of the texts in ``pairs`` (id_a, id_b), once each; other texts never move."""
+    """``_id`` and the packed ``text`` of the texts in ``pairs`` (id_a, id_b), once each; other texts never move."""
     needed = pairs.select(F.explode(F.array("id_a", "id_b")).alias("hash")).distinct().withColumn("n", F.lit(1).cast("long"))
     table = build_tables(needed, TABLE_LOG2_BITS, TABLE_PROBES, {"needed": lambda h, n: h})["needed"]
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value.holds(batch.column("_id").to_numpy().view(np.uint64))))
+            wanted = batch.filter(pa.array(shared.value.holds(batch.column("_id").to_numpy().view(np.uint64))))
+            texts = wanted.column("text").cast(pa.large_binary()).fill_null(b"")
+            packed = pa.array([zlib.compress(text.as_buffer(), 1) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([wanted.column("_id"), packed], ["_id", "text"])
 
-    return _identified(docs).mapInArrow(choose, "_id bigint, text string").dropDuplicates(["_id"])
+    return _identified(docs).mapInArrow(choose, "_id bigint, text binary").dropDuplicates(["_id"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) of those in ``batches`` whose texts have similar sets."""
 
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for words in hashed_words(texts, lower=True):
+    def sets(packed: pa.Array) -> Iterator[np.ndarray]:
+        texts = pa.array([zlib.decompress(text.as_buffer()) for text in packed], pa.large_binary())
+        for words in hashed_words(texts.view(pa.large_string()), lower=True):
             yield from shingle_sets(words)
 
     for batch in batches:
@@ -234,7 +264,9 @@ def _may_match(a: str, b: str) -> Column:
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of signatures of similar sets: enough to connect every group."""
     items = saved(candidates(docs, sets))
-    met = items.select("signature", "n", F.size("met").alias("common"), F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
+    # Only shingles of the first part are known alike for texts on both sides of a limit between classes of size.
+    common = F.size(F.filter("places", lambda place: _enough(F.col("n") - place, F.col("n"), F.col("n"))))
+    met = items.select("signature", "n", common.alias("common"), F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
     met = met.select("shingle", F.struct("n", "signature", "place").alias("x"), F.struct(-F.col("common"), "n", "signature").alias("rank"))
     # The smaller set of a similar pair has the shingle in the first part of its prefix. Shingles
     # of a common passage get there only in texts that hold little else, and those are similar.

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    bits,
     language_model,
     mixing,
     near_text,
@@ -73,6 +74,20 @@ def test_similar_texts_match_brute_force(corpus):
     assert near_text.one_of_each(docs).columns == docs.columns
 
 
+def test_shared_hashes_travel_in_few_bytes(spark):
+    rng = np.random.default_rng(5)
+    hashes = rng.integers(0, 1 << 64, 1 << 18, dtype=np.uint64)
+    twice, unmarked = hashes[:1000], hashes[1000:2000]
+    sent = np.concatenate([hashes, twice, twice, unmarked])
+    marked = np.ones(len(sent), dtype=bool)
+    marked[1000:2000] = marked[-1000:] = False
+    batch = bits.packed_hashes(sent, marked, 26)
+    assert sum(len(part.as_py()) for part in batch.column("hashes")) < 4.1 * len(hashes)
+    table = bits.build_shared_table(spark.createDataFrame(batch.to_pandas()).selectExpr("int(segment) segment", "hashes"), 26, 3)
+    assert table.holds(bits.shortened(twice, 26)).all()
+    assert table.holds(bits.shortened(hashes[1000:], 26)).mean() < 0.001
+
+
 def test_base_scores_match_exact_counts(corpus):
     texts = _texts()
     docs = corpus(texts)
