@@ -17,8 +17,10 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -329,14 +331,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row, that of the smallest doc_id, for each group of similar texts."""
+    """``docs`` with one row, that of the smallest doc_id, for each group of similar texts.
+
+    Only rows that may have to go are moved and compared by key; the others stay where they are.
+    """
     keyed = _keyed(docs)
-    found = _grouped(keyed.select("_key", "text"))
+    found = _grouped(keyed.select("_key", "text")).where("group is not null")
     rank = F.struct(F.col("_key.doc_id").isNull(), "_key")
-    first = found.where("group is not null").groupBy("group").agg(F.min_by("_key", rank).alias("_key")).select("_key")
-    alone = found.where("group is null").select("_key").distinct()
-    chosen = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"])
-    return chosen.unionByName(keyed.join(alone, "_key", "left_semi")).select(*docs.columns)
+    first = found.groupBy("group").agg(F.min_by("_key", rank).alias("_key")).select("_key", F.lit(True).alias("_first"))
+    counted = found.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).join(first, "_key", "left")
+    copies = saved(counted.where("_n > 1 or _first is null").select("_key", F.coalesce("_first", F.lit(False)).alias("_first")))
+    ids = copies.select(F.xxhash64("_key").alias("hash"), F.lit(1).cast("long").alias("n"))
+    table = docs.sparkSession.sparkContext.broadcast(build_tables(ids, TABLE_LOG2_BITS, TABLE_PROBES, {"ids": lambda h, n: h})["ids"])
+
+    @F.pandas_udf("boolean")
+    def may_go(ids: pd.Series) -> pd.Series:
+        return pd.Series(table.value.holds(ids.to_numpy().view(np.uint64)))
+
+    marked = keyed.withColumn("_may_go", may_go(F.xxhash64("_key")))
+    judged = marked.where("_may_go").join(copies, "_key", "left")
+    kept = [marked.where("not _may_go"), judged.where("_first is null"), judged.where("_first").dropDuplicates(["_key"])]
+    return reduce(DataFrame.unionAll, [part.select(*docs.columns) for part in kept])
 
 
 def near_text_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,12 @@ def test_similar_texts_match_brute_force(corpus):
     assert near_text.one_of_each(docs).columns == docs.columns
 
 
+def test_texts_without_copies_stay_where_they_are(corpus):
+    texts = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(60)]
+    docs = corpus([*texts, texts[7]]).coalesce(1)
+    assert [r.doc_id for r in near_text.one_of_each(docs).collect()] == list(range(60))
+
+
 def test_shared_hashes_travel_in_few_bytes(spark):
     rng = np.random.default_rng(5)
     hashes = rng.integers(0, 1 << 64, 1 << 18, dtype=np.uint64)
