@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import documents, saved
 from tessera.llm.hashing import hashed_words
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_LENGTH = 4096
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -37,6 +42,15 @@ MAX_SENT_COUNTS = 2_000_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str, modified: int) -> Tokenizer:
+    """The tokenizer of a file as it was ``modified``, kept for later tasks: loading it for each one takes ever more memory."""
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(vocabulary)
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -44,10 +58,7 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(vocabulary)
+        self._tokenizer = _tokenizer(vocabulary, os.stat(vocabulary).st_mtime_ns)
         self._forget()
 
     def _forget(self) -> None:
@@ -195,30 +206,24 @@ def best_fit(counts: dict[int, int], length: int = SEQUENCE_LENGTH) -> np.ndarra
     return np.array(places, dtype=np.int64).reshape(-1, 5)
 
 
-def _ranked(cut: DataFrame, length: int) -> tuple[DataFrame, dict[int, int]]:
+def _ranked(cut: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Save the pieces ``cut`` once with ``_rank``, each one's place among those of its length; and how many each length has.
 
-    Pieces of equal length are interchangeable, so nothing is sorted: each task numbers its own
-    pieces as it saves them, and numbers go on from task to task.
+    Pieces of equal length are interchangeable, so none has to move: each task saves its own
+    pieces in order of length, where their positions number them, and numbers go on from task to
+    task. No Python runs here beside what makes the pieces, so a task needs one Python worker at a time.
     """
-
-    def numbered(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = np.zeros(length + 1, dtype=np.int64)
-        for size in sizes:
-            place = size.groupby(size).cumcount().to_numpy() + seen[size.to_numpy()]
-            seen += np.bincount(size.to_numpy(), minlength=length + 1)
-            yield pd.Series(place)
-
-    place = F.pandas_udf(numbered, "bigint").asNondeterministic()
-    rows = saved(cut.select("*", F.spark_partition_id().alias("_task"), place("length").alias("_place")))
+    rows = saved(cut.sortWithinPartitions("length").withColumn("_at", F.monotonically_increasing_id()))
+    # The id holds the partition above bit 33 and the position in it below.
+    rows = rows.withColumn("_task", F.shiftright("_at", 33))
     earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy("length", "_task").agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy("length", "_task").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     counts = saved(counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
     totals = {size: n for size, n in counts.groupBy("length").agg(F.sum("_n")).collect()}
-    before = counts.drop("_n")
+    before = counts.select("length", "_task", (F.col("_before") - F.col("_first")).alias("_shift"))
     if counts.count() <= MAX_SENT_COUNTS:
         before = F.broadcast(before)
-    return rows.join(before, ["length", "_task"]).withColumn("_rank", F.col("_before") + F.col("_place")), totals
+    return rows.join(before, ["length", "_task"]).withColumn("_rank", F.col("_at") + F.col("_shift")), totals
 
 
 def pack(cut: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -226,7 +231,7 @@ def pack(cut: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
 
     Repeated rows are pieces of their own. An empty table gives no rows.
     """
-    ranked, counts = _ranked(cut, length)
+    ranked, counts = _ranked(cut)
     plan = best_fit(counts, length)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     shared = cut.sparkSession.sparkContext.broadcast(plan)

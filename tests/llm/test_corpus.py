@@ -325,6 +325,19 @@ def test_packing_opens_few_sequences(corpus):
     assert len({r.sequence_id for r in placed}) <= 1.02 * len(gaps)
 
 
+def test_packing_needs_one_python_worker_a_task(corpus, monkeypatch, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    steps, saved = [], packing.saved
+    monkeypatch.setattr(packing, "saved", lambda df: steps.append(df) or saved(df))
+    steps.append(packing.pack(packing.pieces(corpus(_texts(30)), path, 64), 64))
+    workers = []
+    for step in steps:
+        capsys.readouterr()
+        step.explain()
+        workers.append(len(re.findall(r"MapInArrow|ArrowEvalPython", capsys.readouterr().out)))
+    assert max(workers) == 1
+
+
 def test_insults_with_gaps_are_recognised(corpus, spark):
     # Made-up labelled sentences.
     rng = random.Random(1)
