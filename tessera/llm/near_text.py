@@ -39,6 +39,8 @@ SLICE_LOG2 = 10
 # more rows are compared in full; the result stays the same.
 TABLE_LOG2_BITS = 26
 TABLE_PROBES = 3
+# Texts whose sets are in memory at once, however many come in one batch.
+ROWS_AT_ONCE = 1000
 # Parts of the hash range whose shingles are counted for each text to bound what two sets share.
 PARTS = 64
 # Logarithm of the width of a class of set sizes, a little more than similar sets can differ by.
@@ -116,6 +118,11 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("_key").alias("_id"), "text")
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(batch), ROWS_AT_ONCE):
+        yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _chosen_sets(batch: pa.RecordBatch, chosen: BitTable) -> Iterator[tuple[int, np.ndarray]]:
     """The id and the set of each text with words in ``batch`` (_id, text) whose id the table holds."""
     wanted = pa.array(np.flatnonzero(chosen.holds(batch.column("_id").to_numpy().view(np.uint64))))
@@ -166,19 +173,23 @@ def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(prefix, len(shingles)) for _, shingles, prefix in ordered(batch)]
-            own, above, leads = _meeting_points([p for p, _ in found], [n for _, n in found])
-            above = above[leads]
-            marked = np.concatenate([leads, np.ones(len(above), dtype=bool)])
-            yield packed_hashes(np.concatenate([own, above]), marked, TABLE_LOG2_BITS)
+            hashes, marked = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=bool)]
+            for portion in _portions(batch):
+                found = [(prefix, len(shingles)) for _, shingles, prefix in ordered(portion)]
+                own, above, leads = _meeting_points([p for p, _ in found], [n for _, n in found])
+                above = above[leads]
+                hashes += [own, above]
+                marked += [leads, np.ones(len(above), dtype=bool)]
+            # Hashes of the whole batch travel together, so that equal ones go only once.
+            yield packed_hashes(np.concatenate(hashes), np.concatenate(marked), TABLE_LOG2_BITS)
 
     counted = texts.mapInArrow(count, "segment int, hashes binary")
     shared = context.broadcast(build_shared_table(counted, TABLE_LOG2_BITS, TABLE_PROBES))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for portion in (portion for batch in batches for portion in _portions(batch)):
             prefixes, described = [], []
-            for key, shingles, prefix in ordered(batch):
+            for key, shingles, prefix in ordered(portion):
                 parts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS)
                 prefixes.append(prefix)
                 described.append((key, *_size_and_signature(shingles), parts.astype(np.int32)))

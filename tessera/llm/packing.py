@@ -71,8 +71,9 @@ class WordEncoder:
         plain = [w for w in words if _MARK not in w]
         calls = [_MARK.join(plain[i : i + _WORDS_PER_CALL]) for i in range(0, len(plain), _WORDS_PER_CALL)]
         found: list[np.ndarray] = []
-        for encoded in self._tokenizer.encode_batch_fast(calls, add_special_tokens=False):
-            ids = np.array(encoded.ids, dtype=np.uint32)
+        for call in calls:
+            # One at a time: what the tokenizer returns is many times larger than the ids.
+            ids = np.array(self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids, dtype=np.uint32)
             marks = np.flatnonzero(ids == _MARK_ID).tolist()
             found += [ids[a + 1 : b] for a, b in zip([-1, *marks], [*marks, len(ids)])]
         if len(plain) == len(words):
@@ -130,7 +131,7 @@ def pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, with
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start : start + length].astype("<u4").tobytes()
                     rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-                if len(rows) >= 5000:
+                if len(rows) >= 1000:
                     yield as_batch(rows)
                     rows = []
             yield as_batch(rows)

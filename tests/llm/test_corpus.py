@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -27,6 +28,7 @@ from tessera.llm import (
     sharding,
     toxicity,
 )
+from tessera.llm.hashing import hashed_words
 
 WORD = re.compile(r"[^ \x09-\x0D]+")
 
@@ -74,6 +76,18 @@ def test_similar_texts_match_brute_force(corpus):
     assert near_text.one_of_each(docs).columns == docs.columns
 
 
+def test_hashing_words_takes_little_memory():
+    texts = pa.array([f"text {i} " + "of some words " * 100 for i in range(6000)])
+    tracemalloc.start()
+    try:
+        for words in hashed_words(texts, lower=True):
+            words.windows(5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+
+
 def test_texts_without_copies_stay_where_they_are(corpus):
     texts = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(60)]
     docs = corpus([*texts, texts[7]]).coalesce(1)
