op7_near_text: compare fewer texts in full, long ones too

Symptom: shuffled data grew faster than the documents, with a power of 1.14, and the disk projected to 30 GB was 4.48 times the input.
Evidence: texts compared in full grew eight-fold on five times the input. On 0.51 GB only about ten of the 10,739 pairs compared last were similar; counts in 64 parts of the hash range cannot tell long texts apart.
Fix: each text carries one bit for each of many parts, more of them for longer texts, saying whether it has an odd number of shingles there. Differing bits bound what two texts share, so results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 727 -> 656 s, shuffle 1.49 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 8390 -> 4085 s, shuffle 43.03 -> 27.60 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 36.24 GB, longest task 73 -> 18 s, peak JVM execution memory of a task 503 -> 711 MB; with hot keys, at 0.6 GB of input CPU 450 -> 447 s, shuffle 0.42 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -41,8 +41,6 @@ TABLE_LOG2_BITS = 26
 TABLE_PROBES = 3
 # Texts whose sets are in memory at once, however many come in one batch.
 ROWS_AT_ONCE = 1000
-# Parts of the hash range whose shingles are counted for each text to bound what two sets share.
-PARTS = 64
 # Logarithm of the width of a class of set sizes, a little more than similar sets can differ by.
 SIZE_CLASS = 1.01 * math.log(100 / SIMILAR_PERCENT)
 
@@ -100,6 +98,34 @@ def _size_and_signature(shingles: np.ndarray) -> tuple[int, int]:
     return len(shingles), int(np.add.reduce(mixed(shingles)).view(np.int64))
 
 
+def odd_parts(shingles: np.ndarray) -> np.ndarray:
+    """Deal ``shingles`` out to parts by hash and say in one bit for each part whether their number is odd.
+
+    There are more parts than shingles, so that long texts are told apart as well as short ones.
+    """
+    parts = 64 << (len(shingles) // 64).bit_length()
+    counts = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
+def least_apart(a: Column, b: Column) -> Column:
+    """At least so many shingles are in only one of two sets of like size, whose ``odd_parts`` are given.
+
+    A part that is odd in one set only holds such a shingle.
+    """
+    parts = F.least(F.size(a), F.size(b))
+
+    def differing(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    def as_few(odd: Column) -> Column:
+        """The larger set may have twice as many parts; two of them make one of the smaller set's."""
+        halves = F.zip_with(F.slice(odd, 1, parts), F.slice(odd, parts + 1, parts), differing)
+        return F.when(F.size(odd) > parts, halves).otherwise(odd)
+
+    return F.aggregate(F.zip_with(as_few(a), as_few(b), differing), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+
 def described(docs: DataFrame) -> DataFrame:
     """Set size ``n`` and ``signature`` of each row of ``docs`` (_key, text)."""
 
@@ -153,9 +179,9 @@ def _meeting_points(prefixes: list[np.ndarray], sizes: list[int]) -> tuple[np.nd
 def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Texts whose prefix holds a shingle of the prefix of another text of like size, one text for each distinct set.
 
-    ``sets`` is the result of ``described``. Returns signature, the text's ``id``, n, how many
-    shingles fall into each part of the hash range (``parts``) and the shared shingles with their
-    places. The sets themselves are made anew for the few texts that are compared in full.
+    ``sets`` is the result of ``described``. Returns signature, the text's ``id``, n, ``odd`` (see
+    ``odd_parts``) and the shared shingles with their places. The sets themselves are made anew for
+    the few texts that are compared in full.
     """
     context = docs.sparkSession.sparkContext
     texts = _identified(docs)
@@ -190,24 +216,23 @@ def candidates(docs: DataFrame, sets: DataFrame) -> DataFrame:
         for portion in (portion for batch in batches for portion in _portions(batch)):
             prefixes, described = [], []
             for key, shingles, prefix in ordered(portion):
-                parts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS)
                 prefixes.append(prefix)
-                described.append((key, *_size_and_signature(shingles), parts.astype(np.int32)))
+                described.append((key, *_size_and_signature(shingles), odd_parts(shingles)))
             own, above, leads = _meeting_points(prefixes, [n for _, n, _, _ in described])
             held = shared.value.holds(shortened(own, TABLE_LOG2_BITS))
             held[leads] |= shared.value.holds(shortened(above[leads], TABLE_LOG2_BITS))
             rows, end = [], 0
-            for prefix, (key, n, signature, parts) in zip(prefixes, described):
+            for prefix, (key, n, signature, odd) in zip(prefixes, described):
                 places = np.flatnonzero(held[end : end + len(prefix)])
                 end += len(prefix)
                 if len(places):
-                    rows.append((signature, key, n, parts, places, prefix[places].view(np.int64)))
+                    rows.append((signature, key, n, odd, places, prefix[places].view(np.int64)))
             columns = zip(*rows) if rows else [[]] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["signature", "id", "n", "parts", "places", "met"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64())]
-    schema = "signature bigint, id bigint, n int, parts array<int>, places array<int>, met array<bigint>"
+    names = ["signature", "id", "n", "odd", "places", "met"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    schema = "signature bigint, id bigint, n int, odd array<bigint>, places array<int>, met array<bigint>"
     # Repeated rows come more than once, and so may a copy now and then.
     return texts.mapInArrow(meet, schema).dropDuplicates(["signature"])
 
@@ -256,9 +281,9 @@ def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
     first: where one text is compared with many, its repetitions compress well and the pairs are
     then spread by ``a``.
     """
-    a = items.select(F.col("signature").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
-    b = items.select(F.col("signature").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
-    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
+    a = items.select(F.col("signature").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("odd").alias("odd_a"))
+    b = items.select(F.col("signature").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("odd").alias("odd_b"))
+    most = (F.col("n_a") + F.col("n_b") - least_apart(F.col("odd_a"), F.col("odd_b"))) / 2
     likely = pairs.join(a, "a").join(b, "b").where(_enough(most, F.col("n_a"), F.col("n_b")))
     likely = saved(likely.select("a", "b", "id_a", "id_b"))
     texts = _texts_of(likely, docs)

@@ -94,6 +94,21 @@ def test_texts_without_copies_stay_where_they_are(corpus):
     assert [r.doc_id for r in near_text.one_of_each(docs).collect()] == list(range(60))
 
 
+def test_only_similar_sets_of_any_size_are_compared_in_full(spark):
+    hashes = np.random.default_rng(4).integers(0, 1 << 64, 20000, dtype=np.uint64)
+    rows = []
+    # The last sizes lie on both sides of a limit where the number of parts doubles.
+    for n_a, n_b in [(1, 1), (50, 60), (300, 300), (5000, 5000), (4000, 4500)]:
+        for shared in (0, n_a // 2, n_a * 9 // 10, n_a):
+            one, other = hashes[:n_a], hashes[n_a - shared : n_a - shared + n_b]
+            rows.append((n_a, n_b, shared, near_text.odd_parts(one).tolist(), near_text.odd_parts(other).tolist()))
+    sets = spark.createDataFrame(rows, "n_a int, n_b int, shared int, a array<bigint>, b array<bigint>")
+    for r in sets.withColumn("apart", near_text.least_apart(F.col("a"), F.col("b"))).collect():
+        assert r.apart <= r.n_a + r.n_b - 2 * r.shared
+        if r.n_a >= 300 and r.shared <= r.n_a // 2:
+            assert 9 * r.apart > r.n_a + r.n_b, "sets that share half of their shingles are not similar"
+
+
 def test_shared_hashes_travel_in_few_bytes(spark):
     rng = np.random.default_rng(5)
     hashes = rng.integers(0, 1 << 64, 1 << 18, dtype=np.uint64)
