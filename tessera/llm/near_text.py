op7_near_text: count shared shingles once for each text

Symptom: one step spent 38 CPU seconds of the JVM on 1.4 million shared shingles of 0.51 GB of documents, and its tasks were the longest of the query.
Evidence: the plan counted a text's shared shingles anew in every row that one of them had, so the work grew with the square of their number. The rows were also stored with their text's centre, then moved again to learn their group.
Fix: shingles are counted, and groups are joined, while each text is still one row; the longer rows are no longer stored.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 727 -> 656 s, shuffle 1.49 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 8390 -> 4085 s, shuffle 43.03 -> 27.60 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 36.24 GB, longest task 73 -> 18 s, peak JVM execution memory of a task 503 -> 711 MB; with hot keys, at 0.6 GB of input CPU 450 -> 447 s, shuffle 0.42 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -299,32 +299,47 @@ def _may_match(a: str, b: str) -> Column:
     return _enough(after, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
 
+def _by_shingle(items: DataFrame, column: str) -> DataFrame:
+    """A row for each shared ``shingle`` of each text: the text with the shingle's place as ``x``, and ``column``.
+
+    The smaller set of a similar pair has the shingle in the first part of its prefix (``leads``). Shingles
+    of a common passage get there only in texts that hold little else, and those are similar.
+    """
+    met = items.select("signature", "n", column, F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
+    leads = _enough(F.col("n") - F.col("place"), F.col("n"), F.col("n"))
+    return met.select("shingle", leads.alias("leads"), F.struct("n", "signature", "place").alias("x"), column)
+
+
+def counted_by_shingle(items: DataFrame) -> DataFrame:
+    """The rows of ``_by_shingle`` with the number of shared shingles in the first part of the text's prefix as ``common``.
+
+    They are counted before the shingles get rows of their own, so once for each text.
+    """
+    # Only shingles of the first part are known alike for texts on both sides of a limit between classes of size.
+    common = F.size(F.filter("places", lambda place: _enough(F.col("n") - place, F.col("n"), F.col("n"))))
+    return _by_shingle(items.withColumn("common", common), "common")
+
+
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of signatures of similar sets: enough to connect every group."""
     items = saved(candidates(docs, sets))
-    # Only shingles of the first part are known alike for texts on both sides of a limit between classes of size.
-    common = F.size(F.filter("places", lambda place: _enough(F.col("n") - place, F.col("n"), F.col("n"))))
-    met = items.select("signature", "n", common.alias("common"), F.inline(F.arrays_zip("places", "met")).alias("place", "shingle"))
-    met = met.select("shingle", F.struct("n", "signature", "place").alias("x"), F.struct(-F.col("common"), "n", "signature").alias("rank"))
-    # The smaller set of a similar pair has the shingle in the first part of its prefix. Shingles
-    # of a common passage get there only in texts that hold little else, and those are similar.
-    leads = _enough(F.col("x.n") - F.col("x.place"), F.col("x.n"), F.col("x.n"))
-    met = met.withColumn("leads", leads)
+    met = counted_by_shingle(items)
     # Among edited copies the original shares the most shingles, and it is similar to all of them.
-    centre = F.min_by("x", F.when(F.col("leads"), F.col("rank")))
-    common = met.groupBy("shingle").agg(centre.alias("y"), F.count(F.lit(1)).alias("_n"))
-    common = common.where("_n > 1 and y is not null").drop("_n")
-    met = saved(met.drop("rank").join(common, "shingle"))
+    rank = F.struct(-F.col("common"), "x.n", "x.signature")
+    centre = F.min_by("x", F.when(F.col("leads"), rank))
+    centres = met.groupBy("shingle").agg(centre.alias("y"), F.count(F.lit(1)).alias("_n"))
+    centres = centres.where("_n > 1 and y is not null").drop("_n")
 
-    stars = met.where((F.col("x.signature") != F.col("y.signature")) & _may_match("x", "y"))
+    stars = met.join(centres, "shingle").where((F.col("x.signature") != F.col("y.signature")) & _may_match("x", "y"))
     stars = stars.select(F.col("x.signature").alias("a"), F.col("y.signature").alias("b")).distinct()
     linked = saved(_verified(stars, items, docs))
 
     # What is left are pairs in different groups that share a shingle of their prefixes.
     groups = components(linked).withColumnRenamed("node", "signature")
-    grouped = met.select("shingle", "leads", "x", F.col("x.signature").alias("signature")).join(groups, "signature", "left")
-    grouped = grouped.select("shingle", "leads", "x", F.coalesce("component", "signature").alias("group"))
-    bridging = grouped.groupBy("shingle").agg(F.min("group").alias("_l"), F.max("group").alias("_h")).where("_l < _h").select("shingle")
+    grouped = items.join(groups, "signature", "left").withColumn("group", F.coalesce("component", "signature"))
+    grouped = _by_shingle(grouped, "group")
+    bridging = grouped.groupBy("shingle").agg(F.min("group").alias("_l"), F.max("group").alias("_h"), F.max("leads").alias("_leads"))
+    bridging = bridging.where("_l < _h and _leads").select("shingle")
     grouped = saved(grouped.join(bridging, "shingle"))
     # Similar sets differ by at most one class of size.
     size = F.floor(F.log(F.col("x.n")) / SIZE_CLASS)

@@ -109,6 +109,15 @@ def test_only_similar_sets_of_any_size_are_compared_in_full(spark):
             assert 9 * r.apart > r.n_a + r.n_b, "sets that share half of their shingles are not similar"
 
 
+def test_shared_shingles_are_counted_once_for_each_text(spark):
+    items = spark.createDataFrame([(1, 50, [0, 3, 30], [7, 8, 9])], "signature bigint, n int, places array<int>, met array<bigint>")
+    met = near_text.counted_by_shingle(items)
+    assert sorted((r.shingle, r.leads, r.x.place, r.common) for r in met.collect()) == [(7, True, 0, 2), (8, True, 3, 2), (9, False, 30, 2)]
+    # A plan names each step before those that feed it.
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("filter(places")
+
+
 def test_shared_hashes_travel_in_few_bytes(spark):
     rng = np.random.default_rng(5)
     hashes = rng.integers(0, 1 << 64, 1 << 18, dtype=np.uint64)
