op2_near_vectors: hand vectors to numpy as whole columns

Symptom: comparing 51,282 vectors took 2172 CPU seconds a GB, three quarters of them in Python.
Evidence: of 2.4 ms for a bucket of vectors 1.9 went into turning Arrow lists into Python numbers. Vectors were also dealt out into thousands of small groups only to encode them, and joined with their labels again afterwards.
Fix: lists become matrices without passing through Python numbers. Vectors are encoded where they are, a thousand at a time, and keep their labels.
Effect: at 0.6 GB of input CPU 343 -> 271 s, shuffle 0.76 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 273 -> 137 MB; at 6 GB of input CPU 2269 -> 1242 s, shuffle 12.68 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 417 -> 347 s, shuffle 0.56 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -10,10 +10,12 @@ out, and the cosine of the others is computed exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ SAMPLED_PAIRS = 8192
 BUCKET = 64
 BLOCK = 2048
 MAX_KEY_BITS = 24
+# Vectors that are encoded together at most.
+ROWS_AT_ONCE = 1000
 
 
 @lru_cache(maxsize=8)
@@ -73,28 +77,40 @@ def _tables(n: int, dimensions: int) -> tuple[int, int]:
     return bits, _keys_needed(bits, dimensions)
 
 
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length, without nulls, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def _encode(table: pa.Table) -> pa.Table:
-    """Codes, correction factors and bucket keys of vectors of one length."""
-    vectors = np.array(table.column("embedding").to_pylist(), dtype=np.float64)
+    """Codes, correction factors and bucket keys of vectors of one length whose labels have equally many vectors."""
+    vectors = _matrix(table.column("embedding"))
     unit = vectors / np.linalg.norm(vectors / np.abs(vectors).max(axis=1, keepdims=True), axis=1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     turned = unit @ _rotation(vectors.shape[1]).T
     signs = turned > 0
-    factor = np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])
-    keys = []
-    for row, n in zip(signs, table.column("n_label").to_pylist()):
-        bits, count = _tables(n, vectors.shape[1])
-        chosen = _chosen_bits(turned.shape[1], count)[:, :bits]
-        keys.append(row[chosen] @ (1 << np.arange(bits)))
-    return pa.table(
-        {
-            "item": table.column("item"),
-            "code": pa.array([r.tobytes() for r in np.packbits(signs, axis=1)], pa.binary()),
-            "factor": factor,
-            "unit": pa.array(list(unit), pa.list_(pa.float64())),
-            "keys": pa.array(keys, pa.list_(pa.int64())),
-        }
-    )
+    bits, count = _tables(table.column("n_label")[0].as_py(), vectors.shape[1])
+    keys = signs[:, _chosen_bits(turned.shape[1], count)[:, :bits]] @ (1 << np.arange(bits))
+    added = {
+        "code": pa.array([r.tobytes() for r in np.packbits(signs, axis=1)], pa.binary()),
+        "factor": pa.array(np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])),
+        "unit": pa.array(list(unit), pa.list_(pa.float64())),
+        "keys": pa.array(list(keys), pa.list_(pa.int64())),
+    }
+    encoded = table.drop_columns(["embedding", "n_label"])
+    for name, values in added.items():
+        encoded = encoded.append_column(name, values)
+    return encoded
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode vectors of any length and label where they are."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            table = pa.table(batch.slice(start, ROWS_AT_ONCE))
+            for kind in table.group_by(["size", "n_label"]).aggregate([]).to_pylist():
+                alike = pc.and_(pc.equal(table["size"], kind["size"]), pc.equal(table["n_label"], kind["n_label"]))
+                yield from _encode(table.filter(alike)).to_batches()
 
 
 @lru_cache(maxsize=64)
@@ -120,12 +136,13 @@ def _compare(table: pa.Table) -> pa.Table:
     items = table.column("item").to_numpy()
     copies = table.column("copies").to_numpy()
     block = table.column("block").to_numpy()
-    keys = np.array(table.column("keys").to_pylist())
+    keys = _matrix(table.column("keys"))
     own = table.column("table")[0].as_py()
-    unit = np.array(table.column("unit").to_pylist())
+    unit = _matrix(table.column("unit"))
     turned = unit @ _rotation(unit.shape[1]).T
     width = turned.shape[1]
-    codes = np.unpackbits(np.array([np.frombuffer(c.as_py(), dtype=np.uint8) for c in table.column("code")]), axis=1)[:, :width]
+    codes = np.frombuffer(b"".join(table.column("code").to_pylist()), dtype=np.uint8).reshape(len(items), -1)
+    codes = np.unpackbits(codes, axis=1)[:, :width]
     codes = (codes * 2.0 - 1) / math.sqrt(width)
     factor = table.column("factor").to_numpy()
     error = ERROR_WIDTH * np.sqrt(np.maximum(1 - factor**2, 0) / (width - 1)) / factor
@@ -174,11 +191,10 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     )
     items = saved(items.withColumn("size", F.size("embedding")))
     labels = items.groupBy("label", "size").agg(F.count(F.lit(1)).alias("n_label"))
-    spread = F.pmod("item", F.lit(4096)).alias("part")
-    encoded = items.join(labels, ["label", "size"]).select("item", "embedding", "n_label", "size", spread).groupBy("size", "part").applyInArrow(
-        _encode, "item bigint, code binary, factor double, unit array<double>, keys array<bigint>"
+    label = items.schema["label"].dataType.simpleString()
+    encoded = items.join(labels, ["label", "size"]).select("item", "label", "size", "copies", "embedding", "n_label").mapInArrow(
+        encode_batches, f"item bigint, label {label}, size int, copies bigint, code binary, factor double, unit array<double>, keys array<bigint>"
     )
-    encoded = encoded.join(items.select("item", "label", "size", "copies"), "item")
     placed = saved(encoded.select("*", F.posexplode("keys").alias("table", "key")))
     bucket = ["label", "size", "table", "key"]
     # A bucket with many vectors is compared block by block, each pair of blocks in a task of its own.

@@ -219,6 +219,19 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
 
 
+def test_vectors_of_any_length_and_label_are_encoded_in_one_pass():
+    rng = np.random.default_rng(2)
+    kinds = [(16, 10), (300, 10), (16, 50_000)]
+    rows = [{"item": i, "size": kinds[i % 3][0], "embedding": rng.standard_normal(kinds[i % 3][0]).tolist(), "n_label": kinds[i % 3][1]} for i in range(3000)]
+    batches = near_vectors.encode_batches(iter([pa.RecordBatch.from_pylist(rows)]))
+    encoded = {r["item"]: r for batch in batches for r in batch.to_pylist()}
+    assert len(encoded) == len(rows)
+    for r in rows:
+        found = encoded[r["item"]]
+        assert len(found["keys"]) == near_vectors._tables(r["n_label"], r["size"])[1]
+        assert np.allclose(found["unit"], r["embedding"] / np.linalg.norm(r["embedding"]))
+
+
 def test_vectors_that_are_just_similar_share_a_key_in_large_labels():
     rng = np.random.default_rng(8)
     a, b = rng.standard_normal((2, 20000, 64))
