@@ -9,14 +9,15 @@ words of maximal repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bits import build_tables
+from tessera.llm.bits import BitTable, build_tables
 from tessera.llm.common import documents
 from tessera.llm.hashing import Words, hashed_words
 
@@ -26,6 +27,8 @@ BLOCK = (PASSAGE + 1) // 2
 # The index is a bit table of this size. As it fills up more windows are compared in full; the result stays the same.
 INDEX_LOG2_BITS = 28
 INDEX_PROBES = 2
+# Texts whose passages are in memory at once.
+ROWS_AT_ONCE = 1000
 
 
 def _on_grid(words: Words, starts: np.ndarray) -> np.ndarray:
@@ -42,8 +45,25 @@ def _grid_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """For each text of ``docs`` (_id, text) that holds one: where repeated passages start.
+def _extended(texts: pa.Array, index: dict[str, BitTable]) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """Starts and hashes of all passages around a hit of the index."""
+    for words in hashed_words(texts):
+        starts, hashes = words.windows(BLOCK)
+        grid = _on_grid(words, starts)
+        # A window on the grid always finds itself, so there only a second block counts.
+        hit = np.zeros(len(starts), dtype=bool)
+        hit[grid] = index["twice"].holds(hashes[grid])
+        hit[~grid] = index["any"].holds(hashes[~grid])
+        hits = np.zeros(len(words.hashes) + PASSAGE, dtype=np.int32)
+        hits[starts[hit] + 1] = 1
+        hits = np.cumsum(hits)
+        starts, hashes = words.windows(PASSAGE)
+        near = hits[starts + PASSAGE - BLOCK + 1] > hits[starts]
+        yield words, starts[near], hashes[near]
+
+
+def repeated_passages(docs: DataFrame, use: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``use`` makes of the rows of ``docs`` (_id, text) with ``_starts``: where repeated passages start in the text.
 
     A passage counts as repeated if it starts anywhere else, in the same text too.
     """
@@ -53,42 +73,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def extended(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-        """Starts and hashes of all passages around a hit of the index."""
-        known, twice = shared.value["any"], shared.value["twice"]
-        for words in hashed_words(texts):
-            starts, hashes = words.windows(BLOCK)
-            grid = _on_grid(words, starts)
-            # A window on the grid always finds itself, so there only a second block counts.
-            hit = np.zeros(len(starts), dtype=bool)
-            hit[grid] = twice.holds(hashes[grid])
-            hit[~grid] = known.holds(hashes[~grid])
-            hits = np.zeros(len(words.hashes) + PASSAGE, dtype=np.int32)
-            hits[starts[hit] + 1] = 1
-            hits = np.cumsum(hits)
-            starts, hashes = words.windows(PASSAGE)
-            near = hits[starts + PASSAGE - BLOCK + 1] > hits[starts]
-            yield words, starts[near], hashes[near]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [np.zeros(0, dtype=np.uint64), *(h for _, _, h in extended(batch.column("text")))]
-            hashes, n = np.unique(np.concatenate(hashes), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
-
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, starts, hashes in extended(batch.column("text")):
+            for words, starts, hashes in _extended(batch.column("text"), shared.value):
+                hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                ids = batch.column("_id").take(pa.array(words.rows[starts[first]] + words.first_row))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n), ids], ["hash", "n", "_id"])
+
+    def with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, len(b), ROWS_AT_ONCE)):
+            once = pc.list_flatten(batch.column("_once")).to_numpy().view(np.uint64)
+            places, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
+            for words, starts, hashes in _extended(batch.column("text"), shared.value):
+                starts = starts[~np.isin(hashes, once)]
                 rows = words.rows[starts]
-                places = (starts - words.bounds[:-1][rows]).astype(np.int32)
-                ids = batch.column("_id").take(pa.array(rows + words.first_row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64)), pa.array(places)], ["_id", "hash", "start"])
+                places.append(starts - words.bounds[:-1][rows])
+                counts.append(np.bincount(rows, minlength=len(words.bounds) - 1))
+            limits = np.cumsum(np.concatenate(counts))
+            yield batch.append_column("_starts", pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(np.concatenate(places))))
 
-    # Finding the passages anew is cheaper than storing each with its place.
-    repeated = docs.select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    passages = docs.mapInArrow(locate, "_id bigint, hash bigint, start int")
-    found = passages.join(repeated.where("n > 1").select("hash"), "hash")
-    return found.groupBy("_id").agg(F.collect_set("start").alias("_starts"))
+    # Most passages around a hit do repeat, so only those that do not are sent back to their texts.
+    passages = docs.select("_id", "text").mapInArrow(locate, "hash bigint, n bigint, _id bigint")
+    counted = passages.groupBy("hash").agg(F.sum("n").alias("n"), F.min("_id").alias("_id"))
+    once = counted.where("n = 1").groupBy("_id").agg(F.collect_list("hash").alias("_once"))
+    return docs.join(once, "_id", "left").mapInArrow(lambda batches: use(with_starts(batches)), schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -99,8 +107,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeated rows are repeats of each other.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("_id"))
-    found = keyed.join(repeated_passages(keyed.select("_id", "text")), "_id", "left")
-    return found.select("doc_id", "text", "_starts").mapInArrow(_kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
+    return repeated_passages(keyed, _kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +118,9 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Splitting bytes takes exactly the space and 0x09 to 0x0D as white space.
             words = (text.as_py() or "").encode().split()
             total.append(len(words))
-            if starts[i].is_valid:
+            places = starts[i].values.to_numpy()
+            if len(places):
                 change = np.zeros(len(words) + 1, dtype=np.int64)
-                places = np.array(starts[i].as_py())
                 change[places] += 1
                 change[places + PASSAGE] -= 1
                 words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0)]

@@ -57,6 +57,16 @@ def test_repeated_passages_match_brute_force(corpus):
     assert sorted((r.doc_id, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in got) == expected
 
 
+def test_a_common_passage_goes_without_joining_its_places(corpus):
+    common = " ".join(f"w{i}" for i in range(40))
+    docs = corpus([f"{common} own{i}" for i in range(400)] + [None, "", common]).coalesce(1)
+    found = repeats.without_repeats(docs)
+    assert {(r.n_words, r.n_removed, bytes(r.kept)[:3]) for r in found.collect()} == {(41, 40, b"own"), (40, 40, b""), (0, 0, b"")}
+    # Passages are counted by hash; places are never joined with them one by one.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def test_similar_texts_match_brute_force(corpus):
     texts = _texts()
     sets = []
