@@ -82,10 +82,11 @@ def repeated_passages(docs: DataFrame, use: Callable[[Iterator[pa.RecordBatch]],
 
     def with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, len(b), ROWS_AT_ONCE)):
-            once = pc.list_flatten(batch.column("_once")).to_numpy().view(np.uint64)
+            once = pc.list_flatten(batch.column("_once"))
             places, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
             for words, starts, hashes in _extended(batch.column("text"), shared.value):
-                starts = starts[~np.isin(hashes, once)]
+                # Looked up in a hash table; numpy would sort all of them for each portion.
+                starts = starts[~pc.is_in(pa.array(hashes.view(np.int64)), value_set=once).to_numpy(zero_copy_only=False)]
                 rows = words.rows[starts]
                 places.append(starts - words.bounds[:-1][rows])
                 counts.append(np.bincount(rows, minlength=len(words.bounds) - 1))
